@@ -161,8 +161,7 @@ def _load_staged(
 
     def staged_cells() -> DataFrame:
         cells = text_files.read_model_text(spark, staging_dir, on_malformed, line_format)
-        if "build_no" not in cells.columns:
-            cells = cells.withColumn("build_no", F.lit(store.next_build_no()))
+        cells = cells.fillna({"build_no": store.next_build_no()})
         best = F.max("probability").alias("probability")
         return cells.groupBy("context", "word", "build_no").agg(best)
 

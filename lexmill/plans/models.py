@@ -80,7 +80,8 @@ def model_through_text(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     model = language_model.model_from_counts(inputs.stored_counts(spark, data_dir))
     text_files.write_model_text(model, folder)
-    return text_files.read_model_text(spark, folder, line_format=formats.TRUSTED_MODEL_CELLS)
+    cells = text_files.read_model_text(spark, folder, line_format=formats.TRUSTED_MODEL_CELLS)
+    return cells.drop("build_no")
 
 
 def model_through_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,13 @@ def read_lines(spark: SparkSession, path: str, numbered_by: str | None = None) -
     """One row per line of text, in a column ``line``.
 
     With ``numbered_by="run_id"``, files in subfolders named ``run_id=7`` get that number in a
-    column of that name. A folder without such subfolders gives no such column.
+    column of that name. It is null for a folder without such subfolders.
     """
     path = resolve(spark, path)
     if numbered_by and Folder(spark, path).holds(f"{numbered_by}=*"):
         return spark.read.schema(f"line string, {numbered_by} bigint").text(path)
-    return spark.read.schema("line string").text(path, recursiveFileLookup=True)
+    lines = spark.read.schema("line string").text(path, recursiveFileLookup=True)
+    return lines.withColumn(numbered_by, F.lit(None).cast("bigint")) if numbered_by else lines
 
 
 def parse_count_lines(lines: DataFrame, on_malformed: OnMalformed) -> DataFrame:
@@ -53,10 +54,7 @@ def read_ngram_counts(
     spark: SparkSession, path: str, on_malformed: OnMalformed = "fail"
 ) -> DataFrame:
     """The count files of one or more runs as ``(run_id, phrase, cnt, n)``."""
-    lines = read_lines(spark, path, "run_id")
-    if "run_id" not in lines.columns:
-        lines = lines.withColumn("run_id", F.lit(1).cast("bigint"))
-    return parse_count_lines(lines, on_malformed)
+    return parse_count_lines(read_lines(spark, path, "run_id").fillna({"run_id": 1}), on_malformed)
 
 
 def read_model_text(
@@ -65,7 +63,7 @@ def read_model_text(
     on_malformed: OnMalformed = "fail",
     line_format: LineFormat = formats.MODEL_CELLS,
 ) -> DataFrame:
-    """Staged text as ``(context, word, probability)``, with ``build_no`` if subfolders give one."""
+    """The staged text of one or more builds as ``(build_no, context, word, probability)``."""
     return parse_lines(read_lines(spark, path, "build_no"), line_format, on_malformed)
 
 

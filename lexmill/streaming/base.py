@@ -9,6 +9,7 @@ the commits that are missing.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = Lock()
+
 
 class TableStream(ABC):
     """A stream that keeps its checkpoint and its tables in one folder."""
@@ -64,7 +68,7 @@ class TableStream(ABC):
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
-        with temporary_settings(self.spark, _STATE_SETTINGS):
+        with _starting, temporary_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *arriving: DataFrame) -> DataFrame:
