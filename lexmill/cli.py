@@ -10,6 +10,7 @@ from typing import Literal, get_args, get_origin, get_type_hints
 
 from lexmill.jobs import learning, links, prediction, search, streams, summaries, validation
 from lexmill.session import build_session
+from lexmill.sources.editions import save_table
 from lexmill.sources.scratch import scratch_scope
 
 JOBS: tuple[Callable, ...] = (
@@ -89,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         _add_arguments(command, job)
         command.add_argument("--show", type=int, default=20, help="result rows to print (20)")
+        command.add_argument("--save", metavar="FOLDER", help="publish the result rows as a table")
         command.set_defaults(job=job)
     return parser
 
@@ -96,11 +98,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its scratch tables afterwards."""
     arguments = vars(build_parser().parse_args(argv))
-    job, n_shown = arguments.pop("job"), arguments.pop("show")
+    job, n_shown, save_dir = map(arguments.pop, ("job", "show", "save"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lexmill").setLevel(logging.INFO)
     spark = build_session(f"lexmill {job.__name__}")
     with scratch_scope(spark):
         result = job(spark, **arguments)
+        if result is not None and save_dir:
+            result = save_table(result, save_dir)
         if result is not None and n_shown > 0:
             result.show(n_shown, truncate=80)

@@ -6,6 +6,8 @@ works on *terms*, which keep accents, other scripts and symbols such as ``$`` an
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,13 @@ def terms(body: ColumnOrName) -> Column:
     return split_on_space(plain_text(body))
 
 
+def may_hold(body: ColumnOrName, term: str) -> Column:
+    """A cheap test that is false only if ``term`` is not among the body's terms."""
+    # How a sigma is lowercased depends on its neighbours, which removing markup can change.
+    beginning = re.split("[σς]", term)[0]
+    return F.lower(body).contains(beginning)
+
+
 def prompt_context(prompt: ColumnOrName) -> Column:
     """The model key for a typed prompt: its whole text, stripped and lowercased."""
     return F.lower(strip_blanks(prompt))

@@ -115,7 +115,7 @@ def publish_important_pages(
 def add_crawl(edges: DataFrame, pages: DataFrame, graph_dir: str, crawl: str) -> DataFrame:
     """Add a named crawl's unseen arcs to a stored graph, and iterate on from its stored ranks.
 
-    The arcs live under ``arcs`` and the ranks under ``ranks``. Adding a crawl again changes neither.
+    Arcs live under ``arcs`` and ranks under ``ranks``. Adding a crawl again changes neither.
     """
     spark = edges.sparkSession
     arcs = Ledger(spark, f"{graph_dir}/arcs", "src string, dst string")

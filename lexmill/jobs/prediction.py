@@ -22,14 +22,14 @@ from lexmill.operators.ngrams import MAX_ORDER, THRESHOLD
 from lexmill.sources import text_files
 from lexmill.sources.editions import Edition, Editions, input_stamp
 from lexmill.sources.ledgers import TotalsLedger
-from lexmill.sources.model_store import ModelStore
+from lexmill.sources.model_store import ModelStore, read_model
 from lexmill.sources.scratch import materialize
 from lexmill.sources.tables import read_as
 from lexmill.sources.text_files import OnMalformed
 
 
 def _total_counts(spark: SparkSession, counts_dir: str, on_malformed: OnMalformed) -> DataFrame:
-    """``(phrase, n, cnt)`` summed over runs; files known to list each phrase once need no shuffle."""
+    """``(phrase, n, cnt)`` summed over runs; files that are already merged need no shuffle."""
     edition = Editions(spark, counts_dir).current_if(is_merged=True)
     if edition:
         lines = text_files.read_lines(spark, edition.path)
@@ -103,7 +103,8 @@ def add_delivery(
     totals = (
         table.changes(up_to=commit.number)
         .groupBy("phrase")
-        .agg((F.sum("cnt") - added).alias("old_cnt"), added.alias("added_cnt"), F.sum("cnt").alias("cnt"))
+        .agg((F.sum("cnt") - added).alias("old_cnt"), added.alias("added_cnt"))
+        .withColumn("cnt", F.col("old_cnt") + F.col("added_cnt"))
     )
     return ngrams.prune_counts(totals, threshold)
 
@@ -230,7 +231,9 @@ def upsert_model(
     store = ModelStore(spark, store_dir)
     build = store.add_build(
         f"books {input_stamp(spark, books_dir)} {threshold=} {top_n=} {max_order=}",
-        lambda: language_model(text_files.read_lines(spark, books_dir), threshold, top_n, max_order),
+        lambda: language_model(
+            text_files.read_lines(spark, books_dir), threshold, top_n, max_order
+        ),
     )
     return store.build_report(build)
 
@@ -248,21 +251,15 @@ def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def suggest(spark: SparkSession, store_dir: str, prompt: str) -> DataFrame:
     """Look up the ranked next words for one prompt."""
-    return suggestions.suggest(ModelStore.open(spark, store_dir).read(), prompt).orderBy("pos")
+    return suggestions.suggest(read_model(spark, store_dir), prompt).orderBy("pos")
 
 
 def answer_prompts(
-    spark: SparkSession, store_dir: str, prompts_table: str, output_dir: str, *, min_length: int = 0
+    spark: SparkSession, store_dir: str, prompts_table: str, *, min_length: int = 0
 ) -> DataFrame:
-    """Look up the ranked next words for a Parquet table of prompts, and publish them."""
-    model = ModelStore.open(spark, store_dir).read()
+    """Look up the ranked next words for a Parquet table of prompts."""
     prompts = read_as(spark, prompts_table, "prompt_log")
-    output = Editions(spark, output_dir)
-    facts = {"inputs": input_stamp(spark, store_dir, prompts_table), "min_length": min_length}
-    edition = output.current_if(**facts) or output.publish_table(
-        suggestions.autocomplete(model, prompts, min_length), **facts
-    )
-    return output.read_table(edition)
+    return suggestions.autocomplete(read_model(spark, store_dir), prompts, min_length)
 
 
 def text_to_suggestions(
@@ -278,4 +275,9 @@ def text_to_suggestions(
     """Run the whole chain into the subfolders ``counts``, ``store`` and ``answers``."""
     store_dir = f"{work_dir}/store"
     train_model(spark, books_dir, f"{work_dir}/counts", store_dir, top_n=top_n, threshold=threshold)
-    return answer_prompts(spark, store_dir, prompts_table, f"{work_dir}/answers", min_length=min_length)
+    output = Editions(spark, f"{work_dir}/answers")
+    facts = {"inputs": input_stamp(spark, store_dir, prompts_table), "min_length": min_length}
+    edition = output.current_if(**facts) or output.publish_table(
+        answer_prompts(spark, store_dir, prompts_table, min_length=min_length), **facts
+    )
+    return output.read_table(edition)

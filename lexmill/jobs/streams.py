@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.sources.landing import watch_folder
-from lexmill.sources.model_store import ModelStore
+from lexmill.sources.model_store import read_model
 from lexmill.streaming.base import TableStream
 from lexmill.streaming.crawl import IndexStream, LinkStream
 from lexmill.streaming.prediction import AnswerStream, ModelStream, PhraseCountStream
@@ -51,7 +51,7 @@ def follow_prompts(
     every: str | None = None,
 ) -> DataFrame:
     """Answer each arriving prompt once, from the store as it is at the start."""
-    model = ModelStore.open(spark, store_dir).read()
+    model = read_model(spark, store_dir)
     return _follow(AnswerStream(spark, stream_dir, model), every, prompts_inbox)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexmill.operators import sketches
 from lexmill.operators.suggestions import normalize_prompts
 from lexmill.sources.editions import Editions, load_table, save_table
+from lexmill.sources.model_store import read_model
 from lexmill.sources.scratch import materialize_measured
 from lexmill.sources.tables import read_as
 
@@ -31,9 +32,9 @@ def estimate_prompt_counts(spark: SparkSession, summary_dir: str, prompts_table:
     return sketches.estimate_counts(load_table(spark, summary_dir), phrases)
 
 
-def build_context_filter(spark: SparkSession, cells_table: str, filter_dir: str) -> None:
+def build_context_filter(spark: SparkSession, store_dir: str, filter_dir: str) -> None:
     """Save a Bloom filter of the stored contexts, in about three bytes per context."""
-    contexts = read_as(spark, cells_table, "model_cells").select("context").distinct()
+    contexts = read_model(spark, store_dir).select("context").distinct()
     contexts, measured = materialize_measured(contexts, n_contexts=F.count("*"))
     n_words = sketches.filter_words(measured["n_contexts"])
     bloom = sketches.bloom_filter(contexts, "context", n_words)

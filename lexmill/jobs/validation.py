@@ -23,8 +23,9 @@ def _validate_table(lines: DataFrame, source: str, output_dir: str) -> DataFrame
     line_format = LINE_TABLES[source]
     valid = save_table(parse_lines(lines, line_format, "drop"), f"{output_dir}/valid/{source}")
     reason = F.when(F.length("line") > 0, "malformed").otherwise("empty")
+    explanation = {"source": F.lit(source), "reason": reason}
     rejected = save_table(
-        lines.where(~line_format.is_valid()).withColumns({"source": F.lit(source), "reason": reason}),
+        lines.where(~line_format.is_valid()).withColumns(explanation),
         f"{output_dir}/quarantine/{source}",
     )
     verdicts = union_all(valid.select(F.lit("valid").alias("reason")), rejected.select("reason"))

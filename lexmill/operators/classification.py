@@ -28,7 +28,7 @@ class TopicClassifier:
 
 
 def assign_roles(pages: DataFrame) -> DataFrame:
-    """Add ``role``: labelled pages whose vertex ends in 0 or 5 test, the other labelled ones train."""
+    """Add ``role``: a labelled page tests if its vertex ends in 0 or 5, and trains otherwise."""
     role = (
         F.when(F.col("topic").isNull(), "unlabelled")
         .when(F.right("vertex", F.lit(1)).isin("0", "5"), "test")

@@ -54,7 +54,8 @@ def _partners_on_long_lists(masks: DataFrame, k: int, min_shared: int) -> DataFr
     masks = masks.where(F.bit_count("mask") >= min_shared)
     leaders = materialize(top_per_group(masks, ["mask"], ["vertex"], k + 1))
     kinds = per_bit(leaders.where(F.col("pos") == 1).select("mask"), "mask")
-    others = per_bit(leaders.select("vertex", "mask").toDF("other_vertex", "other_mask"), "other_mask")
+    others = leaders.select("vertex", "mask").toDF("other_vertex", "other_mask")
+    others = per_bit(others, "other_mask")
     lowest_common_bit = _common_bits().bitwiseAND(-_common_bits())
     overlaps = (
         fan_out_join(kinds, materialize(others), ["bit"])

@@ -42,7 +42,8 @@ def backoff_autocomplete(model: DataFrame, prompts: DataFrame, top_n: int = TOP_
     """``(prompt_id, context, word, probability, pos)`` from the longest ending the model knows."""
     best = top_per_group(model, ["context"], likeliest_first(), top_n)
     cells = F.collect_list(F.struct("word", "probability", "pos")).alias("cells")
-    matches = _longest_match(_prompt_tails(prompts), "prompt_id", best.groupBy("context").agg(cells))
+    lists = best.groupBy("context").agg(cells)
+    matches = _longest_match(_prompt_tails(prompts), "prompt_id", lists)
     return matches.select("prompt_id", "context", F.inline("cells"))
 
 
@@ -81,7 +82,8 @@ def complete_phrases(model: DataFrame, prompts: DataFrame, max_words: int = 5) -
 def _with_stems(words: DataFrame, longest_stem: int) -> DataFrame:
     """One row per proper beginning of ``word`` that is no longer than the longest one typed."""
     longest = F.least(F.length("word") - 1, F.lit(longest_stem))
-    lengths = words.where(longest >= 1).withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
+    every_length = F.explode(F.sequence(F.lit(1), longest))
+    lengths = words.where(longest >= 1).withColumn("length", every_length)
     return lengths.withColumn("stem", F.left("word", "length")).drop("length")
 
 
@@ -120,7 +122,8 @@ def complete_partial_words(
     frequent = top_per_group(_with_stems(vocabulary, longest_stem), ["stem"], order[1:], top_n)
     frequent = skew_join(requests, materialize(frequent.drop("pos")), "stem")
     followers = _with_stems(skew_join(pairs, vocabulary, "word"), longest_stem)
-    followers = top_per_group(skew_join(followers, requests, request, "semi"), request, order, top_n)
+    followers = skew_join(followers, requests, request, "semi")
+    followers = top_per_group(followers, request, order, top_n)
     candidates = (
         union_all(frequent, followers)
         .groupBy(*request, "word", "word_cnt")

@@ -49,11 +49,11 @@ def _lowest_labels(arcs: DataFrame, follows: Mapping[str, Column]) -> DataFrame:
 
     old = [F.col(f"old_{name}") for name in names]
     has_fallen = reduce(or_, (F.col(name) < before for name, before in zip(names, old)))
-    partner = F.when(old[0] == old[-1], old[0])
+    partner = F.when(old[0] == old[-1], old[0]).alias("partner")
     with PinnedTable(links, "src") as pinned:
         while True:
             state, measured = materialize_measured(
-                labels.select("id", *names, has_fallen.alias("has_fallen"), partner.alias("partner")),
+                labels.select("id", *names, has_fallen.alias("has_fallen"), partner),
                 n_fallen=F.count_if("has_fallen"),
             )
             if not measured["n_fallen"]:
@@ -83,7 +83,7 @@ def _members(vertices: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def describe_groups(members: DataFrame, group: str, name: str, *facts: Column) -> DataFrame:
-    """Per vertex: its group's smallest vertex as ``name``, ``n_vertices`` and further aggregates."""
+    """Per vertex: its group's smallest vertex as ``name``, ``n_vertices`` and the ``facts``."""
     groups = members.groupBy(group).agg(
         F.min("vertex").alias(name), F.count("*").alias("n_vertices"), *facts
     )
@@ -115,7 +115,8 @@ def _strong_roots(arcs: DataFrame, max_piece_arcs: int) -> DataFrame:
         found.append(labels.where(is_settled).select("id", F.col("ancestor").alias("root")))
         unsettled = labels.where(~is_settled)
         inner = skew_join(arcs, unsettled.toDF("src", *piece), "src")
-        inner = materialize(skew_join(inner, unsettled.toDF("dst", *piece), ["dst", *piece], "semi"))
+        inner = skew_join(inner, unsettled.toDF("dst", *piece), ["dst", *piece], "semi")
+        inner = materialize(inner)
         large, measured = materialize_measured(
             inner.groupBy(*piece).count().where(F.col("count") > max_piece_arcs), n=F.count("*")
         )

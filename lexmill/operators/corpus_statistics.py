@@ -24,7 +24,8 @@ def word_frequency_ranks(books: DataFrame) -> DataFrame:
         ),
         n_words=F.sum("cnt"),
     )
-    ranked = running_sums(vocabulary, [], [F.desc("cnt"), "word"], pos=F.lit(1), covered=F.col("cnt"))
+    order = [F.desc("cnt"), "word"]
+    ranked = running_sums(vocabulary, [], order, pos=F.lit(1), covered=F.col("cnt"))
     coverage = F.col("covered") / F.lit(measured["n_words"]).cast("double")
     return ranked.withColumn("coverage", coverage).drop("covered")
 
@@ -81,14 +82,16 @@ def collocations(lines: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     pairs, measured = materialize_measured(ngrams.word_pair_counts(lines), n_words=F.sum("cnt"))
     word_counts = materialize(pairs.groupBy("w1").agg(F.sum("cnt").alias("cnt")))
     word_counts = ngrams.prune_counts(word_counts, threshold)
-    frequent = ngrams.prune_counts(pairs, threshold).dropna().toDF("first_word", "second_word", "cnt")
+    frequent = ngrams.prune_counts(pairs.toDF("first_word", "second_word", "cnt"), threshold)
+    frequent = frequent.dropna()
     scored = frequent
     for place in ("first", "second"):
         counted = word_counts.toDF(f"{place}_word", f"{place}_cnt")
         scored = skew_join(scored, counted, f"{place}_word", load=frequent)
     observed = F.col("cnt") * F.lit(measured["n_words"]).cast("double")
     by_chance = F.col("first_cnt").cast("double") * F.col("second_cnt")
-    return scored.select("first_word", "second_word", "cnt", F.ln(observed / by_chance).alias("pmi"))
+    pmi = F.ln(observed / by_chance).alias("pmi")
+    return scored.select("first_word", "second_word", "cnt", pmi)
 
 
 def book_keywords(

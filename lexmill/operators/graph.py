@@ -70,7 +70,8 @@ def vertex_degrees(edges: DataFrame, pages: DataFrame | None = None) -> DataFram
 
 def dangling_vertices(edges: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """``(vertex, in_degree)`` for the dead ends: vertices without out-links."""
-    return vertex_degrees(edges, pages).where(F.col("out_degree") == 0).select("vertex", "in_degree")
+    dead_ends = vertex_degrees(edges, pages).where(F.col("out_degree") == 0)
+    return dead_ends.select("vertex", "in_degree")
 
 
 def graph_counts(edges: DataFrame, pages: DataFrame | None = None) -> DataFrame:
@@ -106,7 +107,8 @@ def link_audit(edges: DataFrame, pages: DataFrame, articles: DataFrame) -> DataF
     listed = skew_join(pages.select("vertex", "title"), written, "title", "left")
     listed = listed.select("vertex", F.col("has_article").isNotNull().alias("has_article"))
     in_degree = (F.col("in_degree") - F.col("self_loops")).alias("in_degree")
-    vertices = vertex_degrees(edges, pages).select("vertex", in_degree).join(listed, "vertex", "left")
+    vertices = vertex_degrees(edges, pages).select("vertex", in_degree)
+    vertices = vertices.join(listed, "vertex", "left")
     is_listed = F.col("has_article").isNotNull()
     findings = F.array(
         F.when(~is_listed, "unlisted"),

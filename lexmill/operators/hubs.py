@@ -33,5 +33,6 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
             hubs = in_links.join(authorities).groupBy("src").agg(F.sum("authority").alias("hub"))
             if remaining % ITERATIONS_PER_SCALING == 0:
                 hubs = _scaled(hubs, "hub")
-    both = hubs.toDF("vertex", "hub").join(authorities.toDF("vertex", "authority"), "vertex", "full")
+    hubs, authorities = hubs.toDF("vertex", "hub"), authorities.toDF("vertex", "authority")
+    both = hubs.join(authorities, "vertex", "full")
     return both.fillna(0.0, ["hub", "authority"])

@@ -140,7 +140,8 @@ def rank_leak_report(
     side_by_side = stacked.groupBy("vertex").agg(*(F.max(name).alias(name) for name in names))
 
     def report(i: int) -> str:
-        change = f"nvl(sum(abs(nvl(rank_{i}, 0) - nvl(rank_{i - 1}, 0))), 0)" if i else "double(NULL)"
+        difference = f"nvl(rank_{i}, 0) - nvl(rank_{i - 1}, 0)"
+        change = f"nvl(sum(abs({difference})), 0)" if i else "double(NULL)"
         return (
             f"struct({i} AS round_no, count(rank_{i}) AS n_vertices, "
             f"nvl(sum(rank_{i}), 0) AS total_rank, {change} AS total_change)"

@@ -21,7 +21,9 @@ from pyspark.sql.types import AtomicType, DataType, FractionalType
 LANE = "_lane"
 MAX_LANES = 4096
 BUCKETS_PER_LANE = 16
-_UNKNOWN_SIZE = math.inf
+
+# With less input than this per core, Parquet row groups of the usual size leave most cores idle.
+MIN_BYTES_PER_CORE = 32 * 2**20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -32,23 +34,19 @@ def shuffle_width(spark: SparkSession) -> int:
 def _size_bound(rows: DataFrame) -> float:
     """Bytes, as Spark derives them from file sizes. It ignores ``explode``, so that is unknown."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return _UNKNOWN_SIZE if "Generate " in plan.treeString() else int(plan.stats().sizeInBytes())
-
-
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    return math.inf if "Generate " in plan.treeString() else int(plan.stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is known to lie within the session's broadcast threshold."""
-    return _size_bound(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _size_bound(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan too small to split well, ahead of heavy per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_undersplit = _size_bound(rows) < cores * _sql_settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores) if is_undersplit else rows
+    return rows.repartition(cores) if _size_bound(rows) < cores * MIN_BYTES_PER_CORE else rows
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -61,8 +59,8 @@ class Lanes:
     """How many tasks each hot join key is split over.
 
     Keys are hashed into at most ``MAX_LANES * BUCKETS_PER_LANE`` buckets, so measuring needs
-    fixed memory however many keys there are. A bucket is hot if it holds more than an average
-    task's share of the work. Fewer than ``MAX_LANES`` can be.
+    fixed memory however many keys there are. A bucket is hot if it holds over half of an average
+    task's work, so at most one in eight can be. Its lanes get a quarter of that work each.
     """
 
     key_types: dict[str, DataType]
@@ -79,7 +77,7 @@ class Lanes:
         loads = dict(rows.groupBy(_bucket(key_types, n_buckets)).agg(load).collect())
         share = sum(loads.values()) / width
         heaviest_first = sorted(loads.items(), key=lambda item: -item[1])
-        hot = {bucket: math.ceil(4 * n / share) for bucket, n in heaviest_first if n > share}
+        hot = {bucket: math.ceil(4 * n / share) for bucket, n in heaviest_first if 2 * n > share}
         return cls(key_types, n_buckets, hot)
 
     @property

@@ -89,7 +89,8 @@ def suggestion_uptake(model: DataFrame, prompts: DataFrame, max_seconds: int = 6
     """``(pos, n_shown, n_taken, uptake)``: how often visitors go on with the word at each place."""
     beginning = F.concat("context", F.lit(" "))
     typed_next = F.when(
-        F.col("next_context").startswith(beginning), F.substr("next_context", F.length(beginning) + 1)
+        F.col("next_context").startswith(beginning),
+        F.substr("next_context", F.length(beginning) + 1),
     )
     steps = materialize(
         _with_next_context(prompts, max_seconds * SECOND)

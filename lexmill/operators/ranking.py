@@ -5,12 +5,12 @@ Every ``order`` must break all ties within a group, so that results are reproduc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.partitioning import is_small
+from lexmill.operators.partitioning import Lanes, is_small, shuffle_width
 from lexmill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -39,50 +39,54 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
     trim_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k > trim_limit:
         return number_within(rows, group, order).where(F.col("pos") <= k)
-    return _numbered(rows, group, order).where(F.col("pos") <= k)
+    pos = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("pos", pos).where(F.col("pos") <= k)
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """All rows, numbered from 1 within their group in a column ``pos``."""
-    if is_small(rows):
-        return _numbered(rows, group, order)
     numbered = running_sums(rows, group, order, pos=F.lit(1))
     return numbered.withColumn("pos", F.col("pos").cast("int"))
 
 
-def _numbered(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    return rows.withColumn("pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-
-
 def running_sums(
     rows: DataFrame, group: Sequence[str], order: Order, **amounts: Column
 ) -> DataFrame:
     """Add each amount's sum over the group's rows so far; with no group, over the whole table.
 
-    The table is cut into sorted slices of even size. Each slice sums its own rows and adds what
-    its first group gathered in earlier slices. That carry is at most one row per slice.
+    If a group is too large for one task, the table is cut into sorted slices of even size. Each
+    slice sums its own rows and adds what its first group gathered in earlier slices.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(F.lit(0).alias("_all"), *group))
-    earlier_slices = (
-        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = {name: f"_carried_{name}" for name in amounts}
-    carry = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*(F.sum(amounts[name]).alias(alias) for name, alias in carried.items()))
-        .withColumns({alias: F.sum(alias).over(earlier_slices) for alias in carried.values()})
-        .dropna(how="all", subset=list(carried.values()))
-    )
-    so_far = (
-        Window.partitionBy("_slice", *group)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    if group and (is_small(rows) or not Lanes.measure(rows, group).hot):
+        return rows.withColumns(_sums_so_far(group, order, amounts))
+    n_slices = shuffle_width(rows.sparkSession)
+    sliced = rows.repartitionByRange(n_slices, *group, *order)
+    sliced = materialize(sliced.withColumn("_slice", F.spark_partition_id()))
+    sliced = sliced.withColumn("_group", F.struct(F.lit(0).alias("_all"), *group))
+    carry = F.broadcast(_carried_into_slices(sliced, amounts))
     sums = [
-        (F.sum(amounts[name]).over(so_far) + F.coalesce(alias, F.lit(0))).alias(name)
-        for name, alias in carried.items()
+        (within_slice + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name)
+        for name, within_slice in _sums_so_far(["_slice", *group], order, amounts).items()
     ]
-    joined = sliced.join(F.broadcast(carry), ["_group", "_slice"], "left")
-    return joined.select(*rows.columns, *sums)
+    one_per_task = sliced.repartitionById(n_slices, "_slice")
+    return one_per_task.join(carry, ["_group", "_slice"], "left").select(*rows.columns, *sums)
+
+
+def _sums_so_far(
+    group: Sequence[str], order: Order, amounts: Mapping[str, Column], last_row: int = 0
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    rows = in_order.rowsBetween(Window.unboundedPreceding, last_row)
+    return {name: F.sum(amount).over(rows) for name, amount in amounts.items()}
+
+
+def _carried_into_slices(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Only a slice's first group can have begun earlier, so this is at most one row per slice."""
+    totals = {f"_carried_{name}": F.sum(amount) for name, amount in amounts.items()}
+    earlier = _sums_so_far(["_group"], ["_slice"], {name: F.col(name) for name in totals}, -1)
+    return (
+        sliced.groupBy("_group", "_slice")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns(earlier)
+        .dropna(how="all", subset=list(totals))
+    )

@@ -164,7 +164,8 @@ def search(articles: DataFrame, term: str, k: int = RESULT_COUNT) -> DataFrame:
     The dump is scanned once. Articles without the term collapse into one row that counts them, so
     only the term's own titles are shuffled.
     """
-    tokenized = spread(articles.select("title", "body")).withColumn("terms", text.terms("body"))
+    terms = F.when(text.may_hold("body", term), text.terms("body"))
+    tokenized = spread(articles.select("title", "body")).withColumn("terms", terms)
     tf = F.size("terms") - F.size(F.array_remove("terms", term))
     titles, measured = materialize_measured(
         tokenized.withColumn("tf", tf)

@@ -8,7 +8,7 @@ a term outside both tails. Common terms, which would pair up everything, are thu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.partitioning import fan_out_join, skew_join, spread
@@ -22,40 +22,61 @@ TAIL_SHARE = 0.9
 # Room for floating-point error in the bounds.
 SLACK = 1e-6
 
+# Vectors are packed into rows of at most this many terms, however long the title's text is.
+CHUNK_TERMS = 1024
 
-def _heads(vectors: DataFrame, max_tail: float) -> DataFrame:
-    """The entries outside the tails, each with the length of the vector ``after`` it."""
-    shared = vectors.where(F.col("df") > 1)
-    square = F.col("weight") * F.col("weight")
-    summed = running_sums(shared, ["title"], [F.desc("df"), F.desc("term")], from_here=square)
-    after = F.sqrt(F.greatest(F.col("from_here") - square, F.lit(0.0))).alias("after")
-    return summed.where(F.col("from_here") > max_tail**2).select("term", "title", "weight", after)
 
+def _chunks(vectors: DataFrame) -> DataFrame:
+    """``(title, entries)``; an entry has the squared length of the vector ``from_here`` on."""
+    shareable = vectors.where(F.col("df") > 1).withColumn("term", F.xxhash64("term"))
+    summed = running_sums(
+        shareable, ["title"], [F.desc("df"), "term"], pos=F.lit(1), from_here=F.col("weight") ** 2
+    )
+    entries = F.collect_list(F.struct("term", "weight", "from_here")).alias("entries")
+    chunks = summed.groupBy("title", F.ceil(F.col("pos") / CHUNK_TERMS)).agg(entries)
+    return chunks.select("title", "entries")
 
-def similar_titles(vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``(title, other_title, similarity)`` from unit vectors ``(title, term, df, weight)``."""
-    if threshold <= 0:
-        raise ValueError("threshold must be positive")
+
+def _candidates(chunks: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of titles that what they share outside their tails does not rule out."""
     max_tail = TAIL_SHARE * threshold
-    heads = materialize(_heads(vectors, max_tail))
+    after = F.sqrt(F.greatest(F.col("from_here") - F.col("weight") ** 2, F.lit(0.0)))
+    heads = materialize(
+        chunks.select("title", F.inline("entries"))
+        .where(F.col("from_here") > max_tail**2)
+        .select("term", "title", "weight", after.alias("after"))
+    )
     other_heads = heads.toDF("term", "other_title", "other_weight", "other_after")
-    product = F.sum(F.col("weight") * F.col("other_weight"))
-    # What else a pair shares lies in one title's tail, and after the other's last shared head term.
-    at_most = product + max_tail * F.greatest(F.min("after"), F.min("other_after"))
-    candidates = materialize(
+    # What else a pair shares lies in one title's tail, and after the other's last shared term.
+    unseen = max_tail * F.greatest(F.min("after"), F.min("other_after"))
+    return (
         fan_out_join(spread(heads), other_heads, ["term"])
         .where(F.col("title") < F.col("other_title"))
         .groupBy("title", "other_title")
-        .agg(at_most.alias("at_most"))
+        .agg((F.sum(F.col("weight") * F.col("other_weight")) + unseen).alias("at_most"))
         .where(F.col("at_most") >= threshold - SLACK)
         .drop("at_most")
     )
-    entries = vectors.where(F.col("df") > 1).select("title", "term", "weight")
-    lookups = fan_out_join(spread(entries), candidates, ["title"])
-    other_entries = entries.toDF("other_title", "term", "other_weight")
+
+
+def similar_titles(vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``(title, other_title, similarity)`` from unit vectors ``(title, term, df, weight)``."""
+    if threshold <= 0:
+        raise ValueError("threshold must be positive")
+    chunks = materialize(_chunks(vectors))
+    candidates = materialize(_candidates(chunks, threshold))
+    packed = chunks.select("title", "entries.term", "entries.weight")
+    both = skew_join(spread(candidates), packed.toDF("title", "terms", "weights"), "title")
+    others = packed.toDF("other_title", "other_terms", "other_weights")
+
+    def weight(side: str) -> Column:
+        place = F.array_position(f"{side}terms", F.col("term")).cast("int")
+        return F.element_at(f"{side}weights", place)
+
     return (
-        skew_join(lookups, other_entries, ["other_title", "term"])
+        skew_join(both, others, "other_title", load=candidates)
+        .withColumn("term", F.explode(F.array_intersect("terms", "other_terms")))
         .groupBy("title", "other_title")
-        .agg(product.alias("similarity"))
+        .agg(F.sum(weight("") * weight("other_")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -12,7 +12,7 @@ from lexmill.functions.dates import utc_date
 from lexmill.operators import ngrams
 from lexmill.operators.graph import both_directions
 from lexmill.operators.ngrams import MAX_ORDER
-from lexmill.operators.partitioning import PinnedTable, skew_join, union_all
+from lexmill.operators.partitioning import PinnedTable, union_all
 from lexmill.operators.relevance import tfidf_scores
 from lexmill.sources.scratch import materialize
 
@@ -54,14 +54,17 @@ def daily_phrase_sketches(books: DataFrame, max_order: int = MAX_ORDER) -> DataF
 
 
 def phrase_growth(daily_sketches: DataFrame) -> DataFrame:
-    """``(load_date, n, occurrences, n_distinct)`` for everything loaded up to each day."""
+    """``(load_date, n, occurrences, n_distinct)`` for everything loaded up to each day.
+
+    The sketches may come from several runs over different texts, also for the same day.
+    """
     so_far = Window.partitionBy("n").orderBy("load_date")
     return daily_sketches.select(
         "load_date",
         "n",
         F.sum("occurrences").over(so_far).alias("occurrences"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("n_distinct"),
-    )
+    ).distinct()
 
 
 def frequent_phrases(lines: DataFrame, one_in: int = 5000, max_order: int = MAX_ORDER) -> DataFrame:
@@ -121,7 +124,8 @@ def estimate_counts(table: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _filter_slot(key: str, n_words: int) -> dict[str, Column]:
     digest = f"xxhash64({key}, 1)"
-    bits = [f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(BITS_SET_PER_KEY)]
+    places = [f"int(shiftright({digest}, {6 * i}) & 63)" for i in range(BITS_SET_PER_KEY)]
+    bits = [f"shiftleft(1L, {place})" for place in places]
     return {"word_no": F.pmod(F.xxhash64(key), F.lit(n_words)), "mask": F.expr(" | ".join(bits))}
 
 
@@ -173,4 +177,4 @@ def link_reach(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     highest_so_far = F.max(F.hll_sketch_estimate("sketch")).over(
         Window.partitionBy("dst").orderBy("hops")
     )
-    return estimates.select(F.col("dst").alias("vertex"), "hops", highest_so_far.alias("n_supporters"))
+    return estimates.select("dst", "hops", highest_so_far).toDF("vertex", "hops", "n_supporters")

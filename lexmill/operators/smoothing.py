@@ -115,7 +115,7 @@ def _likelihood(patterns: DataFrame, weights: np.ndarray) -> tuple[float, np.nda
 
 
 def _best_mixture(patterns: DataFrame, size: int, tolerance: float) -> np.ndarray:
-    """Maximize the likelihood by Newton steps, taking an EM step wherever that is sure to do better.
+    """Maximize the likelihood by Newton steps, or by an EM step where that is sure to do better.
 
     The likelihood is concave, so the log of its largest partial derivative bounds the distance to
     the maximum.

@@ -40,7 +40,9 @@ def top_sums(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     bounds = materialize(_bounds(cuts, lists, entries))
 
     floors = _extremes(bounds, "query", "at_least", k).select("query", "kth")
-    plans = cuts.groupBy("query").agg(F.sum("cut").alias("cuts"), F.collect_list("list").alias("lists"))
+    plans = cuts.groupBy("query").agg(
+        F.sum("cut").alias("cuts"), F.collect_list("list").alias("lists")
+    )
     lookups = (
         skew_join(bounds, materialize(floors.join(plans, "query")), "query")
         .where(F.col("above_cuts") + F.col("cuts") >= F.col("kth") - SLACK)

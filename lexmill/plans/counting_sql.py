@@ -94,5 +94,6 @@ BOOK_KEYWORDS = f"""WITH {BOOK_COUNTS},
         ) AS score
         FROM per_book
     )
-    SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, phrase)::INT pos
+    SELECT *,
+        row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, phrase)::INT AS pos
     FROM scored WHERE tf > 2 QUALIFY pos <= 10"""

@@ -13,7 +13,8 @@ from lexmill.sources.tables import table_path
 
 def phrase_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of distinct phrases grows day by day."""
-    return summaries.summarize_days(spark, table_path(data_dir, "book_lines"), scratch_folder(spark))
+    books_table = table_path(data_dir, "book_lines")
+    return summaries.summarize_days(spark, books_table, scratch_folder(spark))
 
 
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

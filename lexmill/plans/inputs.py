@@ -1,4 +1,4 @@
-"""The tables of a data folder in the shapes that the operators take; malformed lines are skipped."""
+"""A data folder's tables in the shapes that the operators take, without malformed lines."""
 
 from __future__ import annotations
 

@@ -32,7 +32,8 @@ LINK_AUDIT = f"""WITH {GRAPH}, {ARTICLES}
     SELECT *, (SELECT count(*) FROM arcs WHERE dst = vertex AND src <> dst) AS in_degree
     FROM (
         SELECT vertex, 'unlisted' AS finding FROM ends ANTI JOIN page_titles USING (vertex)
-        UNION ALL SELECT vertex, 'orphan' FROM page_titles ANTI JOIN arcs ON dst = vertex AND src <> dst
+        UNION ALL SELECT vertex, 'orphan' FROM page_titles
+            ANTI JOIN arcs ON dst = vertex AND src <> dst
         UNION ALL SELECT vertex, 'no_article' FROM page_titles ANTI JOIN articles USING (title)
     )"""
 

@@ -23,7 +23,9 @@ _STAGED = f"""
     )"""
 
 _SPLIT = f"""{phrases_in("book_lines")},
-    training AS (SELECT phrase, n, count(*) AS cnt FROM phrases WHERE line_no % 10 <> 0 GROUP BY ALL),
+    training AS (
+        SELECT phrase, n, count(*) AS cnt FROM phrases WHERE line_no % 10 <> 0 GROUP BY ALL
+    ),
     trials AS (SELECT *, {CONTEXT_AND_WORD} FROM phrases WHERE line_no % 10 = 0 AND n > 1)"""
 
 NEXT_WORD_PROBABILITIES = f"{_OF_BOOKS} SELECT * EXCLUDE (pos) FROM cells"
@@ -59,7 +61,9 @@ STAGED_CELLS = f"WITH {_STAGED} SELECT * FROM staged"
 
 STAGED_CELLS_IN_NEW_STORE = f"""WITH {_STAGED}
     SELECT context, word, probability, build_no FROM staged
-    QUALIFY row_number() OVER (PARTITION BY context, word ORDER BY build_no DESC, probability DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY context, word ORDER BY build_no DESC, probability DESC
+    ) = 1"""
 
 STORE_AFTER_BULK_LOAD = f"""WITH {_STAGED}
     SELECT context, word, probability, build_no

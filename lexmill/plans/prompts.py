@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.jobs import prediction
 from lexmill.operators import completion, prompt_reports, suggestions
+from lexmill.operators.suggestions import BOX_MIN_LENGTH
 from lexmill.plans import inputs
 from lexmill.sources.landing import export_text
 from lexmill.sources.scratch import scratch_folder
@@ -18,7 +19,7 @@ def _model_and_prompts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def prompt_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model key of each prompt that the typing box accepts."""
-    return suggestions.normalize_prompts(inputs.prompts(spark, data_dir), suggestions.BOX_MIN_LENGTH)
+    return suggestions.normalize_prompts(inputs.prompts(spark, data_dir), BOX_MIN_LENGTH)
 
 
 def matching_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +34,13 @@ def ranked_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked next words for every prompt."""
-    return suggestions.autocomplete(*_model_and_prompts(spark, data_dir))
+    store, prompts = table_path(data_dir, "model_cells"), table_path(data_dir, "prompt_log")
+    return prediction.answer_prompts(spark, store, prompts)
 
 
 def box_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked next words for the prompts that the typing box accepts."""
-    return suggestions.autocomplete(*_model_and_prompts(spark, data_dir), suggestions.BOX_MIN_LENGTH)
+    return suggestions.autocomplete(*_model_and_prompts(spark, data_dir), BOX_MIN_LENGTH)
 
 
 def answers_as_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ IMPORTANT_PAGES = f"""
 REFRESHED_RANKS = f"""WITH {_LINKED},
     old_arcs AS (
         SELECT DISTINCT src, dst FROM edges
-        WHERE epoch_us(crawled_at) < (SELECT max(epoch_us(crawled_at)) FROM arc_lines) - 604800000000
+        WHERE crawled_at < (SELECT max(crawled_at) FROM arc_lines) - INTERVAL 168 HOURS
     ),
     {_links("old_links", "old_arcs")},
     {_iterated("old", _ALL_ONES, _full_step("old_links"))},

@@ -64,7 +64,8 @@ ALL_TERMS_SEARCH = f"""WITH {_FREE_TEXT}
 
 BM25_SEARCH = f"""WITH {_FREE_TEXT},
     lengths AS (
-        SELECT title, sum(tf) / avg(sum(tf)) OVER () AS relative_length, count(*) OVER () AS n_titles
+        SELECT title, sum(tf) / avg(sum(tf)) OVER () AS relative_length,
+            count(*) OVER () AS n_titles
         FROM postings GROUP BY title
     ),
     scored AS (

@@ -23,7 +23,8 @@ LIVE_TRENDS = f"""WITH {PROMPTS},
             context, count(*) AS n_prompts
         FROM prompts, range(2) steps(back) WHERE context <> '' GROUP BY ALL
     )
-    SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_prompts DESC, context)::INT pos
+    SELECT *,
+        row_number() OVER (PARTITION BY window_start ORDER BY n_prompts DESC, context)::INT AS pos
     FROM counts QUALIFY pos <= 3"""
 
 LIVE_SESSIONS = f"""WITH {PROMPTS},

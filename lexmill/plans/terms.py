@@ -27,7 +27,8 @@ def plain_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_article_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dump as a table of titles and plain lowercase text."""
-    return search.clean_articles(spark, table_path(data_dir, "article_lines"), scratch_folder(spark))
+    articles_table = table_path(data_dir, "article_lines")
+    return search.clean_articles(spark, articles_table, scratch_folder(spark))
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:

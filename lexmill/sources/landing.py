@@ -44,9 +44,9 @@ def watch_folder(
 def replay(
     spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stream that delivers a whole stored table in about ``batches`` batches of files."""
+    """A stream that delivers a whole stored table in ``batches`` or a few more batches of files."""
     rows = read_table(spark, data_dir, table)
     folder = scratch_folder(spark)
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table, max(math.ceil(n_files / batches), 1))
+    return watch_folder(spark, folder, table, max(n_files // batches, 1))

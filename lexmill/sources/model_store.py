@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.language_model import latest_model
-from lexmill.sources.editions import Edition
+from lexmill.sources.editions import Edition, resolve
 from lexmill.sources.ledgers import Ledger
-from lexmill.sources.tables import SCHEMAS
+from lexmill.sources.tables import SCHEMAS, read_as
 
 _PRECEDENCE = ("build_no", "commit_no")
 
@@ -24,13 +24,6 @@ class ModelStore(Ledger):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, f"{SCHEMAS['model_cells']}, pos int")
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> ModelStore:
-        """The store at ``path``, which must exist, so that a mistyped path is not an empty model."""
-        store = cls(spark, path)
-        store.editions.current()
-        return store
-
     def _combine(self, changes: DataFrame) -> DataFrame:
         return latest_model(changes, _PRECEDENCE)
 
@@ -115,3 +108,10 @@ def write_model_store(model: DataFrame, path: str, build_no: int) -> None:
     """Add a model to the store at ``path`` under a given build number, once."""
     store = ModelStore(model.sparkSession, path)
     store.load(f"build {build_no}", lambda: model.withColumn("build_no", F.lit(build_no)))
+
+
+def read_model(spark: SparkSession, path: str) -> DataFrame:
+    """The newest cells of a store, or of a plain Parquet table of versioned cells."""
+    if resolve(spark, path) == path:
+        return latest_model(read_as(spark, path, "model_cells"))
+    return ModelStore(spark, path).read()

@@ -12,6 +12,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,9 +37,20 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+    """A new folder for this application alone, which is removed when the application ends."""
+    own_folder = f"{shared_folder}/lexmill-{uuid4().hex}"
+    files, location = hadoop_path(spark, own_folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return own_folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path that all executors can reach."""
-    return f"{_open_scope.get() or _shared_folder(spark)}/scratch-{uuid4().hex}"
+    parent = _open_scope.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{parent}/scratch-{uuid4().hex}"
 
 
 @contextmanager

@@ -44,7 +44,8 @@ class PhraseCountStream(TableStream):
 
     def result(self) -> DataFrame:
         order = text.phrase_order("phrase").alias("n")
-        return ngrams.prune_counts(self.counts.read()).select("phrase", order, "cnt", "first_loaded_at")
+        frequent = ngrams.prune_counts(self.counts.read())
+        return frequent.select("phrase", order, "cnt", "first_loaded_at")
 
 
 class ModelStream(TableStream):
@@ -57,7 +58,9 @@ class ModelStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counts = TotalsLedger(spark, f"{folder}/counts", "phrase string, cnt bigint", {"cnt": F.sum})
+        self.counts = TotalsLedger(
+            spark, f"{folder}/counts", "phrase string, cnt bigint", {"cnt": F.sum}
+        )
         self.model = KeyedLedger(
             spark,
             f"{folder}/model",
@@ -75,10 +78,11 @@ class ModelStream(TableStream):
 
     def _changed_cells(self, batch: DataFrame) -> DataFrame:
         itself, its_context = F.col("phrase"), text.leading_words("phrase")
+        has_context = itself.contains(" ")
         touched = matching(batch.select(F.explode(F.array(itself, its_context)).alias("context")))
         as_contexts = self.counts.read(lambda rows: touched(rows.withColumn("context", itself)))
         as_cells = self.counts.read(
-            lambda rows: touched(rows.where(itself.contains(" ")).withColumn("context", its_context))
+            lambda rows: touched(rows.where(has_context).withColumn("context", its_context))
         )
         counts = union_all(as_contexts, as_cells).drop("context").distinct()
         return self.model.difference(self.model.read(touched), touched(model_from_counts(counts)))

@@ -117,7 +117,8 @@ def _events(rng: Random, texts: list[str | None]) -> list[tuple]:
 
 def _prompts(rng: Random) -> list[tuple]:
     cut_short = [_phrase(rng, 3)[:-1] for _ in range(80)]
-    rows = _events(rng, [*ODD_TEXTS * 2, "the c\n", *cut_short, *(_phrase(rng, 2) for _ in range(200))])
+    whole = [_phrase(rng, 2) for _ in range(200)]
+    rows = _events(rng, [*ODD_TEXTS * 2, "the c\n", *cut_short, *whole])
     typing = ["the", "the cat", "the cat sat then", "the cat sat then more"]
     return rows + [(i, 77, text, _at(seconds=60 * i), START) for i, text in enumerate(typing)]
 
@@ -151,7 +152,7 @@ def _articles(rng: Random) -> list[tuple]:
 
 
 def _arcs(rng: Random) -> list[tuple]:
-    odd = [None, "", " ", "lonely", "\t1 \x0b 2 extra", "1\N{NO-BREAK SPACE}2 3", "self self", "01 1"]
+    odd = [None, "", " ", "lonely", "\t1 \x0b 2 extra", "1\N{NO-BREAK SPACE}2 3", "o o", "01 1"]
     shapes = ["5 c0", *(f"c{i} c{i + 1}" for i in range(12)), "6 r1", "r1 r2", "r2 r3", "r3 r1"]
     islands = ["～ \U0001f600", "\U0001f600 ～", "x y", "y z"]
     tangle = [f"{_hot(rng, 2, range(40))} {_hot(rng, 1, range(60))}" for _ in range(260)]

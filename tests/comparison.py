@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import datetime
+from functools import partial
 
 import duckdb
 import pyarrow as pa
@@ -46,6 +47,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     for mine, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        close = (math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(mine[1], theirs[1]))
+        close = map(partial(math.isclose, rel_tol=1e-9, abs_tol=1e-12), mine[1], theirs[1])
         assert mine[0] == theirs[0] and all(close), f"{mine} != {theirs}"
     assert actual.num_rows == expected.num_rows

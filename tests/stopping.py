@@ -20,6 +20,6 @@ def stopped_at_commit(number: int):
             raise InterruptedError("stopped by the test")
         write_json(folder, name, content)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(Folder, "write_json", write_or_stop)
         yield

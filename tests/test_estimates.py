@@ -24,7 +24,8 @@ def _book_counts(data_dir: str) -> Counter:
 
 def test_phrase_growth(spark, data_dir):
     lines = [(row["loaded_at"].date(), row["line"]) for row in stored_rows(data_dir, "book_lines")]
-    found = {(row.load_date, row.n): row for row in estimates.phrase_growth(spark, data_dir).collect()}
+    report = estimates.phrase_growth(spark, data_dir).collect()
+    found = {(row.load_date, row.n): row for row in report}
     for today in {day for day, _ in lines}:
         counts = brute_force.phrase_counts(line for day, line in lines if day <= today)
         for n in range(1, 6):
@@ -65,7 +66,7 @@ def test_screened_contexts(spark, data_dir):
     stored = {row["context"] for row in stored_rows(data_dir, "model_cells")}
     typed = {row["prompt_id"]: row["prompt"] for row in stored_rows(data_dir, "prompt_log")}
     blanks = "".join(map(chr, range(33)))
-    demand = Counter(prompt.strip(blanks).lower() for prompt in typed.values() if prompt is not None)
+    demand = Counter(text.strip(blanks).lower() for text in typed.values() if text is not None)
     found = estimates.screened_contexts(spark, data_dir).collect()
     assert {row.context: row.n_prompts for row in found} == demand
     assert all(row.may_hit for row in found if row.context in stored)
@@ -87,7 +88,8 @@ def test_a_large_filter_stays_small_and_selective(spark, tmp_path):
 
 
 def test_score_quantiles(spark, data_dir):
-    scores = [score for row in brute_force.tfidf_scores(data_dir).values() for score in row.values()]
+    by_title = brute_force.tfidf_scores(data_dir)
+    scores = [score for row in by_title.values() for score in row.values()]
     found = pairs(estimates.score_quantiles(spark, data_dir))
     assert sorted(found) == ([10, 25, 50, 75, 90, 99] if scores else [])
     for percentile, value in found.items():
@@ -101,7 +103,7 @@ def test_score_quantiles(spark, data_dir):
 def test_link_reach(spark, data_dir):
     backwards = {(dst, src) for src, dst in brute_force.stored_arcs(data_dir)}
     supporters = {v: brute_force.distances(backwards, v).values() for v in set().union(*backwards)}
-    found = {(vertex, hops): n for vertex, hops, n in estimates.link_reach(spark, data_dir).collect()}
+    found = {(v, hops): n for v, hops, n in estimates.link_reach(spark, data_dir).collect()}
     assert len(found) == 3 * len(supporters)
     assert all(1 <= found[v, 1] <= found[v, 2] <= found[v, 3] for v in supporters)
     for hops in (1, 2, 3):

@@ -45,7 +45,7 @@ def _keys_per_file(spark, path, *keys: str) -> list[list[tuple]]:
     return [list(zip(*table.to_pydict().values())) for table in tables if len(table)]
 
 
-def test_count_files_are_sorted_and_redone_only_for_new_input(spark, books_dir, tmp_path, many_files):
+def test_count_files_are_sorted_and_redone_only_if_needed(spark, books_dir, tmp_path, many_files):
     out = str(tmp_path / "counts")
     with stopped_at_commit(1):
         prediction.count_phrases(spark, books_dir, out)
@@ -61,13 +61,13 @@ def test_count_files_are_sorted_and_redone_only_for_new_input(spark, books_dir,
 
 
 @pytest.mark.parametrize("commit", [2, 3])
-def test_the_chain_resumes_after_its_finished_stages(spark, books_dir, awkward_dir, tmp_path, commit):
+def test_the_chain_resumes_after_finished_stages(spark, books_dir, awkward_dir, tmp_path, commit):
     arguments = (spark, books_dir, table_path(awkward_dir, "prompt_log"), str(tmp_path))
     with stopped_at_commit(commit):
         prediction.text_to_suggestions(*arguments)
     answers = tuples(prediction.text_to_suggestions(*arguments))
     assert answers and tuples(prediction.text_to_suggestions(*arguments)) == answers
-    assert [_n_finished(spark, tmp_path / name) for name in ("counts", "store", "answers")] == [1] * 3
+    assert all(_n_finished(spark, tmp_path / name) == 1 for name in ("counts", "store", "answers"))
     assert ModelStore(spark, f"{tmp_path}/store").changes().count() == len(BOOK_MODEL)
 
 
@@ -120,7 +120,8 @@ def test_a_new_ranking_replaces_the_earlier_one(spark, tmp_path):
     dump_dir = text_folder(tmp_path / "dump", "1\tA\tx\tsun rain", "2\tB\tx\train rain")
     for term in ("sun", "rain"):
         search.rank_articles(spark, dump_dir, str(tmp_path / "out"), term)
-    assert "".join(part.read_text() for part in _parts(spark, tmp_path / "out")) == "B\t0.0\nA\t0.0\n"
+    written = "".join(part.read_text() for part in _parts(spark, tmp_path / "out"))
+    assert written == "B\t0.0\nA\t0.0\n"
 
 
 def test_index_files_are_in_term_order(spark, awkward_dir, tmp_path, many_files):
@@ -153,7 +154,8 @@ def test_ranking_resumes_from_its_last_saved_iteration(spark, empty_dir, tmp_pat
     paths += [] if job is links.rank_linked_pages else [table_path(empty_dir, "page_titles")]
 
     def saved(name: str) -> list[int]:
-        return [state.facts["iteration"] for state in Editions(spark, f"{tmp_path}/{name}/progress")]
+        states = Editions(spark, f"{tmp_path}/{name}/progress")
+        return [state.facts["iteration"] for state in states]
 
     expected = pairs(job(spark, *paths, f"{tmp_path}/whole", **settings))
     with stopped_at_commit(len(saved("whole"))):
@@ -165,7 +167,8 @@ def test_ranking_resumes_from_its_last_saved_iteration(spark, empty_dir, tmp_pat
 
 def test_commands_chain_through_their_folders(spark, books_dir, tmp_path, capsys):
     cli.main(["count-phrases", books_dir, f"{tmp_path}/counts", "--show", "0"])
-    cli.main(["build-model", f"{tmp_path}/counts", f"{tmp_path}/store", "--threshold=0", "--show=0"])
+    cli.main(["build-model", f"{tmp_path}/counts", f"{tmp_path}/store", "--threshold=0"])
+    capsys.readouterr()
     cli.main(["suggest", f"{tmp_path}/store", " The Cat"])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|sat|0.75|1|\n|ran|0.25|2|" in shown

@@ -63,10 +63,12 @@ def test_phrases_overlap_but_never_span_articles(frame):
 
 
 def test_spelling_allows_exactly_one_edit_of_any_character(frame):
-    vocabulary = frame("term string, df bigint", [("cloud", 5), ("aloud", 5), ("café", 1), ("clod", 2)])
-    searches = frame("search_id bigint, search_text string", [(1, "loud clouds cafe cluod lcoud cloud")])
+    known = {"cloud": 5, "aloud": 5, "café": 1, "clod": 2}
+    vocabulary = frame("term string, df bigint", known.items())
+    expected = {"loud": "aloud", "clouds": "cloud", "cafe": "café", "cluod": "clod", "lcoud": None}
+    searches = frame("search_id bigint, search_text string", [(1, " ".join([*expected, "cloud"]))])
     found = spelling_suggestions(vocabulary, searches).select("term", "suggestion")
-    assert pairs(found) == {"loud": "aloud", "clouds": "cloud", "cafe": "café", "cluod": "clod", "lcoud": None}
+    assert pairs(found) == expected
 
 
 @pytest.mark.parametrize("k", [1, 4])

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from contextvars import Context
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lexmill.sources.editions import Editions, load_table, resolve, save_table
 from lexmill.sources.folders import fingerprint
 from lexmill.sources.ledgers import KeyedLedger, TotalsLedger
-from lexmill.sources.model_store import ModelStore, write_model_store
+from lexmill.sources.model_store import ModelStore, read_model, write_model_store
 from lexmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tests.rows import pairs, text_folder, tuples
 
@@ -71,7 +73,8 @@ def test_totals_survive_merging_and_repeated_batches(spark, frame, tmp_path, eag
     schema = "key string, total bigint, low bigint"
     ledger = TotalsLedger(spark, str(tmp_path), schema, {"total": F.sum, "low": F.min})
     for batch in (0, 1, 1, 2, 3, 3, 4):
-        ledger.commit_batch(batch, lambda: frame(schema, [("a", 1, batch), (f"k{batch % 2}", batch, 0)]))
+        rows = [("a", 1, batch), (f"k{batch % 2}", batch, 0)]
+        ledger.commit_batch(batch, partial(frame, schema, rows))
     assert tuples(ledger.read()) == [("a", 5, 0), ("k0", 6, 0), ("k1", 4, 0)]
     assert len(ledger.live_commits()) == 2
 
@@ -81,7 +84,8 @@ def test_a_deleted_row_stays_deleted_through_merging(spark, frame, tmp_path, eag
     ledger = KeyedLedger(spark, str(tmp_path), schema, ["key"])
     states = [{"a": 1, "b": None}] * 4 + [{"b": None, "c": 3}, {"b": 2, "c": 3}, {"a": 9, "b": 2}]
     for batch, state in enumerate(states):
-        ledger.commit_batch(batch, lambda: ledger.difference(ledger.read(), frame(schema, state.items())))
+        wanted = frame(schema, state.items())
+        ledger.commit_batch(batch, partial(ledger.difference, ledger.read(), wanted))
         assert pairs(ledger.read()) == state
 
 
@@ -90,7 +94,7 @@ def test_store_overwrites_cell_by_cell(spark, frame, tmp_path):
     write_model_store(first, str(tmp_path), 1)
     write_model_store(frame(CELLS, [("the cat", "sat", 0.5)]), str(tmp_path), 3)
     write_model_store(frame(CELLS, [("the cat", "sat", 0.9)]), str(tmp_path), 2)
-    store = ModelStore.open(spark, str(tmp_path))
+    store = ModelStore(spark, str(tmp_path))
     newest = [("the cat", "ran", 0.4, 1), ("the cat", "sat", 0.5, 3)]
     reader = store.read()
     assert tuples(reader) == newest
@@ -102,5 +106,5 @@ def test_store_overwrites_cell_by_cell(spark, frame, tmp_path):
 
 
 def test_a_missing_store_is_not_an_empty_model(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        ModelStore.open(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_model(spark, str(tmp_path / "mistyped"))

@@ -20,7 +20,8 @@ from tests.stopping import stopped_at_commit
 def _deliver(folder: Path, table: str, rows: list[tuple]) -> str:
     inbox = folder / table
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    number = len(list(inbox.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / f"{number}.parquet")
     return str(inbox)
 
 
@@ -70,7 +71,8 @@ def test_a_late_prompt_joins_two_sessions(spark, tmp_path):
 def test_a_displaced_word_leaves_the_served_model(spark, tmp_path):
     first = [(1, "a\t20"), *((1, f"a {word}\t4") for word in "bcdef"), (1, "a g\t2")]
     second = [(2, "a\t20"), (2, "a g\t8"), (1, "a g\t2")]
-    before, after = _after_each(spark, streams.follow_counts, tmp_path, "count_lines", first, second)
+    results = _after_each(spark, streams.follow_counts, tmp_path, "count_lines", first, second)
+    before, after = results
     assert tuples(before.select("word", "probability")) == [(word, 0.2) for word in "bcdef"]
     assert tuples(after.select("word", "probability")) == [*((w, 0.1) for w in "bcde"), ("g", 0.25)]
 

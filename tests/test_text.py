@@ -41,7 +41,7 @@ def test_expression(spark, function, given, expected):
 
 # The malformed lines are made up for the test.
 READERS = [
-    (text_files.read_ngram_counts, "when\tmany", "when i\t03000000000\tx", (1, "when i", 3 * 10**9, 2)),
+    (text_files.read_ngram_counts, "when\tmany", "a i\t03000000000\tx", (1, "a i", 3 * 10**9, 2)),
     (text_files.read_articles, "1\tAlpha", '1\t"Alpha\tx\t', ('"Alpha', "")),
     (text_files.read_edges, "a", "\ta b extra", ("a", "b")),
     (text_files.read_model_text, "the\tcat", "the\tcat_1.0E-4", (None, "the", "cat", 1e-4)),
@@ -68,12 +68,14 @@ def test_a_repeated_count_line_counts_once_per_run(spark, tmp_path):
 def test_model_text_keeps_every_digit(spark, frame, tmp_path):
     cells = [("a b", f"w{i}", p) for i, p in enumerate([1 / 3, 1e-4, 5e-324, 1.0, 1.7e308])]
     folder = str(tmp_path / "model")
-    text_files.write_model_text(frame("context string, word string, probability double", cells), folder)
+    model = frame("context string, word string, probability double", cells)
+    text_files.write_model_text(model, folder)
     assert tuples(text_files.read_model_text(spark, folder).drop("build_no")) == cells
 
 
 def test_ranking_files_are_in_rank_order(frame, tmp_path):
-    ranking = frame("title string, score double, pos int", [("a", 0.5, 2), ("z", 0.5, 1), ("m", 0.0, 3)])
+    rows = [("a", 0.5, 2), ("z", 0.5, 1), ("m", 0.0, 3)]
+    ranking = frame("title string, score double, pos int", rows)
     text_files.write_ranking(ranking.repartition(3), str(tmp_path / "out"), "title", "score")
     written = "".join(part.read_text() for part in sorted(tmp_path.glob("out/part-*")))
     assert written == "z\t0.5\na\t0.5\nm\t0.0\n"
