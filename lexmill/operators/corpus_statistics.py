@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lexmill.operators import ngrams
 from lexmill.operators.language_model import TOP_N
 from lexmill.operators.ngrams import MAX_ORDER, THRESHOLD
-from lexmill.operators.partitioning import skew_join, union_all
+from lexmill.operators.partitioning import numbers, skew_join, union_all
 from lexmill.operators.ranking import by_score, running_sums, top_per_group
 from lexmill.sources.scratch import materialize, materialize_measured
 
@@ -68,9 +68,8 @@ def threshold_sweep(
             )
         )
     contexts = ngrams.split_context(counts, ["n"]).groupBy("n", "context").agg(*per_context)
-    every_order = counts.sparkSession.range(2, max_order + 1, numPartitions=1)
     return (
-        union_all(contexts, every_order.select(F.col("id").cast("int").alias("n")))
+        union_all(contexts, numbers(counts.sparkSession, "n", 2, max_order))
         .groupBy("n")
         .agg(tally(F.col("total"), "total"), *per_order)
         .select(F.inline(F.array(*reports)))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lexmill.operators.graph import distinct_edges
 from lexmill.operators.pagerank import ITERATIONS
 from lexmill.operators.partitioning import PinnedTable
-from lexmill.sources.scratch import materialize, materialize_measured
+from lexmill.sources.scratch import checkpoint_measured, materialize
 
 # Scaling changes no proportions, so it is needed only often enough to keep the sums finite.
 ITERATIONS_PER_SCALING = 3
 
 
 def _scaled(scores: DataFrame, name: str) -> DataFrame:
-    stored, measured = materialize_measured(scores, total=F.sum(name))
+    stored, measured = checkpoint_measured(scores, total=F.sum(name))
     return stored.withColumn(name, F.col(name) / (measured["total"] or 1.0))
 
 

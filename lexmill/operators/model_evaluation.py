@@ -9,7 +9,7 @@ from lexmill.functions import text
 from lexmill.operators import ngrams
 from lexmill.operators.language_model import TOP_N, model_from_counts
 from lexmill.operators.ngrams import MAX_ORDER, THRESHOLD
-from lexmill.operators.partitioning import skew_join, union_all
+from lexmill.operators.partitioning import numbers, skew_join, union_all
 from lexmill.sources.scratch import materialize, materialize_measured
 
 HOLD_OUT_EVERY = 10
@@ -55,9 +55,8 @@ def holdout_accuracy(
     def trials_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("cnt"))), F.lit(0))
 
-    every_length = lines.sparkSession.range(1, max_order, numPartitions=1)
     return (
-        union_all(outcomes, every_length.select(F.col("id").cast("int").alias("context_length")))
+        union_all(outcomes, numbers(lines.sparkSession, "context_length", 1, max_order - 1))
         .groupBy("context_length")
         .agg(
             trials_where(F.lit(True)).alias("n_trials"),

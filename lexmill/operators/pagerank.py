@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.graph import arc_degrees, distinct_edges
-from lexmill.operators.partitioning import PinnedTable, skew_join, union_all
+from lexmill.operators.partitioning import PinnedTable, numbers, skew_join, union_all
 from lexmill.operators.ranking import by_score, top_overall
-from lexmill.sources.progress import Progress
-from lexmill.sources.scratch import materialize
+from lexmill.sources.progress import Progress, State
+from lexmill.sources.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -56,57 +56,62 @@ def title_ranks(ranks: DataFrame, pages: DataFrame) -> DataFrame:
     return materialize(titled.groupBy("title").agg(F.max("rank").alias("rank")))
 
 
-class RankGraph:
-    """A graph prepared for sending rank along its arcs. Iterate inside a ``with`` block."""
+class _Graph:
+    """A graph's stored arcs and vertices, from which the tables to iterate over are made."""
 
     def __init__(self, edges: DataFrame, pages: DataFrame | None = None) -> None:
-        arcs = materialize(distinct_edges(edges))
-        self.vertices = materialize(arc_degrees(arcs, pages).select("vertex", "out_degree"))
-        self.sources = self.vertices.where(F.col("out_degree") > 0).toDF("src", "out_degree")
-        self._links = skew_join(arcs, self.sources, "src", load=self.sources, weight="out_degree")
-
-    def __enter__(self) -> RankGraph:
-        self._pinned = PinnedTable(self._links, "src", self.sources, "out_degree").__enter__()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._pinned.__exit__(*error)
-
-    def out_links(self, values: DataFrame) -> DataFrame:
-        """``(src, dst, out_degree)`` with the columns of the source's row in ``values``."""
-        return self._pinned.join(values.withColumnRenamed("vertex", "src"))
-
-    def send(self, ranks: DataFrame) -> DataFrame:
-        """``(src, dst, contribution)``: each rank split evenly over its vertex's out-links."""
-        return _contributions(self.out_links(ranks))
-
-    def send_once(self, ranks: DataFrame) -> DataFrame:
-        """Like :meth:`send`, but usable outside the ``with`` block."""
-        senders = ranks.withColumnRenamed("vertex", "src")
-        links = skew_join(self._links, senders, "src", load=self.sources, weight="out_degree")
-        return _contributions(links)
-
-    def received(self, ranks: DataFrame) -> DataFrame:
-        """``(vertex, out_degree, received)`` for all vertices, with 0 where nothing arrives."""
-        arriving = self.send(ranks.select("vertex", "rank")).select("dst", "contribution")
-        return (
-            union_all(arriving.withColumnRenamed("dst", "vertex"), self.vertices)
-            .groupBy("vertex")
-            .agg(
-                F.max("out_degree").alias("out_degree"),
-                F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("received"),
-            )
+        self.arcs = materialize(distinct_edges(edges))
+        is_dead_end = (F.col("out_degree") == 0).alias("is_dead_end")
+        degrees, measured = materialize_measured(
+            arc_degrees(self.arcs, pages).select("vertex", "out_degree", is_dead_end),
+            dead_end_share=F.avg(F.col("is_dead_end").cast("double")),
         )
+        self.dead_end_share = measured["dead_end_share"]
+        self.vertices = degrees.select("vertex", "is_dead_end")
+        self.sources = degrees.where("NOT is_dead_end").selectExpr("vertex AS src", "out_degree")
+        self.links = skew_join(self.arcs, self.sources, "src")
+
+    def pinned(self) -> PinnedTable:
+        """``(src, dst, out_degree)`` by source."""
+        return PinnedTable(self.links, "src", load=self.arcs)
+
+    def pinned_with_vertices(self) -> PinnedTable:
+        """The same, plus a loop at each vertex that carries no rank but keeps the vertex listed."""
+        loops = self.vertices.selectExpr("vertex AS src", "vertex AS dst", "is_dead_end")
+        return PinnedTable(union_all(self.links, loops), "src", load=union_all(self.arcs, loops))
+
+
+def _by_source(ranks: DataFrame) -> DataFrame:
+    return ranks.withColumnRenamed("vertex", "src")
 
 
 def _contributions(ranked_links: DataFrame) -> DataFrame:
-    share = F.col("rank") / F.col("out_degree")
-    return ranked_links.withColumn("contribution", share).drop("rank", "out_degree")
+    return ranked_links.selectExpr("* EXCEPT (rank, out_degree)", "rank / out_degree contribution")
+
+
+def _received(amount: str) -> Column:
+    """The aggregate of what arrives when each source splits ``amount`` over its out-links."""
+    return F.expr(f"coalesce(sum({amount} / out_degree), 0)")
+
+
+def _gather(links: PinnedTable, values: DataFrame, *totals: Column) -> DataFrame:
+    """Send each vertex's ``values`` along its links, and aggregate them at the other ends."""
+    return links.join(_by_source(values)).groupBy(F.col("dst").alias("vertex")).agg(*totals)
 
 
-def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``(src, dst, contribution)`` for each arc whose source has a rank."""
-    return RankGraph(edges).send_once(ranks)
+def _plain_step(links: PinnedTable, ranks: DataFrame, damping: float) -> DataFrame:
+    return update_ranks(_contributions(links.join(_by_source(ranks))), damping)
+
+
+def _plain_ranks(graph: _Graph, iterations: int, damping: float, progress: Progress) -> DataFrame:
+    state = progress.last() or State(initial_ranks(graph.sources), 0, {})
+    ranks = state.table
+    with graph.pinned() as links:
+        for iteration in range(state.iteration + 1, iterations + 1):
+            ranks = _plain_step(links, ranks, damping)
+            if iteration % ITERATIONS_PER_SAVE == 0 or iteration == iterations:
+                ranks = progress.save(ranks, iteration).table
+    return ranks
 
 
 def pagerank(
@@ -116,39 +121,44 @@ def pagerank(
     progress: Progress | None = None,
 ) -> DataFrame:
     """Plain PageRank: dead ends leak rank, and a vertex that receives nothing drops out."""
-    progress = progress or Progress()
-    state = progress.last()
-    with RankGraph(edges) as graph:
-        ranks, done = (state.table, state.iteration) if state else (initial_ranks(graph.sources), 0)
-        for iteration in range(done + 1, iterations + 1):
-            ranks = update_ranks(graph.send(ranks), damping)
-            if iteration % ITERATIONS_PER_SAVE == 0 or iteration == iterations:
-                ranks = progress.save(ranks, iteration).table
-    return ranks
+    return _plain_ranks(_Graph(edges), iterations, damping, progress or Progress())
+
+
+def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
+    """``(src, dst, contribution)`` for the arcs of ranked sources; by default of plain PageRank."""
+    graph = _Graph(edges)
+    if ranks is None:
+        ranks = _plain_ranks(graph, ITERATIONS, DAMPING, Progress())
+    senders = graph.sources.join(_by_source(ranks), "src")
+    return _contributions(skew_join(graph.arcs, senders, "src"))
 
 
 def rank_leak_report(
     edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``(round_no, n_vertices, total_rank, total_change)`` for each iteration of plain PageRank."""
-    with RankGraph(edges) as graph:
-        history = [initial_ranks(graph.sources)]
-        for _ in range(iterations):
-            history.append(materialize(update_ranks(graph.send(history[-1]), damping)))
-    names = [f"rank_{i}" for i in range(len(history))]
-    stacked = union_all(*(ranks.toDF("vertex", name) for ranks, name in zip(history, names)))
-    side_by_side = stacked.groupBy("vertex").agg(*(F.max(name).alias(name) for name in names))
-
-    def report(i: int) -> str:
-        difference = f"nvl(rank_{i}, 0) - nvl(rank_{i - 1}, 0)"
-        change = f"nvl(sum(abs({difference})), 0)" if i else "double(NULL)"
-        return (
-            f"struct({i} AS round_no, count(rank_{i}) AS n_vertices, "
-            f"nvl(sum(rank_{i}), 0) AS total_rank, {change} AS total_change)"
-        )
-
-    reports = F.array(*(F.expr(report(i)) for i in range(len(history))))
-    return side_by_side.agg(reports.alias("reports")).select(F.inline("reports"))
+    graph = _Graph(edges)
+    history = [initial_ranks(graph.sources)]
+    with graph.pinned() as links:
+        for iteration in range(1, iterations + 1):
+            ranks = _plain_step(links, history[-1], damping)
+            history.append(Progress().save(ranks, iteration).table)
+    numbered = [ranks.withColumn("step", F.lit(step)) for step, ranks in enumerate(history)]
+    # A rank counts towards its own iteration, and against the next one's change.
+    entries = union_all(*numbered).selectExpr(
+        "vertex", "stack(2, step, rank, rank, step + 1, NULL, -rank) AS (step, rank, change)"
+    )
+    changes = entries.groupBy("step", "vertex").agg(
+        F.max("rank").alias("rank"), F.abs(F.sum("change")).alias("change")
+    )
+    every_step = numbers(edges.sparkSession, "step", 0, iterations)
+    total_change = F.when(F.col("step") > 0, F.coalesce(F.sum("change"), F.lit(0.0)))
+    return (
+        union_all(changes.where(F.col("step") <= iterations), every_step)
+        .groupBy("step")
+        .agg(F.count("rank"), F.coalesce(F.sum("rank"), F.lit(0.0)), total_change)
+        .toDF("round_no", "n_vertices", "total_rank", "total_change")
+    )
 
 
 def pagerank_dangling(
@@ -161,21 +171,27 @@ def pagerank_dangling(
 ) -> DataFrame:
     """PageRank over all vertices, with the rank of dead ends spread evenly; ranks average 1.
 
-    Ranks begin at 1, or at their value in ``start`` if they have one there. The dead ends' total
-    is measured while each iteration is saved, so it costs no pass of its own.
+    Ranks begin at 1, or at their value in ``start`` if they have one there. The rank stranded at
+    dead ends is measured while each iteration is saved, so it costs no pass of its own.
     """
     progress = progress or Progress()
-    stranded = F.avg(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0))
-    stranded = F.coalesce(stranded, F.lit(0.0))
-    with RankGraph(edges, pages) as graph:
-        if start is None:
-            first = graph.vertices.withColumn("rank", F.lit(1.0))
-        else:
-            first = graph.vertices.join(start, "vertex", "left").fillna({"rank": 1.0})
-        state = progress.last() or progress.save(first, 0, stranded=stranded)
+    graph = _Graph(edges, pages)
+    stranded = F.expr("avg(if(is_dead_end, rank, 0))")
+    state = progress.last()
+    if state is None and start is None:
+        ones = graph.vertices.withColumn("rank", F.lit(1.0))
+        state = State(ones, 0, {"stranded": graph.dead_end_share})
+    elif state is None:
+        given = graph.vertices.join(start, "vertex", "left").fillna({"rank": 1.0})
+        state = progress.save(given, 0, stranded=stranded)
+
+    from_links = damping * _received("rank")
+    is_dead_end = F.max("is_dead_end").alias("is_dead_end")
+    with graph.pinned_with_vertices() as links:
         for iteration in range(state.iteration + 1, iterations + 1):
-            rank = base_rank(damping) + damping * (F.col("received") + state.measured["stranded"])
-            ranks = graph.received(state.table).select("vertex", "out_degree", rank.alias("rank"))
+            from_jumps = base_rank(damping) + damping * (state.measured["stranded"] or 0.0)
+            rank = (from_links + from_jumps).alias("rank")
+            ranks = _gather(links, state.table.drop("is_dead_end"), rank, is_dead_end)
             state = progress.save(ranks, iteration, stranded=stranded)
     return state.table.select("vertex", "rank")
 
@@ -205,11 +221,14 @@ def pagerank_converged(
     So the stopping rule proves the tolerance for every vertex, closed rings included.
     """
     progress = progress or Progress()
-    measures = {"change": F.max("rise"), "mean": F.avg("rank")}
-    with RankGraph(edges, pages) as graph:
-        first = graph.vertices.select("vertex", F.lit(1.0).alias("rank"), F.lit(1.0).alias("rise"))
-        state = progress.last() or progress.save(first, 0, **measures)
-        while (state.measured["change"] or 0.0) > tolerance / (1 + tolerance):
+    graph = _Graph(edges, pages)
+    ones = graph.vertices.selectExpr("vertex", "1D AS rank", "1D AS rise")
+    state = progress.last() or State(ones, 0, {"change": 1.0, "mean": 1.0})
+    rank = (1 + damping * _received("rank")).alias("rank")
+    rise = (damping * _received("rise")).alias("rise")
+    measures = {"change": F.expr("nvl(max(rise), 0)"), "mean": F.expr("nvl(avg(rank), 1)")}
+    with graph.pinned_with_vertices() as links:
+        while state.measured["change"] > tolerance / (1 + tolerance):
             steps = min(ITERATIONS_PER_SAVE, max_iterations - state.iteration)
             if steps <= 0:
                 raise RuntimeError(
@@ -218,22 +237,10 @@ def pagerank_converged(
                 )
             values = state.table
             for _ in range(steps):
-                values = _rise(graph, values, damping)
+                values = _gather(links, values, rank, rise)
             state = progress.save(values, state.iteration + steps, **measures)
-    rank = F.col("rank") / (state.measured["mean"] or 1.0)
-    ranks = state.table.select("vertex", rank.alias("rank"))
-    return SettledRanks(ranks, state.iteration, state.measured["change"] or 0.0)
-
-
-def _rise(graph: RankGraph, values: DataFrame, damping: float) -> DataFrame:
-    """One iteration of the linear system. The last rise travels along to give the next one."""
-    arriving = graph.out_links(values).withColumnRenamed("dst", "vertex")
-
-    def damped(name: str) -> Column:
-        return damping * F.coalesce(F.sum(F.col(name) / F.col("out_degree")), F.lit(0.0))
-
-    everyone = union_all(arriving.drop("src"), graph.vertices.select("vertex")).groupBy("vertex")
-    return everyone.agg((1 + damped("rank")).alias("rank"), damped("rise").alias("rise"))
+    ranks = state.table.select("vertex", (F.col("rank") / state.measured["mean"]).alias("rank"))
+    return SettledRanks(ranks, state.iteration, state.measured["change"])
 
 
 def topic_pagerank(
@@ -246,17 +253,18 @@ def topic_pagerank(
     """
     members = pages.select("topic", "vertex").dropna()
     sizes = materialize(members.groupBy("topic").agg(F.count("*").alias("n_members")))
+    jump_share = F.expr("(1 - nvl(sum(rank), 0)) / max(n_members) AS rank")
+    from_links = (damping * _received("rank")).alias("rank")
 
     def jumps(arrived: DataFrame) -> DataFrame:
-        share = (1 - F.coalesce(F.sum("rank"), F.lit(0.0))) / F.max("n_members")
-        shares = union_all(sizes, arrived).groupBy("topic").agg(share.alias("rank"))
-        return skew_join(members, shares, "topic", load=sizes, weight="n_members")
+        shares = union_all(sizes, arrived).groupBy("topic").agg(jump_share)
+        return skew_join(members, shares, "topic")
 
-    with RankGraph(edges) as graph:
-        ranks = jumps(sizes.select("topic", F.lit(0.0).alias("rank")))
+    ranks = jumps(sizes.selectExpr("topic", "0D AS rank"))
+    with _Graph(edges).pinned() as links:
         for _ in range(iterations):
-            targets = graph.send(ranks).groupBy("topic", F.col("dst").alias("vertex"))
-            arrived = materialize(targets.agg((damping * F.sum("contribution")).alias("rank")))
+            targets = links.join(_by_source(ranks)).groupBy("topic", F.col("dst").alias("vertex"))
+            arrived = materialize(targets.agg(from_links))
             ranks = union_all(arrived, jumps(arrived))
     totals = ranks.groupBy("topic", "vertex").agg(F.sum("rank").alias("rank"))
     return totals.where(F.col("rank") > 0)

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, FractionalType
@@ -54,6 +53,11 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def numbers(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
+    """One row per integer, to stack under a report's input so that no line of it goes missing."""
+    return spark.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias(name))
+
+
 @dataclass(frozen=True)
 class Lanes:
     """How many tasks each hot join key is split over.
@@ -69,10 +73,15 @@ class Lanes:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Lanes:
-        """Find the hot keys in one pass. ``weight`` names a column with each row's cost."""
+        """Find the hot keys in one pass. ``weight`` names a column with each row's cost.
+
+        A table known to be small has none, since one task could take all of it.
+        """
         width = min(shuffle_width(rows.sparkSession), MAX_LANES)
         n_buckets = width * BUCKETS_PER_LANE
         key_types = {key: rows.schema[key].dataType for key in keys}
+        if weight is None and is_small(rows):
+            return cls(key_types, n_buckets, hot={})
         load = F.sum(weight) if weight else F.count("*")
         loads = dict(rows.groupBy(_bucket(key_types, n_buckets)).agg(load).collect())
         share = sum(loads.values()) / width
@@ -157,17 +166,20 @@ class PinnedTable:
     from there. Hot keys are found and split as in :func:`skew_join`.
     """
 
-    def __init__(
-        self, rows: DataFrame, key: str, load: DataFrame | None = None, weight: str | None = None
-    ) -> None:
-        self._lanes = Lanes.measure(rows if load is None else load, [key], weight)
+    def __init__(self, rows: DataFrame, key: str, load: DataFrame | None = None) -> None:
+        load = rows if load is None else load
+        n_partitions = shuffle_width(rows.sparkSession)
+        if is_small(load):
+            # Adaptive execution cannot merge the partitions of a cached table.
+            n_partitions = min(n_partitions, rows.sparkSession.sparkContext.defaultParallelism)
+        self._lanes = Lanes.measure(load, [key])
         keys = self._lanes.join_keys
-        placed = self._lanes.split(rows).repartition(shuffle_width(rows.sparkSession), *keys)
+        placed = self._lanes.split(rows).repartition(n_partitions, *keys)
         self._rows = placed.sortWithinPartitions(*keys)
 
     def __enter__(self) -> PinnedTable:
         # Spark relies on a cached table's partitioning only once the cache is filled.
-        self._rows.persist(StorageLevel.MEMORY_AND_DISK).count()
+        self._rows.persist().count()
         return self
 
     def __exit__(self, *error) -> None:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.partitioning import Lanes, is_small, shuffle_width
+from lexmill.operators.partitioning import Lanes, shuffle_width
 from lexmill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -57,7 +57,7 @@ def running_sums(
     If a group is too large for one task, the table is cut into sorted slices of even size. Each
     slice sums its own rows and adds what its first group gathered in earlier slices.
     """
-    if group and (is_small(rows) or not Lanes.measure(rows, group).hot):
+    if group and not Lanes.measure(rows, group).hot:
         return rows.withColumns(_sums_so_far(group, order, amounts))
     n_slices = shuffle_width(rows.sparkSession)
     sliced = rows.repartitionByRange(n_slices, *group, *order)

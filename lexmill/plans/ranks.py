@@ -46,7 +46,7 @@ def published_plain_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of those ranks flows along each link."""
-    return pagerank.rank_contributions(inputs.edges(spark, data_dir), plain_ranks(spark, data_dir))
+    return pagerank.rank_contributions(inputs.edges(spark, data_dir))
 
 
 def rank_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lexmill.sources.editions import Editions
-from lexmill.sources.scratch import materialize_measured
+from lexmill.sources.scratch import checkpoint_measured
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class State:
 
 
 class Progress:
-    """Keeps states in scratch tables, for a computation that need not outlive its application."""
+    """Keeps states as checkpoints, for a computation that need not outlive its application."""
 
     def last(self) -> State | None:
         """The state to resume from, if an earlier attempt left one."""
@@ -28,7 +28,7 @@ class Progress:
 
     def save(self, rows: DataFrame, iteration: int, **measures: Column) -> State:
         """Store the state after ``iteration``, computing ``measures`` in the same pass."""
-        table, measured = materialize_measured(rows, **measures)
+        table, measured = checkpoint_measured(rows, **measures)
         return State(table, iteration, measured)
 
 

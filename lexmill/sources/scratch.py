@@ -9,7 +9,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -66,15 +66,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict:
-    """Write a new Parquet table, computing aggregates over its rows in the same pass."""
+def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows, and a function that gives the aggregates' values once the rows have been stored.
+
+    They are taken in the last stage, where Spark counts each task once however often it ran.
+    """
     if not measures:
-        rows.write.parquet(path)
-        return {}
+        return rows, dict
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *named).write.parquet(path)
-    return observation.get
+    return rows.observe(observation, *named), lambda: observation.get
+
+
+def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict:
+    """Write a new Parquet table, computing aggregates over its rows in the same pass."""
+    observed, values = _observed(rows, measures)
+    observed.write.parquet(path)
+    return values()
+
+
+def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Cut lineage with a reliable checkpoint. That is quicker than a table, but has no size."""
+    spark = rows.sparkSession
+    shared_folder = _shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder)
+    observed, values = _observed(rows, measures)
+    return observed.checkpoint(), values()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
