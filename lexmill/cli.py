@@ -34,6 +34,7 @@ JOBS: tuple[Callable, ...] = (
     search.clean_articles,
     search.build_tfidf_matrix,
     search.build_inverted_index,
+    search.look_up_term,
     links.rank_linked_pages,
     links.rank_all_pages,
     links.rank_until_settled,
@@ -48,6 +49,7 @@ JOBS: tuple[Callable, ...] = (
     learning.classify_pages,
     learning.cluster_articles,
     learning.build_semantic_index,
+    learning.search_by_subject,
     learning.discover_themes,
     learning.embed_words,
     streams.follow_books,

@@ -65,10 +65,9 @@ ARCS = LineFormat(
 )
 
 
-def tab_separated(*fields: Column) -> Column:
-    """Join fields into one line, failing on a field that would split the line or the record."""
-    texts = [field.cast("string") for field in fields]
-    joined = F.concat(*texts)
-    is_safe = ~(joined.contains("\t") | joined.contains("\n") | joined.contains("\r"))
-    complaint = F.concat_ws(" ", F.lit("field is null or holds a tab or line break:"), *texts)
-    return F.when(is_safe, F.concat_ws("\t", *texts)).otherwise(F.raise_error(complaint))
+def text_field(name: str) -> Column:
+    """A column as text, failing on a value that would split its line or its record."""
+    value = F.col(name).cast("string")
+    is_safe = ~(value.contains("\t") | value.contains("\n") | value.contains("\r"))
+    complaint = F.concat_ws(" ", F.lit(f"{name} is null or holds a tab or line break:"), value)
+    return F.when(is_safe, value).otherwise(F.raise_error(complaint))

@@ -120,11 +120,8 @@ def add_crawl(edges: DataFrame, pages: DataFrame, graph_dir: str, crawl: str) ->
     spark = edges.sparkSession
     arcs = Ledger(spark, f"{graph_dir}/arcs", "src string, dst string")
     ranks = Editions(spark, f"{graph_dir}/ranks")
-
-    def unseen_arcs() -> DataFrame:
-        return materialize(distinct_edges(edges)).join(arcs.read(), ["src", "dst"], "anti")
-
-    arcs.commit(crawl, unseen_arcs)
+    arcs.commit(crawl, lambda: distinct_edges(edges).join(arcs.read(), ["src", "dst"], "anti"))
+    arcs.merge_small_commits()
     edition = ranks.find(crawl=crawl)
     if edition is None:
         refreshed = pagerank.pagerank_dangling(

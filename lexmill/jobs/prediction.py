@@ -32,8 +32,7 @@ def _total_counts(spark: SparkSession, counts_dir: str, on_malformed: OnMalforme
     """``(phrase, n, cnt)`` summed over runs; files that are already merged need no shuffle."""
     edition = Editions(spark, counts_dir).current_if(is_merged=True)
     if edition:
-        lines = text_files.read_lines(spark, edition.path)
-        counts = text_files.parse_lines(lines, formats.PHRASE_COUNTS, on_malformed)
+        counts = text_files.read_pairs(spark, edition.path, "phrase", "cnt", "bigint")
     else:
         runs = text_files.read_ngram_counts(spark, counts_dir, on_malformed)
         counts = runs.groupBy("phrase").agg(F.sum("cnt").alias("cnt"))
@@ -99,6 +98,7 @@ def add_delivery(
         f"books {delivery or input_stamp(spark, books_dir)}",
         lambda: ngrams.ngram_counts(text_files.read_lines(spark, books_dir), max_order),
     )
+    table.merge_small_commits()
     added = F.sum(F.when(F.col("commit_no") == commit.number, F.col("cnt")).otherwise(0))
     totals = (
         table.changes(up_to=commit.number)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.operators import indexing, relevance
 from lexmill.sources import text_files
-from lexmill.sources.editions import Editions, save_table
+from lexmill.sources.editions import Editions, load_table, save_table
 from lexmill.sources.scratch import materialize
 from lexmill.sources.tables import read_article_table
 from lexmill.sources.text_files import OnMalformed
@@ -50,3 +50,8 @@ def build_inverted_index(spark: SparkSession, articles_table: str, output_dir: s
     """Publish the positions of every term in every article, keyed by term."""
     entries = indexing.positional_index(read_article_table(spark, articles_table))
     return save_table(_keyed_by_term(materialize(entries), "record_id"), output_dir)
+
+
+def look_up_term(spark: SparkSession, index_dir: str, term: str) -> DataFrame:
+    """Read one term's entries from a published index or matrix, skipping all other files."""
+    return relevance.term_postings(load_table(spark, index_dir), term)

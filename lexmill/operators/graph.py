@@ -116,3 +116,29 @@ def link_audit(edges: DataFrame, pages: DataFrame, articles: DataFrame) -> DataF
         F.when(~F.col("has_article"), "no_article"),
     )
     return vertices.select("vertex", F.explode(findings).alias("finding"), "in_degree").dropna()
+
+
+def crawl_coverage(edges: DataFrame, pages: DataFrame, written_links: DataFrame) -> DataFrame:
+    """``(title, n_targets, n_crawled, n_missed, n_broken)``: the crawl against the article bodies.
+
+    ``written_links`` has a ``(title, target)`` row per link in a body. A target is broken if no
+    page has that title, and missed if one has, but no arc joins pages of the two titles.
+    """
+    arcs = materialize(distinct_edges(edges))
+    titles = pages.select("vertex", "title").dropna()
+    crawled = skew_join(arcs, titles.toDF("src", "title"), "src")
+    crawled = skew_join(crawled, titles.toDF("dst", "target"), "dst", load=arcs)
+    crawled = crawled.select("title", "target", F.lit(True).alias("is_crawled")).distinct()
+    existing = titles.select(F.col("title").alias("target"), F.lit(True).alias("exists")).distinct()
+    written = materialize(written_links.select("title", "target").distinct())
+    return (
+        skew_join(written, existing, "target", "left")
+        .join(crawled, ["title", "target"], "left")
+        .groupBy("title")
+        .agg(
+            F.count("*").alias("n_targets"),
+            F.count("is_crawled").alias("n_crawled"),
+            (F.count("exists") - F.count("is_crawled")).alias("n_missed"),
+            (F.count("*") - F.count("exists")).alias("n_broken"),
+        )
+    )

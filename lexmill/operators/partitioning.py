@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, FractionalType
 
@@ -116,6 +116,11 @@ class Lanes:
             return rows
         return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._count() - 1)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the split ``rows`` with the copied ``lookup``, in a way that can spill to disk."""
+        copies = self.copy(lookup).hint("merge")
+        return self.split(rows).join(copies, self.join_keys, how).drop(LANE)
+
     def _count(self) -> Column:
         bucket = _bucket(self.key_types, self.n_buckets)
         counts = F.map_from_arrays(F.lit(list(self.hot)), F.lit(list(self.hot.values())))
@@ -146,8 +151,7 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    lanes = Lanes.measure(rows if load is None else load, keys, weight)
-    return lanes.split(rows).join(lanes.copy(lookup).hint("merge"), lanes.join_keys, how).drop(LANE)
+    return Lanes.measure(rows if load is None else load, keys, weight).join(rows, lookup, how)
 
 
 def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -159,6 +163,21 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Dat
     return skew_join(rows, partners, on, load=load, weight="n_out")
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], load: DataFrame | None = None, **totals: Column
+) -> DataFrame:
+    """Add aggregates of each row's group: by a window, or by a split join if a group is hot.
+
+    The keys must not be null.
+    """
+    lanes = Lanes.measure(rows if load is None else load, keys)
+    if not lanes.hot:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return lanes.join(rows, groups).select(*rows.columns, *totals)
+
+
 class PinnedTable:
     """A large table that is shuffled and sorted by one key once, then joined many times.
 

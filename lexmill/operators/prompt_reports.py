@@ -58,9 +58,7 @@ def missed_contexts(
         .agg(F.count("*").alias("n_prompts"), F.count_distinct("visitor_id").alias("n_visitors"))
     )
     known = cells.select("context").distinct()
-    missed = demand.where(F.col("context") != "").join(known, "context", "left")
-    # An anti join would be moved below the counting, where a popular context is a hot key.
-    missed = missed.where(known["context"].isNull())
+    missed = demand.where(F.col("context") != "").join(known, "context", "anti")
     return top_overall(missed, [F.desc("n_prompts"), "context"], k)
 
 
@@ -116,3 +114,26 @@ def suggestion_uptake(model: DataFrame, prompts: DataFrame, max_seconds: int = 6
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_shown", "n_taken")]
     places = union_all(shown, taken).groupBy("pos").agg(*totals)
     return places.withColumn("uptake", F.col("n_taken") / F.col("n_shown"))
+
+
+def build_exposure(model: DataFrame, prompts: DataFrame) -> DataFrame:
+    """``(build_no, n_cells, n_stale, n_shown, n_stale_shown)``: what each build still serves.
+
+    A current cell is stale if a later build wrote its context but dropped its word. The last two
+    columns count how often the prompts are shown the build's cells, and its stale ones.
+    """
+    cells = materialize(model.groupBy("context", "build_no").agg(F.count("*").alias("n")))
+    demand = normalize_prompts(prompts).groupBy("context").agg(F.count("*").alias("n_prompts"))
+    contexts = cells.groupBy("context").agg(F.max("build_no").alias("newest"))
+    contexts = contexts.join(demand, "context", "left").fillna({"n_prompts": 0})
+    n_stale = F.when(F.col("build_no") < F.col("newest"), F.col("n")).otherwise(0)
+    return (
+        skew_join(cells, contexts, "context")
+        .groupBy("build_no")
+        .agg(
+            F.sum("n").alias("n_cells"),
+            F.sum(n_stale).alias("n_stale"),
+            F.sum(F.col("n") * F.col("n_prompts")).alias("n_shown"),
+            F.sum(n_stale * F.col("n_prompts")).alias("n_stale_shown"),
+        )
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions import text
-from lexmill.operators.partitioning import is_small, skew_join, spread
+from lexmill.operators.partitioning import is_small, skew_join, spread, with_group_totals
 from lexmill.operators.ranking import Order, by_score, top_overall, top_per_group
 from lexmill.sources.scratch import materialize, materialize_measured
 
@@ -137,10 +137,10 @@ class TermIndex:
     @cached_property
     def unit_vectors(self) -> DataFrame:
         """``(title, term, df, weight)``: each title's positive scores, scaled to length 1."""
-        positive = materialize(self.scores.where(F.col("score") > 0).drop("tf"))
-        norm = F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("norm")
-        scaled = skew_join(positive, positive.groupBy("title").agg(norm), "title")
-        weight = F.col("score") / F.col("norm")
+        positive = self.scores.where(F.col("score") > 0).drop("tf")
+        squares = F.sum(F.col("score") * F.col("score"))
+        scaled = with_group_totals(positive, ["title"], load=self.postings, squares=squares)
+        weight = F.col("score") / F.sqrt("squares")
         return materialize(scaled.select("title", "term", "df", weight.alias("weight")))
 
 

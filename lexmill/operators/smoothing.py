@@ -13,7 +13,7 @@ from lexmill.functions import text
 from lexmill.operators import ngrams
 from lexmill.operators.model_evaluation import split_counts
 from lexmill.operators.ngrams import MAX_ORDER
-from lexmill.operators.partitioning import skew_join, union_all
+from lexmill.operators.partitioning import skew_join, union_all, with_group_totals
 from lexmill.sources.scratch import materialize, materialize_measured
 
 DISCOUNT = 0.75
@@ -26,28 +26,24 @@ def kneser_ney_model(lines: DataFrame, discount: float = DISCOUNT) -> DataFrame:
     This is interpolated Kneser-Ney smoothing (Chen and Goodman, 1998): the lower orders count
     how many different words precede a phrase, not how often it occurs.
     """
-
-    def histories(counts: DataFrame, *words: str) -> DataFrame:
-        weight = (discount * F.count("*") / F.sum("count")).alias("backoff_weight")
-        return counts.groupBy(*words).agg(F.sum("count").alias("total"), weight)
-
-    discounted = (F.col("count") - discount) / F.col("total")
-    interpolated = discounted + F.col("backoff_weight") * F.col("lower")
+    history = {"total": F.sum("count"), "n_followers": F.count("*")}
+    backoff_weight = discount * F.col("n_followers") / F.col("total")
+    interpolated = (F.col("count") - discount) / F.col("total") + backoff_weight * F.col("lower")
 
     triples = materialize(ngrams.word_windows(lines, 3).dropna().groupBy("w1", "w2", "w3").count())
     pairs, measured = materialize_measured(triples.groupBy("w2", "w3").count(), n=F.count("*"))
-    word_model = pairs.groupBy("w3").agg((F.count("*") / measured["n"]).alias("lower"))
+    word_model = materialize(pairs.groupBy("w3").agg((F.count("*") / measured["n"]).alias("lower")))
 
-    pair_model = skew_join(pairs, histories(pairs, "w2"), "w2")
+    pair_model = with_group_totals(pairs, ["w2"], **history)
     pair_model = skew_join(pair_model, word_model, "w3", load=pairs)
-    pair_model = materialize(pair_model.select("w2", "w3", interpolated.alias("lower")))
+    pair_model = pair_model.select("w2", "w3", interpolated.alias("lower"))
 
-    model = skew_join(triples, histories(triples, "w1", "w2"), ["w1", "w2"])
-    return skew_join(model, pair_model, ["w2", "w3"], load=pairs, weight="count").select(
+    model = with_group_totals(triples, ["w1", "w2"], **history)
+    return skew_join(model, pair_model, ["w2", "w3"], load=triples).select(
         ngrams.window_phrase(2).alias("context"),
         F.col("w3").alias("word"),
         interpolated.alias("probability"),
-        "backoff_weight",
+        backoff_weight.alias("backoff_weight"),
     )
 
 

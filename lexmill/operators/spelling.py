@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from lexmill.functions import text
 from lexmill.operators.partitioning import skew_join, union_all
 from lexmill.operators.ranking import top_per_group
-from lexmill.sources.scratch import materialize
+from lexmill.sources.scratch import materialize, materialize_measured
 
 # Terms never hold white space, so a space can stand for any one character.
 WILDCARD = " "
 
+# Each kind of edit as the number of characters removed and the text put in their place.
+SUBSTITUTE, INSERT, DELETE = (1, WILDCARD), (0, WILDCARD), (1, "")
+
 
 def _edited(terms: DataFrame, removed: int, inserted: str) -> DataFrame:
     """One row per place in ``term``, whose ``pattern`` has that edit made there."""
@@ -32,7 +35,9 @@ def spelling_suggestions(vocabulary: DataFrame, searches: DataFrame) -> DataFram
     ``vocabulary`` has ``(term, df)``. Terms one edit apart share a wildcard pattern. Only the best
     known term of each pattern is kept, so no two terms are ever compared directly.
     """
-    vocabulary = materialize(vocabulary.select("term", "df"))
+    vocabulary, measured = materialize_measured(
+        vocabulary.select("term", "df"), longest=F.max(F.length("term"))
+    )
     searched = (
         searches.select("search_id", F.explode(text.terms("search_text")).alias("term"))
         .groupBy("term")
@@ -43,13 +48,14 @@ def spelling_suggestions(vocabulary: DataFrame, searches: DataFrame) -> DataFram
 
     lengths = materialize(unknown.select(_nearby_lengths("term").alias("length")).distinct())
     near = skew_join(vocabulary.withColumn("length", F.length("term")), lengths, "length", "semi")
-    offers = union_all(_edited(near, 1, WILDCARD), near.withColumn("pattern", F.col("term")))
+    offers = union_all(_edited(near, *SUBSTITUTE), near.withColumn("pattern", F.col("term")))
     offers = offers.select("pattern", F.col("term").alias("suggestion"), "df")
     most_widespread = [F.desc("df"), "suggestion"]
     offers = top_per_group(offers, ["pattern"], most_widespread, 1).drop("pos")
 
-    substitutions, insertions = _edited(unknown, 1, WILDCARD), _edited(unknown, 0, WILDCARD)
-    probes = union_all(substitutions, insertions, _edited(unknown, 1, ""))
+    in_reach = F.length("term") <= (measured["longest"] or 0) + 1
+    edited = [_edited(unknown.where(in_reach), *edit) for edit in (SUBSTITUTE, INSERT, DELETE)]
+    probes = union_all(*edited, unknown.where(~in_reach).withColumn("pattern", F.col("term")))
     # Only terms within one edit of a pattern probe it, so no pattern can be a hot key.
     answers = probes.join(offers.hint("merge"), "pattern", "left")
     best = top_per_group(answers, ["term"], most_widespread, 1)

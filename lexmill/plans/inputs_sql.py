@@ -133,6 +133,18 @@ ARTICLES = f"""
         SELECT term, title, tf, df, tf * idf AS score FROM postings JOIN vocabulary USING (term)
     )"""
 
+_LINK = """'<link to="([^"]*)">([^<]*)</link>'"""
+
+BODY_LINKS = f"""{ARTICLES},
+    body_links AS (
+        FROM (
+            SELECT title, unnest(regexp_extract_all(body, {_LINK}, 1)) AS target,
+                unnest(regexp_extract_all(body, {_LINK}, 2)) AS label
+            FROM articles
+        )
+        WHERE target <> title
+    )"""
+
 GRAPH = f"""
     edges AS (
         SELECT {fields_of("line")}[1] AS src, {fields_of("line")}[2] AS dst, crawled_at

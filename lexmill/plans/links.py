@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexmill.operators import cocitation, communities, components, graph, link_depth
+from lexmill.operators import cocitation, communities, components, graph, indexing, link_depth
 from lexmill.plans import inputs
 from lexmill.sources import text_files
 from lexmill.sources.landing import export_text
@@ -52,6 +52,12 @@ def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.link_audit(*inputs.link_graph(spark, data_dir), inputs.articles(spark, data_dir))
 
 
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each article's links the crawl found or missed, and how many lead nowhere."""
+    written_links = indexing.body_links(inputs.articles(spark, data_dir))
+    return graph.crawl_coverage(*inputs.link_graph(spark, data_dir), written_links)
+
+
 def cocited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five pages most often linked together with each page."""
     return cocitation.cocited_pages(inputs.edges(spark, data_dir))

@@ -1,6 +1,6 @@
 """The link plans, stated independently in DuckDB SQL."""
 
-from lexmill.plans.inputs_sql import ARTICLES, GRAPH
+from lexmill.plans.inputs_sql import ARTICLES, BODY_LINKS, GRAPH
 
 EDGES_FROM_FILES = f"WITH {GRAPH} SELECT src, dst FROM edges"
 
@@ -37,6 +37,23 @@ LINK_AUDIT = f"""WITH {GRAPH}, {ARTICLES}
         UNION ALL SELECT vertex, 'no_article' FROM page_titles ANTI JOIN articles USING (title)
     )"""
 
+CRAWL_COVERAGE = f"""WITH {GRAPH}, {BODY_LINKS},
+    crawled AS (
+        SELECT a.title AS from_title, b.title AS to_title
+        FROM arcs JOIN page_titles a ON a.vertex = src JOIN page_titles b ON b.vertex = dst
+    ),
+    verdicts AS (
+        SELECT DISTINCT title, target, CASE
+            WHEN EXISTS (FROM crawled WHERE from_title = title AND to_title = target) THEN 'crawled'
+            WHEN target IN (SELECT title FROM page_titles) THEN 'missed'
+            ELSE 'broken' END AS verdict
+        FROM body_links
+    )
+    SELECT title, count(*) AS n_targets, count(*) FILTER (verdict = 'crawled') AS n_crawled,
+        count(*) FILTER (verdict = 'missed') AS n_missed,
+        count(*) FILTER (verdict = 'broken') AS n_broken
+    FROM verdicts GROUP BY title"""
+
 COCITED_PAGES = f"""WITH {GRAPH}
     SELECT a.dst AS vertex, b.dst AS other_vertex, count(*) AS n_shared,
         row_number() OVER (PARTITION BY a.dst ORDER BY count(*) DESC, b.dst)::INT AS pos

@@ -91,3 +91,8 @@ def missed_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggestion_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visitors go on with the word suggested at each list position."""
     return prompt_reports.suggestion_uptake(*_model_and_prompts(spark, data_dir))
+
+
+def build_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells each build still serves, how many are left over, and how often they show."""
+    return prompt_reports.build_exposure(*_model_and_prompts(spark, data_dir))

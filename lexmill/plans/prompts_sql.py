@@ -104,3 +104,13 @@ SUGGESTION_UPTAKE = f"""WITH {_SERVING},
         gap <= 60000000 AND starts_with(next_context || ' ', context || ' ' || word || ' ')
     ) AS n_taken, n_taken / n_shown AS uptake
     FROM steps JOIN offered USING (context) GROUP BY pos"""
+
+BUILD_EXPOSURE = f"""WITH {_SERVING},
+    served AS (
+        SELECT build_no, build_no < max(build_no) OVER (PARTITION BY context) AS is_stale,
+            (SELECT count(*) FROM prompts WHERE prompts.context = latest.context) AS n_prompts
+        FROM latest
+    )
+    SELECT build_no, count(*) AS n_cells, count(*) FILTER (is_stale) AS n_stale,
+        sum(n_prompts)::BIGINT AS n_shown, sum(if(is_stale, n_prompts, 0))::BIGINT AS n_stale_shown
+    FROM served GROUP BY build_no"""

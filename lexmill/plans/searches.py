@@ -40,7 +40,7 @@ def ranking_through_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """That ranking, written as text and read back."""
     folder = scratch_folder(spark)
     text_files.write_ranking(best_titles(spark, data_dir), folder, "title", "score")
-    return text_files.read_ranking(spark, folder, "title", "score")
+    return text_files.read_pairs(spark, folder, "title", "score", "double")
 
 
 def searched_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """The term plans, stated independently in DuckDB SQL."""
 
-from lexmill.plans.inputs_sql import ARTICLES, fields_of, plain_text_of, stripped, terms_of
+from lexmill.plans.inputs_sql import (
+    ARTICLES,
+    BODY_LINKS,
+    fields_of,
+    plain_text_of,
+    stripped,
+    terms_of,
+)
 
 ARTICLES_FROM_FILES = f"WITH {ARTICLES} SELECT title, body FROM articles"
 
@@ -30,16 +37,9 @@ INVERTED_INDEX = f"""WITH {ARTICLES}
         list(place::INT ORDER BY place) AS positions
     FROM places GROUP BY ALL"""
 
-_LINK = """'<link to="([^"]*)">([^<]*)</link>'"""
-
-ANCHOR_TEXT_INDEX = f"""WITH {ARTICLES},
-    links AS (
-        SELECT title, unnest(regexp_extract_all(body, {_LINK}, 1)) AS target,
-            unnest(regexp_extract_all(body, {_LINK}, 2)) AS label
-        FROM articles
-    )
+ANCHOR_TEXT_INDEX = f"""WITH {BODY_LINKS}
     SELECT target, term, count(*) AS occurrences, count(DISTINCT title) AS n_sources
-    FROM (SELECT *, unnest({terms_of("label")}) AS term FROM links WHERE target <> title)
+    FROM (SELECT *, unnest({terms_of("label")}) AS term FROM body_links)
     GROUP BY ALL"""
 
 ARTICLE_KEYWORDS = f"""WITH {ARTICLES}

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions import formats, text
-from lexmill.functions.formats import LineFormat, tab_separated
+from lexmill.functions.formats import LineFormat, text_field
 from lexmill.sources.editions import resolve
 from lexmill.sources.folders import Folder
 
@@ -77,26 +77,30 @@ def read_edges(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail
     return parse_lines(read_lines(spark, path), formats.ARCS, on_malformed)
 
 
+def _write_pairs(rows: DataFrame, path: str, key: str, value: Column) -> None:
+    rows.select(F.concat(text_field(key), F.lit("\t"), value.cast("string"))).write.text(path)
+
+
 def write_ngram_counts(counts: DataFrame, path: str) -> None:
     """Write ``phrase<TAB>count`` files, each sorted by phrase. Nothing is shuffled."""
     ordered = counts.select("phrase", "cnt").sortWithinPartitions("phrase")
-    ordered.select(tab_separated(F.col("phrase"), F.col("cnt"))).write.text(path)
+    _write_pairs(ordered, path, "phrase", F.col("cnt"))
 
 
 def write_model_text(model: DataFrame, path: str) -> None:
     """Write ``context<TAB>word_probability`` lines whose numbers parse back exactly."""
-    cell = F.concat("word", F.lit("_"), F.col("probability").cast("string"))
-    model.select(tab_separated(F.col("context"), cell)).write.text(path)
+    cell = F.concat(text_field("word"), F.lit("_"), text_field("probability"))
+    _write_pairs(model, path, "context", cell)
 
 
 def write_ranking(ranking: DataFrame, path: str, key: str, score: str) -> None:
     """Write ``key<TAB>score`` lines by ``pos``; the files' names sort in the same order."""
-    ranking.orderBy("pos").select(tab_separated(F.col(key), F.col(score))).write.text(path)
+    _write_pairs(ranking.orderBy("pos"), path, key, text_field(score))
 
 
-def read_ranking(spark: SparkSession, path: str, key: str, score: str) -> DataFrame:
-    """Read ``key<TAB>score`` lines into columns with the given names."""
+def read_pairs(spark: SparkSession, path: str, key: str, value: str, value_type: str) -> DataFrame:
+    """Read back ``key<TAB>value`` lines that were written here, and so need no validation."""
     return read_lines(spark, path).select(
         F.substring_index("line", "\t", 1).alias(key),
-        F.substring_index("line", "\t", -1).cast("double").alias(score),
+        F.substring_index("line", "\t", -1).cast(value_type).alias(value),
     )

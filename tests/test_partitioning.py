@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.partitioning import PinnedTable, fan_out_join, is_small, skew_join
+from lexmill.operators.partitioning import (
+    PinnedTable,
+    fan_out_join,
+    is_small,
+    skew_join,
+    with_group_totals,
+)
 from lexmill.operators.ranking import running_sums
 from lexmill.session import temporary_settings
 from tests.rows import tuples
@@ -58,6 +64,13 @@ def test_fan_out_join_splits_a_key_that_is_hot_only_in_its_output(spark, many_ta
     assert _largest_share(joined) < 0.15
 
 
+def test_group_totals_split_a_hot_group(many_tasks, skewed):
+    rows = skewed.dropna()
+    found = with_group_totals(rows, ["key"], total=F.sum("id"))
+    assert tuples(found) == tuples(rows.select("*", F.sum("id").over(Window.partitionBy("key"))))
+    assert _largest_share(found) < 0.15
+
+
 def test_a_pinned_table_splits_hot_keys_and_is_released(spark, many_tasks, skewed, lookup):
     with PinnedTable(skewed, "key") as pinned:
         assert tuples(pinned.join(lookup)) == tuples(skewed.join(lookup, "key"))

@@ -7,10 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.jobs import prediction
+from lexmill.jobs import prediction, search
 from lexmill.operators.partitioning import PinnedTable
-from lexmill.operators.relevance import term_postings
-from lexmill.plans import counting, inputs, models, searches, terms
+from lexmill.plans import counting, inputs, models, searches
 from lexmill.sources.tables import table_path
 
 
@@ -47,8 +46,9 @@ def test_one_prompt_is_pushed_down_to_the_store_files(spark, small_dir, tmp_path
     assert re.search(r"PushedFilters: .*EqualTo\(context,the cat\)", plan)
 
 
-def test_one_term_is_pushed_down_to_the_index_files(spark, small_dir, explained):
-    plan = explained(term_postings(terms.inverted_index(spark, small_dir), "cloud"))
+def test_one_term_is_pushed_down_to_the_index_files(spark, small_dir, tmp_path, explained):
+    search.build_inverted_index(spark, table_path(small_dir, "article_lines"), str(tmp_path))
+    plan = explained(search.look_up_term(spark, str(tmp_path), "cloud"))
     assert re.search(r"PushedFilters: .*EqualTo\(term,cloud\)", plan)
 
 

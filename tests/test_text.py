@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions import text
 from lexmill.functions.dates import utc_date
-from lexmill.functions.formats import tab_separated
+from lexmill.functions.formats import text_field
 from lexmill.sources import text_files
 from tests.rows import text_folder, tuples
 
@@ -84,4 +84,4 @@ def test_ranking_files_are_in_rank_order(frame, tmp_path):
 @pytest.mark.parametrize("field", ["a\tb", "a\nb", "a\rb", None])
 def test_writers_refuse_a_field_that_would_corrupt_the_file(frame, field):
     with pytest.raises(SparkRuntimeException, match="tab or line break"):
-        frame("key string", [field]).select(tab_separated(F.col("key"), F.lit(1))).collect()
+        frame("key string", [field]).select(text_field("key")).collect()
