@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from lexmill.jobs import learning, links, prediction, search, streams, summaries, validation
+from lexmill.plans.catalog import PLANS, run_plan
 from lexmill.session import build_session
 from lexmill.sources.editions import save_table
 from lexmill.sources.scratch import scratch_scope
@@ -75,7 +76,24 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(name, **accepted)
         else:
             flag = f"--{name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, help="(%(default)s)", **accepted)
+            default = parameter.default
+            parser.add_argument(flag, default=default, help=f"default: {default}", **accepted)
+
+
+def _add_command(commands, job: Callable, epilog: str | None = None) -> argparse.ArgumentParser:
+    about = inspect.getdoc(job)
+    command = commands.add_parser(
+        job.__name__.replace("_", "-"),
+        help=about.splitlines()[0],
+        description=about,
+        epilog=epilog,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        allow_abbrev=False,
+    )
+    command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
+    command.add_argument("--save", metavar="FOLDER", help="publish the result rows as a table")
+    command.set_defaults(job=job)
+    return command
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -83,17 +101,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexmill", allow_abbrev=False)
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
-        about = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"),
-            help=about.splitlines()[0],
-            description=about,
-            allow_abbrev=False,
-        )
-        _add_arguments(command, job)
-        command.add_argument("--show", type=int, default=20, help="result rows to print (20)")
-        command.add_argument("--save", metavar="FOLDER", help="publish the result rows as a table")
-        command.set_defaults(job=job)
+        _add_arguments(_add_command(commands, job), job)
+
+    listing = "".join(f"\n  {name}\n      {plan.__doc__}" for name, plan in PLANS.items())
+    plan_command = _add_command(commands, run_plan, f"plans:{listing}")
+    plan_command.add_argument("plan", choices=PLANS, metavar="plan")
+    plan_command.add_argument("data_dir")
     return parser
 
 

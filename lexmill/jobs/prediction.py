@@ -159,14 +159,9 @@ def _load_staged(
     line_format: formats.LineFormat,
 ) -> DataFrame:
     store = ModelStore(spark, store_dir)
-
-    def staged_cells() -> DataFrame:
-        cells = text_files.read_model_text(spark, staging_dir, on_malformed, line_format)
-        cells = cells.fillna({"build_no": store.next_build_no()})
-        best = F.max("probability").alias("probability")
-        return cells.groupBy("context", "word", "build_no").agg(best)
-
-    store.load(f"staged {input_stamp(spark, staging_dir)}", staged_cells)
+    cells = text_files.read_model_text(spark, staging_dir, on_malformed, line_format)
+    numbered = cells.fillna({"build_no": store.next_build_no()})
+    store.load(f"staged {input_stamp(spark, staging_dir)}", numbered)
     return store.read()
 
 
@@ -241,7 +236,7 @@ def upsert_model(
 def import_store(spark: SparkSession, cells_table: str, store_dir: str) -> None:
     """Copy a Parquet table of versioned cells into a store, once."""
     cells = read_as(spark, cells_table, "model_cells")
-    ModelStore(spark, store_dir).import_history(f"cells {input_stamp(spark, cells_table)}", cells)
+    ModelStore(spark, store_dir).load(f"cells {input_stamp(spark, cells_table)}", cells)
 
 
 def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -121,10 +121,13 @@ class Lanes:
         copies = self.copy(lookup).hint("merge")
         return self.split(rows).join(copies, self.join_keys, how).drop(LANE)
 
+    def is_hot(self) -> Column:
+        """Whether a row's key has more than one lane."""
+        return _bucket(self.key_types, self.n_buckets).isin(list(self.hot))
+
     def _count(self) -> Column:
-        bucket = _bucket(self.key_types, self.n_buckets)
         counts = F.map_from_arrays(F.lit(list(self.hot)), F.lit(list(self.hot.values())))
-        return F.when(bucket.isin(*self.hot), counts[bucket]).otherwise(1)
+        return F.when(self.is_hot(), counts[_bucket(self.key_types, self.n_buckets)]).otherwise(1)
 
 
 def _bucket(key_types: dict[str, DataType], n_buckets: int) -> Column:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.language_model import latest_model
+from lexmill.operators.partitioning import Lanes
 from lexmill.sources.editions import Edition, resolve
 from lexmill.sources.ledgers import Ledger
 from lexmill.sources.tables import SCHEMAS, read_as
@@ -37,19 +38,29 @@ class ModelStore(Ledger):
             return 1
         return self.changes().agg(F.coalesce(F.max("build_no"), F.lit(0))).first()[0] + 1
 
-    def load(self, name: str, make_cells: Callable[[], DataFrame]) -> Edition:
-        """Add cells that carry their own ``build_no``, as files with disjoint context ranges."""
-        return self.commit(name, lambda: _in_key_order(make_cells(), "context"))
+    def load(self, name: str, cells: DataFrame) -> Edition:
+        """Add cells that carry their own ``build_no``, unless a load of this name is stored.
 
-    def import_history(self, name: str, cells: DataFrame) -> Edition:
-        """Add another store's cells. A context with a long history may span several files."""
-        return self.commit(name, lambda: _in_key_order(cells.distinct(), "context", "word"))
+        The files get disjoint context ranges, except that a context too large for one task
+        continues over adjacent files.
+        """
+
+        def distinct_in_order() -> DataFrame:
+            best = F.max("probability").alias("probability")
+            distinct = cells.groupBy("context", "word", "build_no").agg(best)
+            is_hot = Lanes.measure(cells, ["context"]).is_hot()
+            return _in_key_order(distinct, "context", F.when(is_hot, F.col("word")))
+
+        return self.commit(name, distinct_in_order)
 
     def add_build(self, name: str, make_model: Callable[[], DataFrame]) -> Edition:
-        """Add a model as the next build, unless a build of this name is already stored."""
-        return self.load(
-            name, lambda: make_model().withColumn("build_no", F.lit(self.next_build_no()))
-        )
+        """Add a model with few words per context as the next build, unless it is already stored."""
+
+        def numbered_in_order() -> DataFrame:
+            numbered = make_model().withColumn("build_no", F.lit(self.next_build_no()))
+            return _in_key_order(numbered, "context")
+
+        return self.commit(name, numbered_in_order)
 
     def cells_of(self, commit: Edition) -> DataFrame:
         """The cells that one commit wrote, with their ``pos`` in the build if it gave one."""
@@ -100,14 +111,14 @@ class ModelStore(Ledger):
         return compacted.select("context", "word", "probability", "build_no", "n_builds")
 
 
-def _in_key_order(cells: DataFrame, *range_keys: str) -> DataFrame:
+def _in_key_order(cells: DataFrame, *range_keys: Column | str) -> DataFrame:
     return cells.repartitionByRange(*range_keys).sortWithinPartitions("context", "word")
 
 
 def write_model_store(model: DataFrame, path: str, build_no: int) -> None:
     """Add a model to the store at ``path`` under a given build number, once."""
     store = ModelStore(model.sparkSession, path)
-    store.load(f"build {build_no}", lambda: model.withColumn("build_no", F.lit(build_no)))
+    store.load(f"build {build_no}", model.withColumn("build_no", F.lit(build_no)))
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:

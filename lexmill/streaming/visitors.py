@@ -110,11 +110,17 @@ class SessionStream(TableStream):
         return first_arrivals(known.select("prompt_id", "visitor_id", "requested_at", "prompt"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def changed_sessions() -> DataFrame:
-            stored = self.sessions.read(matching(batch.select("visitor_id")))
-            return self.sessions.difference(stored, extend_sessions(stored, batch))
-
-        self.sessions.commit_batch(batch_id, changed_sessions)
+        self.sessions.commit_batch(batch_id, lambda: self._changed_sessions(batch))
+
+    def _changed_sessions(self, batch: DataFrame) -> DataFrame:
+        same_visitors = matching(batch.select("visitor_id"))
+        earliest = batch.agg(F.min(F.unix_micros("requested_at"))).scalar()
+        # A session's end only moves later, so this never keeps a version and drops a newer one.
+        in_reach = F.unix_micros("last.requested_at") >= earliest - SESSION_GAP
+        stored = self.sessions.read(
+            lambda rows: same_visitors(rows.where(in_reach | F.col("is_deleted")))
+        )
+        return self.sessions.difference(stored, extend_sessions(stored, batch))
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(

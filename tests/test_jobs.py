@@ -96,6 +96,15 @@ def test_bulk_load_writes_sorted_disjoint_ranges_once(spark, tmp_path, many_file
     assert all(earlier[-1][0] < later[0][0] for earlier, later in pairwise(files))
 
 
+def test_bulk_load_spreads_a_hot_context_over_files(spark, tmp_path, many_files, nothing_is_small):
+    lines = [f"context {i % 2 and i}\tword{i}_0.5" for i in range(800)]
+    store_dir = str(tmp_path / "store")
+    prediction.bulk_load_model(spark, text_folder(tmp_path / "staging", *lines), store_dir)
+    files = _keys_per_file(spark, store_dir, "context", "word")
+    keys = [key for file in files for key in file]
+    assert len(keys) == 800 and keys == sorted(keys) and max(map(len, files)) < 150
+
+
 def test_repeating_an_upsert_changes_nothing(spark, books_dir, tmp_path):
     store_dir = str(tmp_path / "store")
     text_folder(tmp_path / "staging" / "build_no=7", "the\tcat_0.5", "the\tdog_0.5")
@@ -174,6 +183,11 @@ def test_commands_chain_through_their_folders(spark, books_dir, tmp_path, capsys
     assert "|sat|0.75|1|\n|ran|0.25|2|" in shown
 
 
+def test_a_plan_runs_by_name_and_saves_its_rows(spark, empty_dir, tmp_path):
+    cli.main(["run-plan", "links.graph_counts", empty_dir, "--save", str(tmp_path)])
+    assert tuples(load_table(spark, str(tmp_path))) == [(0, 0, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("extra", [["--max-order", "5"], ["surplus"], ["--top-n", "many"]])
 def test_commands_refuse_other_arguments(extra):
     with pytest.raises(SystemExit, match="2"):

@@ -6,13 +6,13 @@ joins meant for large tables run, and so that nothing can depend on the session'
 
 from __future__ import annotations
 
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from lexmill import plans
+from lexmill.plans.catalog import PLANS
 from lexmill.sources.scratch import scratch_scope
 from tests.comparison import assert_matches_sql
 
@@ -30,14 +30,12 @@ CONCURRENT_PLANS = 6
 
 
 def _stated_plans():
-    for module in pkgutil.iter_modules(plans.__path__):
-        area = module.name.removesuffix("_sql")
-        if area not in (module.name, "inputs"):
-            functions = import_module(f"lexmill.plans.{area}")
-            for name, sql in vars(import_module(f"lexmill.plans.{module.name}")).items():
-                plan = getattr(functions, name.lower(), None)
-                if name.isupper() and callable(plan):
-                    yield pytest.param((plan, sql), id=f"{area}.{plan.__name__}")
+    for name, plan in PLANS.items():
+        statements = f"{plan.__module__}_sql"
+        if find_spec(statements):
+            sql = getattr(import_module(statements), plan.__name__.upper(), None)
+            if sql:
+                yield pytest.param((plan, sql), id=name)
 
 
 def _check(spark, data_dir, plan, sql):
