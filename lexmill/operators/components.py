@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,35 +39,34 @@ def _lowest_labels(arcs: DataFrame, follows: Mapping[str, Column]) -> DataFrame:
     Vishkin, 1982) carry a label down a long chain in few steps: a vertex adopts its label's own
     label, and it passes news straight to its former label if the two reach each other.
     """
-    names = list(follows)
     links = both_directions(arcs)
-    first = [F.least(F.min(F.when(follows[n], F.col("src"))), "dst").alias(n) for n in names]
-    labels = links.groupBy("dst").agg(*first).withColumnRenamed("dst", "id")
-    labels = labels.withColumns({f"old_{name}": F.col("id") for name in names})
-
-    old = [F.col(f"old_{name}") for name in names]
-    has_fallen = reduce(or_, (F.col(name) < before for name, before in zip(names, old)))
-    partner = F.when(old[0] == old[-1], old[0]).alias("partner")
+    firsts = [F.least(F.min(F.when(follows[name], F.col("src"))), "dst") for name in follows]
+    labels = links.groupBy("dst").agg(*firsts).toDF("id", *follows)
+    labels = labels.withColumns({f"old_{name}": F.col("id") for name in follows})
+    has_fallen = F.expr(" OR ".join(f"{name} < old_{name}" for name in follows))
+    lowest = [F.min(column).alias(column) for column in labels.columns[1:]]
     with PinnedTable(links, "src") as pinned:
         while True:
-            state, measured = materialize_measured(
-                labels.select("id", *names, has_fallen.alias("has_fallen"), partner),
-                n_fallen=F.count_if("has_fallen"),
-            )
+            state, measured = materialize_measured(labels, n_fallen=F.count_if(has_fallen))
             if not measured["n_fallen"]:
-                return state.select("id", *names)
-            fallen = state.where("has_fallen")
-            passed_on = [F.when(follows[name], F.col(name)).alias(name) for name in names]
-            offers = [
-                state.select("id", *names, *(F.col(name).alias(f"old_{name}") for name in names)),
-                pinned.join(fallen.withColumnRenamed("id", "src")).select(
-                    F.col("dst").alias("id"), *passed_on
-                ),
-                fallen.select(F.col("partner").alias("id"), *names).dropna(),
-                *(_labels_of_labels(state, name) for name in names),
-            ]
-            lowest = [F.min(column).alias(column) for column in offers[0].columns[1:]]
-            labels = union_all(*offers).groupBy("id").agg(*lowest)
+                return state.select("id", *follows)
+            offers = union_all(
+                state.withColumns({f"old_{name}": F.col(name) for name in follows}),
+                _news(pinned, state.where(has_fallen), follows),
+                *(_labels_of_labels(state, name) for name in follows),
+            )
+            labels = offers.groupBy("id").agg(*lowest)
+
+
+def _news(links: PinnedTable, fallen: DataFrame, follows: Mapping[str, Column]) -> DataFrame:
+    """The labels that vertices offer to their neighbours and to their former label."""
+    passed_on = [F.when(follows[name], F.col(name)).alias(name) for name in follows]
+    senders = fallen.select(F.col("id").alias("src"), *follows)
+    to_neighbours = links.join(senders).select(F.col("dst").alias("id"), *passed_on)
+    # A vertex that had the same label in every direction both reaches it and is reached by it.
+    former = F.array_distinct(F.array(*(f"old_{name}" for name in follows)))
+    to_former = fallen.where(F.size(former) == 1).select(former[0].alias("id"), *follows)
+    return union_all(to_neighbours, to_former)
 
 
 def _labels_of_labels(state: DataFrame, name: str) -> DataFrame:

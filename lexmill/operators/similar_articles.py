@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.partitioning import fan_out_join, skew_join, spread
+from lexmill.operators.partitioning import (
+    fan_out_join,
+    skew_join,
+    spread,
+    union_all,
+    with_group_totals,
+)
 from lexmill.operators.ranking import running_sums
 from lexmill.sources.scratch import materialize
 
@@ -22,19 +28,32 @@ TAIL_SHARE = 0.9
 # Room for floating-point error in the bounds.
 SLACK = 1e-6
 
+# Weights this close differ only by the order in which their vector's length was summed.
+SAME_WEIGHT = 1e-12
+
 # Vectors are packed into rows of at most this many terms, however long the title's text is.
 CHUNK_TERMS = 1024
 
 
 def _chunks(vectors: DataFrame) -> DataFrame:
-    """``(title, entries)``; an entry has the squared length of the vector ``from_here`` on."""
+    """``(title, entries, digest)``; an entry has the vector's squared length ``from_here`` on."""
     shareable = vectors.where(F.col("df") > 1).withColumn("term", F.xxhash64("term"))
     summed = running_sums(
         shareable, ["title"], [F.desc("df"), "term"], pos=F.lit(1), from_here=F.col("weight") ** 2
     )
     entries = F.collect_list(F.struct("term", "weight", "from_here")).alias("entries")
-    chunks = summed.groupBy("title", F.ceil(F.col("pos") / CHUNK_TERMS)).agg(entries)
-    return chunks.select("title", "entries")
+    digest = F.bit_xor(F.xxhash64("term", F.rint(F.col("weight") / SAME_WEIGHT))).alias("digest")
+    chunks = summed.groupBy("title", F.ceil(F.col("pos") / CHUNK_TERMS)).agg(entries, digest)
+    return chunks.select("title", "entries", "digest")
+
+
+def _copy_groups(chunks: DataFrame) -> DataFrame:
+    """``(title, leader)``: titles that agree in all shareable terms have the same leader."""
+    titles = chunks.groupBy("title").agg(
+        F.bit_xor("digest").alias("digest"), F.max(F.array_max("entries.term")).alias("last_term")
+    )
+    led = with_group_totals(titles, ["digest", "last_term"], leader=F.min("title"))
+    return led.select("title", "leader")
 
 
 def _candidates(chunks: DataFrame, threshold: float) -> DataFrame:
@@ -59,14 +78,10 @@ def _candidates(chunks: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def similar_titles(vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``(title, other_title, similarity)`` from unit vectors ``(title, term, df, weight)``."""
-    if threshold <= 0:
-        raise ValueError("threshold must be positive")
-    chunks = materialize(_chunks(vectors))
-    candidates = materialize(_candidates(chunks, threshold))
+def _similarities(chunks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The dot product of each ``(title, other_title)`` pair over their shareable terms."""
     packed = chunks.select("title", "entries.term", "entries.weight")
-    both = skew_join(spread(candidates), packed.toDF("title", "terms", "weights"), "title")
+    both = skew_join(spread(pairs), packed.toDF("title", "terms", "weights"), "title")
     others = packed.toDF("other_title", "other_terms", "other_weights")
 
     def weight(side: str) -> Column:
@@ -74,9 +89,38 @@ def similar_titles(vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
         return F.element_at(f"{side}weights", place)
 
     return (
-        skew_join(both, others, "other_title", load=candidates)
-        .withColumn("term", F.explode(F.array_intersect("terms", "other_terms")))
+        skew_join(both, others, "other_title", load=pairs)
+        .withColumn("term", F.explode_outer(F.array_intersect("terms", "other_terms")))
         .groupBy("title", "other_title")
         .agg(F.sum(weight("") * weight("other_")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
     )
+
+
+def _for_all_copies(leader_pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Repeat each pair of leaders for all pairs of the titles that they stand for."""
+    pairs = materialize(leader_pairs.toDF("leader", "other_leader", "similarity"))
+    pairs = materialize(fan_out_join(spread(groups), pairs, ["leader"]))
+    others = spread(groups.toDF("other_title", "other_leader"))
+    return (
+        fan_out_join(others, pairs, ["other_leader"])
+        .where("leader != other_leader OR title < other_title")
+        .select(F.least("title", "other_title"), F.greatest("title", "other_title"), "similarity")
+        .toDF(*leader_pairs.columns)
+    )
+
+
+def similar_titles(vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``(title, other_title, similarity)`` from unit vectors ``(title, term, df, weight)``.
+
+    Only one title of each group of copies is compared, so a large group costs just its output.
+    """
+    if threshold <= 0:
+        raise ValueError("threshold must be positive")
+    chunks = materialize(_chunks(vectors))
+    groups = materialize(_copy_groups(chunks))
+    copies = groups.where(F.col("title") != F.col("leader"))
+    leaders = skew_join(chunks, copies, "title", "anti")
+    within_groups = copies.selectExpr("leader AS title", "leader AS other_title").distinct()
+    candidates = materialize(union_all(_candidates(leaders, threshold), within_groups))
+    similar = _similarities(chunks, candidates).where(F.col("similarity") >= threshold)
+    return _for_all_copies(similar, groups)

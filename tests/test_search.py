@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -109,3 +110,15 @@ def test_similar_titles_are_all_the_true_pairs(spark, awkward_dir, threshold):
     vectors = relevance.TermIndex(inputs.articles(spark, awkward_dir)).unit_vectors
     found = {(a, b): cosine for a, b, cosine in similar_titles(vectors, threshold).collect()}
     assert found == pytest.approx(expected)
+
+
+def test_copies_are_paired_with_each_other_and_with_their_neighbours(frame):
+    def with_own_term(title: str, shared: float) -> list[tuple]:
+        return [(title, "shared", 9, shared), (title, f"own {title}", 1, math.sqrt(1 - shared**2))]
+
+    shares = {"a": 0.8, "z": 0.8, "m": 0.8, "b": 0.7, "y": 0.7, "c": 0.1}
+    rows = [row for title, shared in shares.items() for row in with_own_term(title, shared)]
+    found = similar_titles(frame("title string, term string, df bigint, weight double", rows))
+    expected = {(a, b): shares[a] * shares[b] for a, b in combinations(sorted(shares), 2)}
+    expected = [(*pair, pytest.approx(value)) for pair, value in expected.items() if value >= 0.5]
+    assert tuples(found) == expected
