@@ -17,6 +17,7 @@ from lexmill.operators.partitioning import fan_out_join, skew_join, spread, unio
 from lexmill.operators.ranking import Order, top_overall, top_per_group
 from lexmill.sources.scratch import materialize
 
+# Lists with more targets than this are long. The longest get the non-sign bits of a 64-bit mask.
 LONG_LIST = 200
 MASK_BITS = 63
 

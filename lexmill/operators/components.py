@@ -15,15 +15,23 @@ from lexmill.sources.scratch import materialize, materialize_measured
 # A leftover piece with at most this many arcs is finished by one task; larger ones are split again.
 MAX_PIECE_ARCS = 200_000
 
+LOWEST_ID = -(2**63)
+
 
 def _numbered(edges: DataFrame, pages: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The vertices with an ``id`` each, and the arcs between different ids.
 
     The hash permutes 64-bit numbers, so ids are unique, yet in no order that a chain could follow.
+    The best connected vertex gets the lowest id. Its label then spreads soonest, and the giant
+    component, to which it almost surely belongs, is settled first.
     """
     arcs = materialize(distinct_edges(edges))
     vertices = arc_degrees(arcs, pages).select("vertex", "out_degree", "in_degree")
-    vertices = materialize(vertices.withColumn("id", F.xxhash64(F.monotonically_increasing_id())))
+    vertices, measured = materialize_measured(
+        vertices.withColumn("id", F.xxhash64(F.monotonically_increasing_id())),
+        hub=F.max_by("id", F.col("in_degree").cast("double") * F.col("out_degree")),
+    )
+    vertices = vertices.withColumn("id", F.col("id").bitwiseXOR((measured["hub"] or 0) ^ LOWEST_ID))
     numbered = arcs.where(F.col("src") != F.col("dst"))
     for end, degree in (("src", "out_degree"), ("dst", "in_degree")):
         ends = vertices.withColumnRenamed("vertex", end)

@@ -17,6 +17,7 @@ from lexmill.operators.partitioning import skew_join
 from lexmill.operators.ranking import top_per_group
 from lexmill.sources.scratch import materialize
 
+# The number of predictions kept per context.
 TOP_N = 5
 
 # The shorter-context model: phrases of up to four words, six predictions per context.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lexmill.functions import text
 from lexmill.operators.partitioning import spread
 
+# The longest phrase counted, and the count that a phrase must exceed to enter a model.
 MAX_ORDER = 5
 THRESHOLD = 2
 

@@ -18,12 +18,15 @@ from lexmill.operators.ranking import by_score, top_overall
 from lexmill.sources.progress import Progress, State
 from lexmill.sources.scratch import materialize, materialize_measured
 
+# The share of rank that follows links, and the length of a fixed run.
 DAMPING = 0.85
 ITERATIONS = 10
+
+# The relative error allowed in converged ranks, and when to give up on reaching it.
 TOLERANCE = 1e-3
 MAX_ITERATIONS = 500
 
-# Iterations that need no global figure run as one Spark job, this many between saves.
+# Iterations that need no global figure run as one query, this many between saves.
 ITERATIONS_PER_SAVE = 5
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, FractionalType
 
+# A hot key is salted with a lane number, and each of its lanes is joined by a task of its own.
 LANE = "_lane"
 MAX_LANES = 4096
 BUCKETS_PER_LANE = 16

@@ -16,6 +16,7 @@ from lexmill.operators.partitioning import is_small, skew_join, spread, with_gro
 from lexmill.operators.ranking import Order, by_score, top_overall, top_per_group
 from lexmill.sources.scratch import materialize, materialize_measured
 
+# The number of titles that a one-term search returns.
 RESULT_COUNT = 100
 
 

@@ -13,6 +13,7 @@ from lexmill.sources.landing import export_text
 from lexmill.sources.scratch import materialize, scratch_folder
 from lexmill.sources.tables import read_table, table_path
 
+# Links seen within this time of the newest one count as new when ranks are refreshed.
 LATEST_CRAWL = 7 * DAY
 
 

@@ -12,6 +12,7 @@ from lexmill.sources.landing import export_text
 from lexmill.sources.scratch import scratch_folder
 from lexmill.sources.tables import table_path
 
+# The term that the one-term plans search for.
 DEFAULT_TERM = "cloud"
 
 

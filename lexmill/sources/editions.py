@@ -44,7 +44,7 @@ class Editions:
 
     def __iter__(self) -> Iterator[Edition]:
         """The finished editions, newest first."""
-        for number in self._numbers():
+        for number in self.numbers():
             facts = self._folder.read_json(f"{_name(number)}/{MANIFEST}")
             if facts is not None:
                 yield Edition(number, f"{self.path}/{_name(number)}", facts)
@@ -67,7 +67,7 @@ class Editions:
 
     def publish(self, write: Writer, **facts) -> Edition:
         """Let ``write`` fill a new edition, then make it current. It may return further facts."""
-        number = max(self._numbers(), default=0) + 1
+        number = max(self.numbers(), default=0) + 1
         edition = Edition(number, f"{self.path}/{_name(number)}", facts)
         edition = replace(edition, facts={**facts, **(write(edition) or {})})
         self._folder.write_json(f"{_name(number)}/{MANIFEST}", edition.facts)
@@ -93,8 +93,9 @@ class Editions:
         schema = StructType.fromJson(edition.facts["schema"])
         return self.spark.read.schema(schema).parquet(edition.path)
 
-    def _numbers(self) -> list[int]:
-        matches = map(_EDITION_NAME.fullmatch, self._folder.names())
+    def numbers(self) -> list[int]:
+        """The numbers of all editions, finished or not, newest first."""
+        matches = map(_EDITION_NAME.fullmatch, self._folder.names("edition-*"))
         return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
@@ -108,8 +109,8 @@ def _has(edition: Edition, facts: dict) -> bool:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where the data of ``path`` lies: its current edition if it has editions, else itself."""
-    has_editions = Folder(spark, path).holds("edition-" + "[0-9]" * 6)
-    return Editions(spark, path).current().path if has_editions else path
+    editions = Editions(spark, path)
+    return editions.current().path if editions.numbers() else path
 
 
 def input_stamp(spark: SparkSession, *paths: str | None) -> str:

@@ -22,15 +22,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._files, self._root = hadoop_path(spark, path)
 
-    def names(self) -> list[str]:
-        """The names of the folder's direct children."""
-        if not self._files.exists(self._root):
-            return []
-        return [child.getPath().getName() for child in self._files.listStatus(self._root)]
-
-    def holds(self, pattern: str) -> bool:
-        """Whether any child's name matches a glob pattern."""
-        return bool(self._files.globStatus(self._root.suffix(f"/{pattern}")))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the folder's direct children that match a glob pattern."""
+        children = self._files.globStatus(self._root.suffix(f"/{pattern}")) or []
+        return [child.getPath().getName() for child in children]
 
     def read_json(self, name: str) -> dict | None:
         """The content of a small JSON file, or None if there is no such file."""

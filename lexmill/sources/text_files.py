@@ -35,11 +35,15 @@ def read_lines(spark: SparkSession, path: str, numbered_by: str | None = None) -
     """One row per line of text, in a column ``line``.
 
     With ``numbered_by="run_id"``, files in subfolders named ``run_id=7`` get that number in a
-    column of that name. It is null for a folder without such subfolders.
+    column of that name. Such a subfolder may itself be a job's output folder. The column is null
+    for a folder without such subfolders.
     """
     path = resolve(spark, path)
-    if numbered_by and Folder(spark, path).holds(f"{numbered_by}=*"):
-        return spark.read.schema(f"line string, {numbered_by} bigint").text(path)
+    numbered = Folder(spark, path).names(f"{numbered_by}=*") if numbered_by else []
+    if numbered:
+        folders = [resolve(spark, f"{path}/{name}") for name in numbered]
+        reader = spark.read.schema(f"line string, {numbered_by} bigint")
+        return reader.option("basePath", path).text(folders)
     lines = spark.read.schema("line string").text(path, recursiveFileLookup=True)
     return lines.withColumn(numbered_by, F.lit(None).cast("bigint")) if numbered_by else lines
 

@@ -16,10 +16,15 @@ from lexmill.operators.suggestions import classify_prompts
 from lexmill.sources.ledgers import KeyedLedger, Ledger, TotalsLedger
 from lexmill.streaming.base import TableStream, first_arrivals, matching
 
+# Trend windows start every step, last two steps and rank three prompts.
 TREND_STEP = 30 * MINUTE
 STEPS_PER_WINDOW = 2
 TREND_PLACES = 3
+
+# A longer pause than this ends a typing session.
 SESSION_GAP = 5 * MINUTE
+
+# A prompt leads to its visitor's searches for this long.
 LEAD_TIME = 60 * SECOND
 
 

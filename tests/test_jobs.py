@@ -60,6 +60,16 @@ def test_count_files_are_sorted_and_redone_only_if_needed(spark, books_dir, tmp_
     assert prediction.count_phrases(spark, books_dir, out, max_order=1).count() == 4
 
 
+def test_merging_reads_only_each_runs_current_output(spark, tmp_path):
+    for run, line in [(1, "a a a a"), (1, "a a"), (2, "a b")]:
+        books_dir = text_folder(tmp_path / "books", line)
+        prediction.count_phrases(spark, books_dir, f"{tmp_path}/runs/run_id={run}", max_order=1)
+    merged = prediction.merge_count_runs(spark, f"{tmp_path}/runs", f"{tmp_path}/merged")
+    assert tuples(merged) == [("a", 1, 3, 2), ("b", 1, 1, 1)]
+    written = "".join(part.read_text() for part in _parts(spark, tmp_path / "merged"))
+    assert written == "a\t3\nb\t1\n"
+
+
 @pytest.mark.parametrize("commit", [2, 3])
 def test_the_chain_resumes_after_finished_stages(spark, books_dir, awkward_dir, tmp_path, commit):
     arguments = (spark, books_dir, table_path(awkward_dir, "prompt_log"), str(tmp_path))
