@@ -27,12 +27,19 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """A row per record in the archives under ``path``; see :mod:`lexmill.llm.warc_source`."""
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records under ``path`` for which ``where`` holds; see :mod:`lexmill.llm.warc_source`.
+
+    What ``where`` says about header columns is pushed into the reader. Later filters are kept out
+    of it, so the result can be reused and joined with itself like any other table.
+    """
     _register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").schema(SCHEMA).option("maxPartitionBytes", partition_bytes)
-    return reader.options(**options).load(path)
+    options = {"maxPartitionBytes": partition_bytes, "pushDown": True, **options}
+    records = spark.read.load(path, "warc", SCHEMA, **options).where(where)
+    return records.select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
@@ -99,7 +106,7 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
 
     A response is measured from the payload read back, and a revisit is taken from its headers.
     """
-    records = read_warc(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, path, F.col("record_type").isin("response", "revisit"))
     is_response = F.col("record_type") == "response"
 
     def number(header: str) -> Column:

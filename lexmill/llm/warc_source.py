@@ -3,7 +3,11 @@
 Files are packed into partitions by size. Predicates on header columns are tested as soon as a
 record's headers are parsed, and the payloads of records that fail them are skipped undecoded.
 
-Read options are ``maxPartitionBytes``, ``payloads`` (false gives null payloads and decodes none)
+Spark 4.1 applies the predicates pushed last to every scan of the same loaded table, so a table that
+is filtered in two ways would lose rows. Pushdown therefore needs the option ``pushDown``, which
+``warc.read_warc`` sets where it is safe.
+
+Other read options are ``maxPartitionBytes``, ``payloads`` (false decodes none and gives nulls)
 and ``onMalformed`` (``fail``, or ``drop`` to keep what precedes the damage in a file). Write
 options are ``maxFileBytes`` and ``compressionLevel`` (0 writes plain files). Paths are whatever
 Arrow can open, such as ``file:``, ``hdfs:`` or ``s3:``.
@@ -103,10 +107,13 @@ class WarcReader(api.DataSourceReader):
         self._partition_bytes = int(options.get("maxPartitionBytes", 128 * 2**20))
         self._drops_damage = options.get("onMalformed", "fail") == "drop"
         self._decodes = "payload" in schema.names and options.get("payloads", "true") != "false"
+        self._takes_filters = options.get("pushDown", "false") == "true"
         self._schema = to_arrow_schema(schema)
         self._conditions: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
+        if not self._takes_filters:
+            return filters
         self._conditions = [condition for condition in filters if _is_on_headers(condition)]
         return [condition for condition in filters if not _is_on_headers(condition)]
 
