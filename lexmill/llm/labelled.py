@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.sources.scratch import materialize
+
 
 def settled_labels(labels: DataFrame) -> DataFrame:
     """One label per document: that of most of its rows, or 1 in a tie. Nulls count for nothing."""
@@ -12,11 +14,21 @@ def settled_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
 
 
-def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The ``rows`` of at most ``max_rows`` labelled ids, chosen by hash, with their ``label``.
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows of a stored table: those whose ``doc_id`` has the lowest hashes.
+
+    Hashes that are far too high are filtered out first, so few rows reach the last task however
+    many partitions there are.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    contenders = rows.where(draw / 2.0**63 <= (2 * max_rows + 100) / max(rows.count(), 1))
+    return contenders.orderBy(draw, *rows.columns).limit(max_rows)
+
+
+def labelled_sample(rows: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
+    """The ``rows`` of at most ``max_ids`` labelled ids, with their ``label``.
 
     The ids are chosen first, so the rows themselves are never shuffled.
     """
-    present = labels.join(rows.select("doc_id").distinct(), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return rows.join(F.broadcast(chosen), "doc_id")
+    present = materialize(labels.join(rows.select("doc_id").distinct(), "doc_id", "semi"))
+    return rows.join(F.broadcast(bounded_sample(present, max_ids)), "doc_id")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.llm.isolation_forest import Forest, grow_forest
-from lexmill.llm.labelled import settled_labels
+from lexmill.llm.labelled import bounded_sample, settled_labels
 from lexmill.llm.stop_words import STOP_WORDS
 from lexmill.llm.texts import SLICE_ROWS, map_texts
 from lexmill.operators.partitioning import spread
@@ -146,8 +146,7 @@ def judge_documents(
 
     examples = rated.where(~F.col("base_failed")).select("doc_id", "rates")
     examples = materialize(examples.join(materialize(settled_labels(labels)), "doc_id"))
-    good = examples.where(F.col("label") == 1)
-    sample = good.orderBy(F.xxhash64("doc_id"), "rates").limit(max_sample_rows).toArrow()
+    sample = bounded_sample(examples.where(F.col("label") == 1), max_sample_rows).toArrow()
     anomaly = _anomaly(grow_forest(_matrix(sample["rates"].combine_chunks()), n_trees, tree_rows))
     threshold = calibrate(examples.withColumn("anomaly", anomaly)) if len(sample) > 1 else math.inf
 
