@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# What counts as noise in an article body: tags, escaped line breaks, punctuation and digits.
-MARKUP = r"<[^>]*+>|\\n|[\p{P}0-9]"
+# What counts as noise in an article body: escaped line breaks, punctuation and digits, and tags.
+NOISE = r"\\n|[\p{P}0-9]"
+MARKUP = rf"<[^>]*+>|{NOISE}"
 
 # The characters stripped from both ends of prompts and bodies: controls and the space.
 BLANKS = "".join(map(chr, range(0x21)))
@@ -35,8 +36,14 @@ def strip_blanks(text: ColumnOrName) -> Column:
 
 
 def plain_text(body: ColumnOrName) -> Column:
-    """A body in lowercase, with one space in place of each piece of markup."""
-    return F.lower(F.regexp_replace(body, MARKUP, " "))
+    """A body in lowercase, with one space in place of each piece of markup.
+
+    No tag is sought after the last ``>``, where every stray ``<`` would be followed to the end.
+    """
+    tagless = F.substring_index(body, ">", -1)
+    tagged = F.left(body, F.length(body) - F.length(tagless))
+    cleaned = F.regexp_replace(tagged, MARKUP, " "), F.regexp_replace(tagless, NOISE, " ")
+    return F.lower(F.concat(*cleaned))
 
 
 def split_on_space(text: ColumnOrName) -> Column:

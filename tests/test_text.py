@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -39,6 +40,13 @@ def test_expression(spark, function, given, expected):
     assert spark.range(1).select(function(F.lit(given))).first()[0] == expected
 
 
+def test_stray_angle_brackets_are_cleaned_in_linear_time(frame):
+    bodies = frame("body string", ["<b>1</b>" + "a < " * 250_000])
+    start = time.monotonic()
+    assert bodies.select(text.plain_text("body")).first()[0] == "   " + "a < " * 250_000
+    assert time.monotonic() - start < 15
+
+
 # The malformed lines are made up for the test.
 READERS = [
     (text_files.read_ngram_counts, "when\tmany", "a i\t03000000000\tx", (1, "a i", 3 * 10**9, 2)),
