@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, FractionalType
 
+from lexmill.sources.scratch import materialize
+
 # A hot key is salted with a lane number, and each of its lanes is joined by a task of its own.
 LANE = "_lane"
 MAX_LANES = 4096
@@ -31,7 +33,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _size_bound(rows: DataFrame) -> float:
+def size_bound(rows: DataFrame) -> float:
     """Bytes, as Spark derives them from file sizes. It ignores ``explode``, so that is unknown."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     return math.inf if "Generate " in plan.treeString() else int(plan.stats().sizeInBytes())
@@ -40,13 +42,13 @@ def _size_bound(rows: DataFrame) -> float:
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is known to lie within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _size_bound(rows) <= settings.autoBroadcastJoinThreshold()
+    return size_bound(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan too small to split well, ahead of heavy per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _size_bound(rows) < cores * MIN_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if size_bound(rows) < cores * MIN_BYTES_PER_CORE else rows
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -71,6 +73,7 @@ class Lanes:
     key_types: dict[str, DataType]
     n_buckets: int
     hot: dict[int, int]
+    column: str = LANE
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Lanes:
@@ -93,7 +96,7 @@ class Lanes:
     @property
     def join_keys(self) -> list[str]:
         """The columns on which split and copied rows meet."""
-        return [*self.key_types, LANE] if self.hot else [*self.key_types]
+        return [*self.key_types, self.column] if self.hot else [*self.key_types]
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Deal each row to one lane of its key.
@@ -109,26 +112,30 @@ class Lanes:
             if isinstance(field.dataType, AtomicType)
             and not isinstance(field.dataType, FractionalType)
         ]
-        return rows.withColumn(LANE, F.pmod(F.hash(F.xxhash64(*exact)), self._count()))
+        return rows.withColumn(self.column, F.pmod(F.hash(F.xxhash64(*exact)), self._count()))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row in every lane of its key."""
         if not self.hot:
             return rows
-        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._count() - 1)))
+        return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._count() - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the split ``rows`` with the copied ``lookup``, in a way that can spill to disk."""
         copies = self.copy(lookup).hint("merge")
-        return self.split(rows).join(copies, self.join_keys, how).drop(LANE)
+        return self.split(rows).join(copies, self.join_keys, how).drop(self.column)
+
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
+        return _bucket(self.key_types, self.n_buckets)
 
     def is_hot(self) -> Column:
         """Whether a row's key has more than one lane."""
-        return _bucket(self.key_types, self.n_buckets).isin(list(self.hot))
+        return self.bucket().isin(list(self.hot))
 
     def _count(self) -> Column:
         counts = F.map_from_arrays(F.lit(list(self.hot)), F.lit(list(self.hot.values())))
-        return F.when(self.is_hot(), counts[_bucket(self.key_types, self.n_buckets)]).otherwise(1)
+        return F.when(self.is_hot(), counts[self.bucket()]).otherwise(1)
 
 
 def _bucket(key_types: dict[str, DataType], n_buckets: int) -> Column:
@@ -158,13 +165,40 @@ def skew_join(
     return Lanes.measure(rows if load is None else load, keys, weight).join(rows, lookup, how)
 
 
-def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join with many rows per key on both sides, split by the rows that it puts out."""
+def costly_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`skew_join` for rows that cost more to compute again than to store."""
+    return skew_join(rows if is_small(lookup) else materialize(rows), lookup, on, how)
+
+
+def fan_out_join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], partner_keys: DataFrame | None = None
+) -> DataFrame:
+    """An inner join with many rows per key on both sides, split by the rows that it puts out.
+
+    A hot key's tasks form a grid, in which each side is dealt along one edge and copied along the
+    other. The grid has the proportions of the two sides, which keeps the copies fewest.
+    ``partner_keys`` is a cheaper table with as many rows per key as ``partners``.
+    """
+    if is_small(partners):
+        return rows.join(F.broadcast(partners), list(on))
+    counted = partners if partner_keys is None else partner_keys
     sizes = rows.groupBy(*on).agg(F.count("*").cast("double").alias("n_rows"))
-    partner_sizes = partners.groupBy(*on).agg(F.count("*").alias("n_partners"))
-    load = sizes.join(partner_sizes, list(on))
-    load = load.withColumn("n_out", F.col("n_rows") * F.col("n_partners"))
-    return skew_join(rows, partners, on, load=load, weight="n_out")
+    sizes = sizes.join(counted.groupBy(*on).agg(F.count("*").alias("n_partners")), list(on))
+    sizes = materialize(sizes.withColumn("n_out", F.col("n_rows") * F.col("n_partners")))
+    tasks = Lanes.measure(sizes, on, "n_out")
+    if not tasks.hot:
+        return tasks.join(rows, partners)
+
+    of_heaviest_key = F.max_by(F.col("n_rows") / F.col("n_partners"), "n_out")
+    ratios = sizes.where(tasks.is_hot()).groupBy(tasks.bucket()).agg(of_heaviest_key).collect()
+    heights = {b: min(math.ceil(math.sqrt(tasks.hot[b] * r)), tasks.hot[b]) for b, r in ratios}
+    widths = {bucket: math.ceil(n / heights[bucket]) for bucket, n in tasks.hot.items()}
+    down, across = replace(tasks, hot=heights), replace(tasks, hot=widths, column=f"{LANE}_across")
+    dealt_partners = down.copy(across.split(partners)).hint("merge")
+    joined = across.copy(down.split(rows)).join(dealt_partners, [*on, down.column, across.column])
+    return joined.drop(down.column, across.column)
 
 
 def with_group_totals(

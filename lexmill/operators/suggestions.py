@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions import text
-from lexmill.operators.partitioning import skew_join
+from lexmill.operators.partitioning import fan_out_join, skew_join
 from lexmill.operators.ranking import Order, number_within
 
 # The typing box asks for suggestions from this many characters on.
@@ -41,7 +41,7 @@ def normalize_prompts(
 
 def lookup_contexts(model: DataFrame, prompts: DataFrame, min_length: int = 0) -> DataFrame:
     """``(prompt_id, context, word, probability)`` for all cells of exactly the prompt's context."""
-    matches = skew_join(normalize_prompts(prompts, min_length), model, "context")
+    matches = fan_out_join(normalize_prompts(prompts, min_length), model, ["context"])
     return matches.select("prompt_id", "context", "word", "probability")
 
 
@@ -58,7 +58,8 @@ def rank_cells(model: DataFrame) -> DataFrame:
 
 def autocomplete(model: DataFrame, prompts: DataFrame, min_length: int = 0) -> DataFrame:
     """``(prompt_id, word, probability, pos)``: the ranked next words. A miss gives no rows."""
-    answers = skew_join(normalize_prompts(prompts, min_length), rank_cells(model), "context")
+    asked = normalize_prompts(prompts, min_length)
+    answers = fan_out_join(asked, rank_cells(model), ["context"], partner_keys=model)
     return answers.select("prompt_id", "word", "probability", "pos")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.partitioning import fan_out_join, skew_join, spread
+from lexmill.operators.partitioning import costly_join, fan_out_join, skew_join, spread
 from lexmill.operators.ranking import SCORE_DECIMALS, by_score, top_per_group
 from lexmill.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def top_sums(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
         .where(F.col("above_cuts") + F.col("cuts") >= F.col("kth") - SLACK)
         .select("query", "item", F.explode("lists").alias("list"))
     )
-    totals = skew_join(lookups, entries, ["list", "item"]).groupBy("query", "item")
+    totals = costly_join(lookups, entries, ["list", "item"]).groupBy("query", "item")
     totals = totals.agg(F.sum("value").alias("total"))
     return top_per_group(totals, ["query"], by_score("total", "item"), k)
 

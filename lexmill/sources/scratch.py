@@ -106,3 +106,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     return materialize_measured(rows)[0]
+
+
+class Successor:
+    """A loop's state. Storing a new state frees the one before, which must not be read again."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like :func:`materialize_measured`."""
+        spark = rows.sparkSession
+        earlier, self._own_folder = self._own_folder, scratch_folder(spark)
+        values = write_measured(rows, self._own_folder, **measures)
+        if earlier:
+            files, location = hadoop_path(spark, earlier)
+            files.delete(location, True)
+        return spark.read.schema(rows.schema).parquet(self._own_folder), values

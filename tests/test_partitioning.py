@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from lexmill.operators.partitioning import (
     PinnedTable,
+    costly_join,
     fan_out_join,
     is_small,
     skew_join,
     with_group_totals,
 )
 from lexmill.operators.ranking import running_sums
+from lexmill.operators.suggestions import autocomplete, lookup_contexts
 from lexmill.session import temporary_settings
 from tests.rows import tuples
 
@@ -64,6 +66,22 @@ def test_fan_out_join_splits_a_key_that_is_hot_only_in_its_output(spark, many_ta
     assert _largest_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("answer", [autocomplete, lookup_contexts])
+def test_a_context_with_a_third_of_the_model_is_split(spark, many_tasks, answer):
+    context = "string(if(id % 3 = 0, 0, id)) AS context"
+    model = spark.range(12_000).selectExpr(context, "string(id) AS word", "0.5D AS probability")
+    answers = answer(model, spark.range(100).selectExpr("id AS prompt_id", "string(id) AS prompt"))
+    assert answers.distinct().count() == 4000 + 66
+    assert _largest_share(answers) < 0.15
+
+
+def test_costly_rows_are_computed_once(spark, many_tasks, skewed, lookup):
+    n_calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: n_calls.add(1) or key, "long", useArrow=False)
+    joined = costly_join(skewed.select(counted("key").alias("key")), lookup, ["key"], "left")
+    assert joined.count() == n_calls.value == 12_000
+
+
 def test_group_totals_split_a_hot_group(many_tasks, skewed):
     rows = skewed.dropna()
     found = with_group_totals(rows, ["key"], total=F.sum("id"))
