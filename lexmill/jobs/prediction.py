@@ -20,7 +20,7 @@ from lexmill.operators.language_model import (
 )
 from lexmill.operators.ngrams import MAX_ORDER, THRESHOLD
 from lexmill.sources import text_files
-from lexmill.sources.editions import Edition, Editions, input_stamp
+from lexmill.sources.editions import Edition, Editions, content_stamp, input_stamp
 from lexmill.sources.ledgers import TotalsLedger
 from lexmill.sources.model_store import ModelStore, read_model
 from lexmill.sources.scratch import materialize
@@ -73,9 +73,9 @@ def _counts_table(spark: SparkSession, table_dir: str) -> TotalsLedger:
 def import_counts(
     spark: SparkSession, counts_dir: str, table_dir: str, *, on_malformed: OnMalformed = "fail"
 ) -> None:
-    """Add count files to a stored counts table, once."""
+    """Add count files to a stored counts table, once, even if they are copied or come again."""
     _counts_table(spark, table_dir).commit(
-        f"counts {input_stamp(spark, counts_dir)}",
+        f"counts {content_stamp(text_files.read_lines(spark, counts_dir, 'run_id'))}",
         lambda: _total_counts(spark, counts_dir, on_malformed),
     )
 
@@ -91,11 +91,11 @@ def add_delivery(
 ) -> DataFrame:
     """Add new books to a stored counts table, once, and report the phrases above the threshold.
 
-    A delivery is recognized by its name, or if it has none by its files.
+    A delivery is recognized by its name, or if it has none by its lines.
     """
     table = _counts_table(spark, table_dir)
     commit = table.commit(
-        f"books {delivery or input_stamp(spark, books_dir)}",
+        f"books {delivery or content_stamp(text_files.read_lines(spark, books_dir))}",
         lambda: ngrams.ngram_counts(text_files.read_lines(spark, books_dir), max_order),
     )
     table.merge_small_commits()
@@ -119,13 +119,14 @@ def build_model(
     max_order: int | None = None,
     on_malformed: OnMalformed = "fail",
 ) -> DataFrame:
-    """Build the next-word model from count files and add it to a store as the next build."""
+    """Build the next-word model from count files, as the only build of a store."""
     store = ModelStore(spark, store_dir)
     build = store.add_build(
         f"counts {input_stamp(spark, counts_dir)} {threshold=} {top_n=} {max_order=}",
         lambda: model_from_counts(
             _total_counts(spark, counts_dir, on_malformed), threshold, top_n, max_order
         ),
+        afresh=True,
     )
     return store.cells_of(build)
 
@@ -151,20 +152,6 @@ def build_short_model(
     )
 
 
-def _load_staged(
-    spark: SparkSession,
-    staging_dir: str,
-    store_dir: str,
-    on_malformed: OnMalformed,
-    line_format: formats.LineFormat,
-) -> DataFrame:
-    store = ModelStore(spark, store_dir)
-    cells = text_files.read_model_text(spark, staging_dir, on_malformed, line_format)
-    numbered = cells.fillna({"build_no": store.next_build_no()})
-    store.load(f"staged {input_stamp(spark, staging_dir)}", numbered)
-    return store.read()
-
-
 def bulk_load_model(
     spark: SparkSession, staging_dir: str, store_dir: str, *, on_malformed: OnMalformed = "fail"
 ) -> DataFrame:
@@ -172,7 +159,11 @@ def bulk_load_model(
 
     Files in subfolders named ``build_no=7`` belong to that build, all others to the next one.
     """
-    return _load_staged(spark, staging_dir, store_dir, on_malformed, formats.MODEL_CELLS)
+    store = ModelStore(spark, store_dir)
+    cells = text_files.read_model_text(spark, staging_dir, on_malformed)
+    numbered = cells.fillna({"build_no": store.next_build_no()})
+    store.load(f"staged {input_stamp(spark, staging_dir)}", numbered)
+    return store.read()
 
 
 def stage_and_load_model(
@@ -185,7 +176,7 @@ def stage_and_load_model(
     threshold: int = THRESHOLD,
     on_malformed: OnMalformed = "fail",
 ) -> DataFrame:
-    """Build the shorter-context model as staged text, then bulk-load that into a store."""
+    """Build the shorter-context model as staged text, and load that as all that a store holds."""
 
     def stage(edition: Edition) -> None:
         counts = _total_counts(spark, counts_dir, on_malformed)
@@ -195,7 +186,11 @@ def stage_and_load_model(
     Editions(spark, staging_dir).publish_once(
         stage, counts=input_stamp(spark, counts_dir), threshold=threshold, top_n=top_n
     )
-    return _load_staged(spark, staging_dir, store_dir, "fail", formats.TRUSTED_MODEL_CELLS)
+    store = ModelStore(spark, store_dir)
+    cells = text_files.read_model_text(spark, staging_dir, "fail", formats.TRUSTED_MODEL_CELLS)
+    first_build = cells.withColumn("build_no", F.lit(1))
+    store.load(f"staged {input_stamp(spark, staging_dir)}", first_build, afresh=True)
+    return store.read()
 
 
 def train_model(

@@ -3,7 +3,7 @@
 Each write goes to a new subfolder, ``edition-000001`` and so on, and ends by adding a manifest.
 Readers take the newest edition that has one. A stopped write is thus invisible, the earlier output
 stays readable throughout, and no folder is renamed, which object stores cannot do atomically.
-A folder has one writer at a time.
+A folder has one writer at a time. Its file ``_CURRENT`` names the current edition for other tools.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexmill.sources.folders import Folder, fingerprint
 from lexmill.sources.scratch import write_measured
 
 MANIFEST = "_manifest.json"
+POINTER = "_CURRENT"
 _EDITION_NAME = re.compile(r"edition-(\d{6,})")
 
 
@@ -44,7 +46,11 @@ class Editions:
 
     def __iter__(self) -> Iterator[Edition]:
         """The finished editions, newest first."""
-        for number in self.numbers():
+        return self.up_to(self.last_number())
+
+    def up_to(self, last: int) -> Iterator[Edition]:
+        """The finished editions with at most this number, newest first, each read when reached."""
+        for number in range(last, 0, -1):
             facts = self._folder.read_json(f"{_name(number)}/{MANIFEST}")
             if facts is not None:
                 yield Edition(number, f"{self.path}/{_name(number)}", facts)
@@ -67,10 +73,11 @@ class Editions:
 
     def publish(self, write: Writer, **facts) -> Edition:
         """Let ``write`` fill a new edition, then make it current. It may return further facts."""
-        number = max(self.numbers(), default=0) + 1
+        number = self.last_number() + 1
         edition = Edition(number, f"{self.path}/{_name(number)}", facts)
         edition = replace(edition, facts={**facts, **(write(edition) or {})})
         self._folder.write_json(f"{_name(number)}/{MANIFEST}", edition.facts)
+        self._folder.write_text(POINTER, _name(number))
         return edition
 
     def publish_once(self, write: Writer, **facts) -> Edition:
@@ -93,10 +100,17 @@ class Editions:
         schema = StructType.fromJson(edition.facts["schema"])
         return self.spark.read.schema(schema).parquet(edition.path)
 
-    def numbers(self) -> list[int]:
-        """The numbers of all editions, finished or not, newest first."""
-        matches = map(_EDITION_NAME.fullmatch, self._folder.names("edition-*"))
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+    def last_number(self) -> int:
+        """The number of the newest edition, finished or not; 0 if there is none.
+
+        The pointer spares a listing of all editions. After a stop it may lag behind or be empty.
+        """
+        pointer = self._folder.read_text(POINTER)
+        names = [pointer] if pointer else self._folder.names("edition-*")
+        number = max((int(m[1]) for m in map(_EDITION_NAME.fullmatch, names) if m), default=0)
+        while self._folder.has(_name(number + 1)):
+            number += 1
+        return number
 
 
 def _name(number: int) -> str:
@@ -110,7 +124,7 @@ def _has(edition: Edition, facts: dict) -> bool:
 def resolve(spark: SparkSession, path: str) -> str:
     """Where the data of ``path`` lies: its current edition if it has editions, else itself."""
     editions = Editions(spark, path)
-    return editions.current().path if editions.numbers() else path
+    return editions.current().path if editions.last_number() else path
 
 
 def input_stamp(spark: SparkSession, *paths: str | None) -> str:
@@ -118,6 +132,12 @@ def input_stamp(spark: SparkSession, *paths: str | None) -> str:
     return "+".join(fingerprint(spark, resolve(spark, path)) for path in paths if path)
 
 
+def content_stamp(rows: DataFrame) -> str:
+    """A digest of rows that ignores their order, and the names and ages of their files."""
+    digests = (F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(28)") for seed in (1, 2))
+    return rows.agg(F.concat_ws(" ", F.count("*"), *map(F.sum, digests))).first()[0]
+
+
 def save_table(rows: DataFrame, path: str, **facts) -> DataFrame:
     """Publish rows as the current table of an output folder and return a scan of them."""
     output = Editions(rows.sparkSession, path)

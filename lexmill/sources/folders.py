@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,26 +28,31 @@ class Folder:
         children = self._files.globStatus(self._root.suffix(f"/{pattern}")) or []
         return [child.getPath().getName() for child in children]
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of this name."""
+        return self._files.exists(self._root.suffix(f"/{name}"))
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or None if there is no such file."""
+        if not self.has(name):
+            return None
+        with closing(self._files.open(self._root.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, content: str) -> None:
+        """Set the content of a small file. A reader may find it empty meanwhile."""
+        with closing(self._files.create(self._root.suffix(f"/{name}"))) as stream:
+            stream.write(content.encode())
+
     def read_json(self, name: str) -> dict | None:
         """The content of a small JSON file, or None if there is no such file."""
-        location = self._root.suffix(f"/{name}")
-        if not self._files.exists(location):
-            return None
-        stream = self._files.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_text(name) or "null")
 
     def write_json(self, name: str, content: dict) -> None:
         """Create a small JSON file, which readers see either whole or not at all."""
-        draft = self._root.suffix(f"/{name}.{uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content, sort_keys=True).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._root.suffix(f"/{name}")):
+        draft = f"{name}.{uuid4().hex}"
+        self.write_text(draft, json.dumps(content, sort_keys=True))
+        if not self._files.rename(self._root.suffix(f"/{draft}"), self._root.suffix(f"/{name}")):
             raise OSError(f"could not create {name} in {self._root}")
 
 

@@ -7,50 +7,91 @@ appears at once or not at all, and it carries a name, so that repeating it has n
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexmill.operators.partitioning import skew_join
 from lexmill.sources.editions import Edition, Editions
+from lexmill.sources.scratch import materialize_measured
 
 # This many commits of one size class are merged into one of the next, so readers open, and each
 # row is rewritten, a number of times that is logarithmic in the number of commits.
 MERGE_FAN_IN = 8
 
-Restriction = Callable[[DataFrame], DataFrame]
+# Up to this many keys are held against the files' ranges one by one; more count as one range.
+MAX_LISTED_KEYS = 100_000
+
+
+class Keys:
+    """A set of keys to look up. The first column should be the one that a ledger is sorted by."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.column = keys.columns[0]
+        measures = {"low": F.min(self.column), "high": F.max(self.column), "n": F.count("*")}
+        self._rows, self._range = materialize_measured(keys.dropna().distinct(), **measures)
+        self._listed = None
+        if self._range["n"] <= MAX_LISTED_KEYS:
+            self._listed = sorted(self._rows.select(self.column).toArrow()[0].to_pylist())
+
+    def may_lie_in(self, low, high) -> bool:
+        """Whether a file with this range in the first key column could hold one of the keys."""
+        if self._listed is None:
+            return low <= self._range["high"] and self._range["low"] <= high
+        return bisect_left(self._listed, low) < bisect_right(self._listed, high)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that agree with one of the keys."""
+        ends = F.lit(self._range["low"]), F.lit(self._range["high"])
+        near = rows.where(F.col(self.column).between(*ends))
+        return skew_join(near, self._rows, self._rows.columns, "semi").select(*rows.columns)
 
 
 class Ledger:
-    """A table that only gains rows. Subclasses say how rows with equal keys combine."""
+    """A table that only gains rows. Subclasses say how rows with equal keys combine.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    With ``sorted_by``, a text or number column, each commit's files hold ranges of that column, and
+    a lookup opens only the files whose range it touches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, sorted_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.editions = Editions(spark, path)
         self._stored_schema = StructType.fromDDL(f"{schema}, commit_no bigint")
+        self._sorted_by = sorted_by
 
-    def read(self, restrict: Restriction | None = None) -> DataFrame:
-        """The current rows. ``restrict`` selects by key columns before rows are combined."""
-        changes = restrict(self.changes()) if restrict else self.changes()
-        return self._combine(changes).drop("commit_no")
+    def read(self, keys: Keys | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those of some keys. ``where`` applies before rows are combined."""
+        changes = self._scan(self.live_commits(), keys)
+        changes = changes if where is None else changes.where(where)
+        return self._combine(keys.select(changes) if keys else changes).drop("commit_no")
 
     def changes(self, up_to: float = math.inf) -> DataFrame:
         """The stored rows, uncombined and with their ``commit_no``, now or as of some commit."""
         return self._scan(self.live_commits(up_to))
 
     def live_commits(self, up_to: float = math.inf) -> list[Edition]:
-        """The editions that make up the table, newest first. All others have been merged away."""
-        live = []
-        for edition in self.editions:
-            if edition.number <= up_to:
-                live.append(edition)
-                up_to = _first_covered(edition) - 1
+        """The editions that make up the table, newest first. Those merged away are not read."""
+        live, last = [], min(up_to, self.editions.last_number())
+        while edition := next(self.editions.up_to(last), None):
+            live.append(edition)
+            last = _first_covered(edition) - 1
         return live
 
     def commit(self, name: str, make_rows: Callable[[], DataFrame]) -> Edition:
-        """Append the rows that ``make_rows`` gives, unless a commit of this name exists."""
-        return self.editions.find(name=name) or self._append(make_rows(), name=name)
+        """Append the rows that ``make_rows`` gives, unless a commit of this name is in effect."""
+        for edition in self.editions:
+            if edition.facts.get("name") == name:
+                return edition
+            if "name" in edition.facts and _first_covered(edition) == 1:
+                break
+        return self._append(make_rows(), name=name)
 
     def commit_batch(self, batch_id: int, make_rows: Callable[[], DataFrame]) -> None:
         """Append a stream batch's rows, unless the table has already seen that batch."""
@@ -70,37 +111,60 @@ class Ledger:
     def _combine(self, changes: DataFrame) -> DataFrame:
         return changes
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        """Exactly the stored columns; one that ``rows`` lacks is null."""
+    def _as_stored(self, rows: DataFrame, *also: str) -> DataFrame:
+        """The stored columns, of which one that ``rows`` lacks is null, and those named."""
         given = {name: F.col(name) for name in rows.columns}
         stored = [
             given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
             for field in self._stored_schema
         ]
-        return rows.select(*stored)
+        return rows.select(*stored, *also)
 
-    def _scan(self, commits: Sequence[Edition]) -> DataFrame:
-        if not commits:
+    def _scan(self, commits: Sequence[Edition], keys: Keys | None = None) -> DataFrame:
+        pruning = keys if keys and keys.column == self._sorted_by else None
+        paths = [path for commit in commits for path in _paths(commit, pruning)]
+        if not paths:
             return self._as_stored(self.spark.range(1).select()).limit(0)
-        return self.spark.read.schema(self._stored_schema).parquet(*(c.path for c in commits))
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, edition: Edition) -> dict | None:
+        """Fill an edition, and return what its manifest should say about its files."""
+        rows, key = self._as_stored(rows), self._sorted_by
+        if key is None:
+            return rows.write.parquet(edition.path)
+        # The hash lets a hot key run on over several files.
+        ranged = rows.repartitionByRange(key, F.hash(*rows.columns))
+        ranged.sortWithinPartitions(key).write.parquet(edition.path)
+        written = self._scan([edition])
+        if len(written.inputFiles()) < 2:
+            return None
+        files = written.groupBy("_metadata.file_name").agg(F.min(key), F.max(key)).dropna()
+        return {"ranges": {name: [low, high] for name, low, high in files.collect()}}
 
     def _append(self, rows: DataFrame, **facts) -> Edition:
-        def write(edition: Edition) -> None:
-            numbered = rows.withColumn("commit_no", F.lit(edition.number))
-            self._as_stored(numbered).write.parquet(edition.path)
+        def write(edition: Edition) -> dict | None:
+            return self._write(rows.withColumn("commit_no", F.lit(edition.number)), edition)
 
         return self.editions.publish(write, **facts)
 
     def _supersede(self, commits: Sequence[Edition], rows: DataFrame) -> Edition:
         """Publish ``rows`` in place of the given newest commits."""
-        return self.editions.publish_table(
-            rows,
+        return self.editions.publish(
+            partial(self._write, rows),
             covers_from=min(map(_first_covered, commits), default=1),
             size_class=max(map(_size_class, commits), default=0) + 1,
             batch_id=commits[0].facts.get("batch_id") if commits else None,
         )
 
 
+def _paths(commit: Edition, keys: Keys | None) -> list[str]:
+    if keys is None or "ranges" not in commit.facts:
+        return [commit.path]
+    ranges = commit.facts["ranges"].items()
+    return [f"{commit.path}/{name}" for name, ends in ranges if keys.may_lie_in(*ends)]
+
+
 def _first_covered(edition: Edition) -> int:
     return edition.facts.get("covers_from", edition.number)
 
@@ -121,8 +185,9 @@ class TotalsLedger(Ledger):
         path: str,
         schema: str,
         totals: Mapping[str, Callable[[str], Column]],
+        sorted_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sorted_by)
         self._totals = {**totals, "commit_no": F.max}
 
     def _combine(self, changes: DataFrame) -> DataFrame:
@@ -134,12 +199,19 @@ class TotalsLedger(Ledger):
 class KeyedLedger(Ledger):
     """A table with one row per key. Commits replace or delete rows; the newest one wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, is_deleted boolean")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        sorted_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, is_deleted boolean", sorted_by)
         self._keys = list(keys)
 
-    def read(self, restrict: Restriction | None = None) -> DataFrame:
-        return super().read(restrict).where(~F.col("is_deleted")).drop("is_deleted")
+    def read(self, keys: Keys | None = None, where: Column | None = None) -> DataFrame:
+        return super().read(keys, where).where(~F.col("is_deleted")).drop("is_deleted")
 
     def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The rows to commit so that ``old`` becomes ``new``; unchanged rows are left out."""

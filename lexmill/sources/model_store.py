@@ -1,6 +1,8 @@
 """The versioned next-word store: Parquet files in context order, one commit per load.
 
-Sorted, key-ranged files let a lookup by context skip nearly all of them by their statistics.
+Each commit consists of folders with disjoint ranges of contexts, whose files are sorted and again
+have disjoint ranges, so a lookup skips nearly all of them by their statistics. A context too large
+for one file is a folder of its own, with files that have disjoint ranges of words.
 """
 
 from __future__ import annotations
@@ -11,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.language_model import latest_model
-from lexmill.operators.partitioning import Lanes
-from lexmill.sources.editions import Edition, resolve
+from lexmill.operators.partitioning import size_bound
+from lexmill.sources.editions import Edition, content_stamp, resolve
 from lexmill.sources.ledgers import Ledger
+from lexmill.sources.scratch import materialize
 from lexmill.sources.tables import SCHEMAS, read_as
 
+MAX_FILE_CELLS = 20_000_000
+
 _PRECEDENCE = ("build_no", "commit_no")
 
 
@@ -23,7 +28,8 @@ class ModelStore(Ledger):
     """Cells of many builds. The highest build wins, then the later load, then the higher value."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, f"{SCHEMAS['model_cells']}, pos int")
+        columns = f"{SCHEMAS['model_cells']}, pos int, folded_builds array<bigint>"
+        super().__init__(spark, path, columns)
 
     def _combine(self, changes: DataFrame) -> DataFrame:
         return latest_model(changes, _PRECEDENCE)
@@ -38,29 +44,45 @@ class ModelStore(Ledger):
             return 1
         return self.changes().agg(F.coalesce(F.max("build_no"), F.lit(0))).first()[0] + 1
 
-    def load(self, name: str, cells: DataFrame) -> Edition:
+    def load(self, name: str, cells: DataFrame, afresh: bool = False) -> Edition:
         """Add cells that carry their own ``build_no``, unless a load of this name is stored.
 
-        The files get disjoint context ranges, except that a context too large for one task
-        continues over adjacent files.
+        With ``afresh``, they take the place of all that the store holds.
         """
 
-        def distinct_in_order() -> DataFrame:
+        def distinct_cells() -> DataFrame:
             best = F.max("probability").alias("probability")
             distinct = cells.groupBy("context", "word", "build_no").agg(best)
-            is_hot = Lanes.measure(cells, ["context"]).is_hot()
-            return _in_key_order(distinct, "context", F.when(is_hot, F.col("word")))
+            return distinct.withColumn("range_no", _range_no(cells))
+
+        return self._commit(name, distinct_cells, afresh)
+
+    def add_build(
+        self, name: str, make_model: Callable[[], DataFrame], afresh: bool = False
+    ) -> Edition:
+        """Add a model with few words per context as the next build, unless it is already stored.
 
-        return self.commit(name, distinct_in_order)
+        With ``afresh``, it becomes the first and only build.
+        """
+
+        def numbered_cells() -> DataFrame:
+            build_no = 1 if afresh else self.next_build_no()
+            return make_model().withColumns({"build_no": F.lit(build_no), "range_no": F.lit(0)})
 
-    def add_build(self, name: str, make_model: Callable[[], DataFrame]) -> Edition:
-        """Add a model with few words per context as the next build, unless it is already stored."""
+        return self._commit(name, numbered_cells, afresh)
 
-        def numbered_in_order() -> DataFrame:
-            numbered = make_model().withColumn("build_no", F.lit(self.next_build_no()))
-            return _in_key_order(numbered, "context")
+    def _commit(self, name: str, make_rows: Callable[[], DataFrame], afresh: bool) -> Edition:
+        if not afresh:
+            return self.commit(name, make_rows)
+        facts = {"name": name, "covers_from": 1}
+        return self.editions.current_if(**facts) or self._append(make_rows(), **facts)
 
-        return self.commit(name, numbered_in_order)
+    def _write(self, rows: DataFrame, edition: Edition) -> None:
+        is_one_context = F.col("range_no") % 2 == 1
+        ranged = rows.repartitionByRange("context", F.when(is_one_context, F.col("word")))
+        stored = self._as_stored(ranged, "range_no")
+        in_order = stored.sortWithinPartitions("range_no", "context", "word")
+        in_order.write.partitionBy("range_no").parquet(edition.path)
 
     def cells_of(self, commit: Edition) -> DataFrame:
         """The cells that one commit wrote, with their ``pos`` in the build if it gave one."""
@@ -94,31 +116,37 @@ class ModelStore(Ledger):
     def compact(self) -> DataFrame:
         """Replace all commits by one that holds only the winning cells, and return those.
 
-        ``n_builds`` counts the builds of each cell that were folded together.
+        ``n_builds`` counts the builds that wrote a cell, also those that were folded in earlier.
         """
         commits = self.live_commits()
-        winners = (
-            self._scan(commits)
-            .groupBy("context", "word")
-            .agg(
-                F.max(F.struct(*_PRECEDENCE, "probability")).alias("newest"),
-                F.count_distinct("build_no").alias("n_builds"),
-            )
-            .select("context", "word", "newest.*", "n_builds")
+        cells = self._scan(commits)
+        builds = F.flatten(F.collect_set(F.coalesce("folded_builds", F.array("build_no"))))
+        winners = cells.groupBy("context", "word").agg(
+            F.max(F.struct(*_PRECEDENCE, "probability")).alias("newest"),
+            F.array_distinct(builds).alias("folded_builds"),
         )
-        edition = self._supersede(commits, _in_key_order(winners, "context", "word"))
-        compacted = self.editions.read_table(edition)
-        return compacted.select("context", "word", "probability", "build_no", "n_builds")
+        winners = winners.select("*", "newest.*", _range_no(cells).alias("range_no"))
+        compacted = self._scan([self._supersede(commits, winners)])
+        n_builds = F.size("folded_builds").cast("long").alias("n_builds")
+        return compacted.select("context", "word", "probability", "build_no", n_builds)
 
 
-def _in_key_order(cells: DataFrame, *range_keys: Column | str) -> DataFrame:
-    return cells.repartitionByRange(*range_keys).sortWithinPartitions("context", "word")
+def _range_no(cells: DataFrame) -> Column:
+    """Ascending numbers: odd ones for the oversized contexts, even ones for what lies between."""
+    if size_bound(cells) <= MAX_FILE_CELLS:
+        return F.lit(0)
+    sizes = cells.groupBy("context").count()
+    oversized = [row.context for row in sizes.where(F.col("count") > MAX_FILE_CELLS).collect()]
+    context, listed = F.col("context"), F.lit(oversized).cast("array<string>")
+    n_before = F.size(F.filter(listed, lambda other: other < context))
+    return 2 * n_before + context.isin(oversized).cast("int")
 
 
 def write_model_store(model: DataFrame, path: str, build_no: int) -> None:
-    """Add a model to the store at ``path`` under a given build number, once."""
-    store = ModelStore(model.sparkSession, path)
-    store.load(f"build {build_no}", model.withColumn("build_no", F.lit(build_no)))
+    """Merge cells into the store at ``path`` under a build number; the same cells only once."""
+    cells = materialize(model.select("context", "word", "probability"))
+    name = f"build {build_no} {content_stamp(cells)}"
+    ModelStore(model.sparkSession, path).load(name, cells.withColumn("build_no", F.lit(build_no)))
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:

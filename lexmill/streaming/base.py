@@ -9,28 +9,15 @@ the commits that are missing.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from threading import Lock
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from lexmill.operators.partitioning import skew_join
-from lexmill.session import temporary_settings
-from lexmill.sources.ledgers import Restriction
-from lexmill.sources.scratch import materialize_measured, scratch_folder, scratch_scope
-
-# State is never evicted, so it lives on disk and only its changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# A stream copies the session's settings as it starts, so streams start one at a time.
-_starting = Lock()
+from lexmill.sources.ledgers import Keys, Ledger
+from lexmill.sources.scratch import materialize, scratch_scope
 
 
 class TableStream(ABC):
@@ -39,9 +26,6 @@ class TableStream(ABC):
     #: The names of the tables whose rows arrive, in the order in which ``start`` takes them.
     inputs: tuple[str, ...]
 
-    #: Whether :meth:`changes` keeps state.
-    is_stateful = True
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -61,15 +45,13 @@ class TableStream(ABC):
     def start(self, *arriving: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often; without that, stop after what has arrived so far."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.changes(*arriving)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
+            .start()
         )
-        with _starting, temporary_settings(self.spark, _STATE_SETTINGS):
-            return writer.start()
 
     def catch_up(self, *arriving: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result table."""
@@ -78,38 +60,25 @@ class TableStream(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            if self.is_stateful:
-                # State advances only if the batch is read in full, even when no commit is missing.
-                path = scratch_folder(self.spark)
-                batch.write.parquet(path)
-                batch = self.spark.read.schema(batch.schema).parquet(path)
             self.apply(batch, batch_id)
 
 
-def sightings(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
-    """Each key that a batch holds, with its ``totals`` so far and whether it ``is_new``.
-
-    Unlike ``dropDuplicates``, this combines copies in each task before they are shuffled.
-    """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *totals)
-
-
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes."""
-    return sightings(rows, rows.columns).where("is_new").drop("is_new")
-
-
-def matching(keys: DataFrame) -> Restriction:
-    """A restriction of any table to the rows that agree with a row of ``keys``.
+class Arrivals(Ledger):
+    """The keys of all rows that a stream has seen, sorted by the first of their columns."""
 
-    The range of the first key column is pushed down, so files outside it are not read.
-    """
-    first = F.col(keys.columns[0])
-    keys, bounds = materialize_measured(keys.distinct(), low=F.min(first), high=F.max(first))
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._keys = StructType.fromDDL(schema).names
+        super().__init__(spark, path, schema, sorted_by=self._keys[0])
 
-    def restrict(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(first.between(F.lit(bounds["low"]), F.lit(bounds["high"])))
-        return skew_join(in_range, keys, keys.columns, "semi").select(*rows.columns)
+    @contextmanager
+    def unseen(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The batch's distinct rows whose keys no earlier batch had.
 
-    return restrict
+        The keys are recorded when the block ends, so until every table has taken the batch, running
+        it again gives the same rows.
+        """
+        rows = materialize(batch.distinct())
+        seen = self.read(Keys(rows.select(*self._keys)))
+        new = materialize(rows.join(seen, self._keys, "anti"))
+        yield new
+        self.commit_batch(batch_id, lambda: new)

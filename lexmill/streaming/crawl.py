@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions import formats
-from lexmill.operators.graph import both_directions
+from lexmill.operators.graph import arc_degrees, both_directions
+from lexmill.operators.partitioning import union_all
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.relevance import term_places
-from lexmill.sources.ledgers import KeyedLedger, Ledger, TotalsLedger
+from lexmill.sources.ledgers import KeyedLedger, Keys, TotalsLedger
 from lexmill.sources.scratch import materialize
 from lexmill.sources.text_files import parse_lines
-from lexmill.streaming.base import TableStream, matching, sightings
+from lexmill.streaming.base import Arrivals, TableStream
 
 
 class IndexStream(TableStream):
     """Keeps ``(term, title, tf, record_id)`` for the newest copy of each title."""
 
     inputs = ("article_lines",)
-    is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -28,12 +28,14 @@ class IndexStream(TableStream):
             f"{folder}/revisions",
             "title string, revision struct<fetched_at timestamp, record_id bigint>",
             {"revision": F.max},
+            sorted_by="title",
         )
         self.index = KeyedLedger(
             spark,
             f"{folder}/index",
             "term string, title string, tf bigint, record_id bigint",
             ["term", "title"],
+            sorted_by="title",
         )
 
     def changes(self, article_lines: DataFrame) -> DataFrame:
@@ -46,11 +48,11 @@ class IndexStream(TableStream):
         self.index.commit_batch(batch_id, lambda: self._changed_entries(newest))
 
     def _changed_entries(self, articles: DataFrame) -> DataFrame:
-        revisions = self.revisions.read(matching(articles.select("title")))
+        revisions = self.revisions.read(Keys(articles.select("title")))
         current = articles.join(revisions, ["title", "revision"], "semi")
         occurrences = term_places(current, "title", "record_id").dropna(subset="term")
         entries = occurrences.groupBy("term", "title", "record_id").agg(F.count("*").alias("tf"))
-        return self.index.difference(self.index.read(matching(current.select("title"))), entries)
+        return self.index.difference(self.index.read(Keys(current.select("title"))), entries)
 
     def result(self) -> DataFrame:
         return self.index.read()
@@ -63,7 +65,7 @@ class LinkStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.arcs = Ledger(spark, f"{folder}/arcs", "src string, dst string")
+        self.arcs = Arrivals(spark, f"{folder}/arcs", "src string, dst string")
         self.degrees = TotalsLedger(
             spark,
             f"{folder}/degrees",
@@ -72,18 +74,13 @@ class LinkStream(TableStream):
         )
 
     def changes(self, arc_lines: DataFrame) -> DataFrame:
-        edges = parse_lines(arc_lines, formats.ARCS, "drop")
-        return sightings(edges, ["src", "dst"], F.min("crawled_at").alias("first_seen_at"))
+        return parse_lines(arc_lines, formats.ARCS, "drop")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.arcs.commit_batch(batch_id, lambda: batch.where("is_new"))
-        ends = both_directions(batch, "is_new", "first_seen_at")
-        additions = ends.groupBy(F.col("src").alias("vertex")).agg(
-            F.count_if(F.col("is_new") & F.col("is_forward")).alias("out_degree"),
-            F.count_if(F.col("is_new") & ~F.col("is_forward")).alias("in_degree"),
-            F.min("first_seen_at").alias("first_seen_at"),
-        )
-        self.degrees.commit_batch(batch_id, lambda: additions)
+        ends = both_directions(batch, "crawled_at").groupBy(F.col("src").alias("vertex"))
+        sightings = ends.agg(F.min("crawled_at").alias("first_seen_at"))
+        with self.arcs.unseen(batch.select("src", "dst"), batch_id) as arcs:
+            self.degrees.commit_batch(batch_id, lambda: union_all(arc_degrees(arcs), sightings))
 
     def result(self) -> DataFrame:
         return self.degrees.read()

@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 from lexmill.functions import formats, text
 from lexmill.operators import ngrams, suggestions
 from lexmill.operators.language_model import model_from_counts
-from lexmill.operators.partitioning import skew_join, union_all
-from lexmill.sources.ledgers import KeyedLedger, Ledger, TotalsLedger
+from lexmill.operators.partitioning import skew_join
+from lexmill.sources.ledgers import KeyedLedger, Keys, Ledger, TotalsLedger
 from lexmill.sources.scratch import materialize
 from lexmill.sources.text_files import parse_lines
-from lexmill.streaming.base import TableStream, first_arrivals, matching
+from lexmill.streaming.base import Arrivals, TableStream
 
 
 class PhraseCountStream(TableStream):
     """Keeps ``(phrase, n, cnt, first_loaded_at)`` current as book lines arrive.
 
-    There are about as many phrases as there is text, so they are not held in stream state as well.
     Each batch appends its own counts, and the table adds them up.
     """
 
     inputs = ("book_lines",)
-    is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -52,40 +50,46 @@ class ModelStream(TableStream):
     """Keeps the model, ``(context, word, probability, pos)``, current as count lines arrive.
 
     Only the contexts that a batch touches are rebuilt, and only the cells that differ are written.
+    A count is stored under both contexts that need it: its phrase, and the phrase's leading words.
     """
 
     inputs = ("count_lines",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.lines = Arrivals(spark, f"{folder}/lines", "run_id bigint, line string")
         self.counts = TotalsLedger(
-            spark, f"{folder}/counts", "phrase string, cnt bigint", {"cnt": F.sum}
+            spark,
+            f"{folder}/counts",
+            "context string, phrase string, cnt bigint",
+            {"cnt": F.sum},
+            sorted_by="context",
         )
         self.model = KeyedLedger(
             spark,
             f"{folder}/model",
             "context string, word string, probability double, pos int",
             ["context", "word"],
+            sorted_by="context",
         )
 
     def changes(self, count_lines: DataFrame) -> DataFrame:
-        valid = count_lines.where(formats.PHRASE_COUNTS.is_valid())
-        return parse_lines(first_arrivals(valid), formats.PHRASE_COUNTS, "drop")
+        return count_lines.where(formats.PHRASE_COUNTS.is_valid())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.commit_batch(batch_id, lambda: batch)
-        self.model.commit_batch(batch_id, lambda: self._changed_cells(batch))
-
-    def _changed_cells(self, batch: DataFrame) -> DataFrame:
-        itself, its_context = F.col("phrase"), text.leading_words("phrase")
-        has_context = itself.contains(" ")
-        touched = matching(batch.select(F.explode(F.array(itself, its_context)).alias("context")))
-        as_contexts = self.counts.read(lambda rows: touched(rows.withColumn("context", itself)))
-        as_cells = self.counts.read(
-            lambda rows: touched(rows.where(has_context).withColumn("context", its_context))
-        )
-        counts = union_all(as_contexts, as_cells).drop("context").distinct()
-        return self.model.difference(self.model.read(touched), touched(model_from_counts(counts)))
+        itself = F.col("phrase")
+        contexts = F.array(itself, F.when(itself.contains(" "), text.leading_words(itself)))
+        with self.lines.unseen(batch, batch_id) as lines:
+            counts = parse_lines(lines, formats.PHRASE_COUNTS, "drop")
+            counts = counts.withColumn("context", F.explode(contexts)).dropna(subset="context")
+            self.counts.commit_batch(batch_id, lambda: counts)
+            self.model.commit_batch(batch_id, lambda: self._changed_cells(counts))
+
+    def _changed_cells(self, added: DataFrame) -> DataFrame:
+        touched = Keys(added.select("context"))
+        counts = self.counts.read(touched).drop("context").distinct()
+        rebuilt = touched.select(model_from_counts(counts))
+        return self.model.difference(self.model.read(touched), rebuilt)
 
     def result(self) -> DataFrame:
         return self.model.read()
@@ -100,12 +104,13 @@ class AnswerStream(TableStream):
         super().__init__(spark, folder)
         lists = suggestions.suggestion_lists(model)
         self._lists = materialize(lists.withColumn("suggestions", F.col("suggestions.label")))
+        self.prompts = Arrivals(spark, f"{folder}/prompts", "prompt_id bigint")
         self.answers = Ledger(
             spark, f"{folder}/answers", "prompt_id bigint, status string, suggestions array<string>"
         )
 
     def changes(self, prompts: DataFrame) -> DataFrame:
-        return first_arrivals(suggestions.classify_prompts(prompts, suggestions.BOX_MIN_LENGTH))
+        return suggestions.classify_prompts(prompts, suggestions.BOX_MIN_LENGTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         status = (
@@ -114,9 +119,10 @@ class AnswerStream(TableStream):
             .otherwise("hit")
         )
         answer = {"status": status, "suggestions": F.coalesce("suggestions", F.array())}
-        self.answers.commit_batch(
-            batch_id, lambda: skew_join(batch, self._lists, "context", "left").withColumns(answer)
-        )
+        with self.prompts.unseen(batch, batch_id) as new:
+            self.answers.commit_batch(
+                batch_id, lambda: skew_join(new, self._lists, "context", "left").withColumns(answer)
+            )
 
     def result(self) -> DataFrame:
         return self.answers.read()

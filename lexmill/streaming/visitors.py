@@ -13,8 +13,8 @@ from lexmill.functions.dates import MINUTE, SECOND, slot_of
 from lexmill.operators.partitioning import union_all
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.suggestions import classify_prompts
-from lexmill.sources.ledgers import KeyedLedger, Ledger, TotalsLedger
-from lexmill.streaming.base import TableStream, first_arrivals, matching
+from lexmill.sources.ledgers import KeyedLedger, Keys, Ledger, TotalsLedger
+from lexmill.streaming.base import Arrivals, TableStream
 
 # Trend windows start every step, last two steps and rank three prompts.
 TREND_STEP = 30 * MINUTE
@@ -36,24 +36,29 @@ class TrendStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = "window_no bigint, context string, n_prompts bigint"
-        self.counts = TotalsLedger(spark, f"{folder}/counts", columns, {"n_prompts": F.sum})
+        keys = ["window_no", "context"]
+        self.prompts = Arrivals(spark, f"{folder}/prompts", "prompt_id bigint")
+        self.counts = TotalsLedger(
+            spark, f"{folder}/counts", columns, {"n_prompts": F.sum}, sorted_by="window_no"
+        )
         self.leaders = KeyedLedger(
-            spark, f"{folder}/leaders", f"{columns}, pos int", ["window_no", "context"]
+            spark, f"{folder}/leaders", f"{columns}, pos int", keys, sorted_by="window_no"
         )
 
     def changes(self, prompts: DataFrame) -> DataFrame:
-        typed = classify_prompts(prompts, 0, ["requested_at"]).where(F.col("context") != "")
-        step = slot_of(F.unix_micros("requested_at"), TREND_STEP)
-        windows = F.explode(F.sequence(step - STEPS_PER_WINDOW + 1, step)).alias("window_no")
-        return first_arrivals(typed).select(windows, "context")
+        return classify_prompts(prompts, 0, ["requested_at"]).where(F.col("context") != "")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("window_no", "context").agg(F.count("*").alias("n_prompts"))
-        self.counts.commit_batch(batch_id, lambda: counts)
-        self.leaders.commit_batch(batch_id, lambda: self._changed_leaders(batch))
+        step = slot_of(F.unix_micros("requested_at"), TREND_STEP)
+        windows = F.explode(F.sequence(step - STEPS_PER_WINDOW + 1, step)).alias("window_no")
+        with self.prompts.unseen(batch, batch_id) as prompts:
+            typed = prompts.select(windows, "context")
+            counts = typed.groupBy("window_no", "context").agg(F.count("*").alias("n_prompts"))
+            self.counts.commit_batch(batch_id, lambda: counts)
+            self.leaders.commit_batch(batch_id, lambda: self._changed_leaders(typed))
 
     def _changed_leaders(self, batch: DataFrame) -> DataFrame:
-        touched = matching(batch.select("window_no"))
+        touched = Keys(batch.select("window_no"))
         order = [F.desc("n_prompts"), "context"]
         leaders = top_per_group(self.counts.read(touched), ["window_no"], order, TREND_PLACES)
         return self.leaders.difference(self.leaders.read(touched), leaders)
@@ -102,29 +107,30 @@ class SessionStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.prompts = Arrivals(spark, f"{folder}/prompts", "prompt_id bigint")
         self.sessions = KeyedLedger(
             spark,
             f"{folder}/sessions",
             "visitor_id bigint, started_at timestamp, n_prompts bigint, "
             "last struct<requested_at timestamp, prompt_id bigint, prompt string>",
             ["visitor_id", "started_at"],
+            sorted_by="visitor_id",
         )
 
     def changes(self, prompts: DataFrame) -> DataFrame:
         known = prompts.where(F.col("visitor_id").isNotNull())
-        return first_arrivals(known.select("prompt_id", "visitor_id", "requested_at", "prompt"))
+        return known.select("prompt_id", "visitor_id", "requested_at", "prompt")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.sessions.commit_batch(batch_id, lambda: self._changed_sessions(batch))
+        with self.prompts.unseen(batch, batch_id) as prompts:
+            self.sessions.commit_batch(batch_id, lambda: self._changed_sessions(prompts))
 
     def _changed_sessions(self, batch: DataFrame) -> DataFrame:
-        same_visitors = matching(batch.select("visitor_id"))
+        same_visitors = Keys(batch.select("visitor_id"))
         earliest = batch.agg(F.min(F.unix_micros("requested_at"))).scalar()
         # A session's end only moves later, so this never keeps a version and drops a newer one.
         in_reach = F.unix_micros("last.requested_at") >= earliest - SESSION_GAP
-        stored = self.sessions.read(
-            lambda rows: same_visitors(rows.where(in_reach | F.col("is_deleted")))
-        )
+        stored = self.sessions.read(same_visitors, where=in_reach | F.col("is_deleted"))
         return self.sessions.difference(stored, extend_sessions(stored, batch))
 
     def result(self) -> DataFrame:
@@ -167,10 +173,12 @@ class AttributionStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.ids = Arrivals(spark, f"{folder}/ids", "event_id bigint, is_search boolean")
         self.events = Ledger(
             spark,
             f"{folder}/events",
             "slot bigint, visitor_id bigint, at bigint, is_search boolean, event_id bigint",
+            sorted_by="slot",
         )
         self.searches = TotalsLedger(
             spark,
@@ -186,16 +194,16 @@ class AttributionStream(TableStream):
 
         typed = events(prompts.dropna(subset="visitor_id"), "prompt_id", "requested_at", False)
         searched = events(searches, "search_id", "searched_at", True)
-        both = first_arrivals(union_all(typed, searched))
-        return both.withColumn("slot", slot_of(F.col("at"), LEAD_TIME))
+        return union_all(typed, searched).withColumn("slot", slot_of(F.col("at"), LEAD_TIME))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.commit_batch(batch_id, lambda: batch.dropna(subset="visitor_id"))
-        self.searches.commit_batch(batch_id, lambda: self._recounted_searches(batch))
+        with self.ids.unseen(batch, batch_id) as events:
+            self.events.commit_batch(batch_id, lambda: events.dropna(subset="visitor_id"))
+            self.searches.commit_batch(batch_id, lambda: self._recounted_searches(events))
 
     def _recounted_searches(self, batch: DataFrame) -> DataFrame:
         slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-        nearby = self.events.read(matching(batch.select(slots, "visitor_id")))
+        nearby = self.events.read(Keys(batch.select(slots, "visitor_id")))
         anonymous = batch.where(F.col("visitor_id").isNull())
         unled = anonymous.selectExpr("event_id AS search_id", "0L AS n_prompts")
         return union_all(_leading_prompts(nearby), unled)

@@ -14,7 +14,7 @@ from lexmill.session import temporary_settings
 from lexmill.sources.editions import Editions, load_table, resolve
 from lexmill.sources.model_store import ModelStore
 from lexmill.sources.tables import table_path
-from tests.rows import pairs, stored_rows, text_folder, tuples
+from tests.rows import pairs, stored_rows, text_folder, tuples, write_tables
 from tests.stopping import stopped_at_commit
 
 BOOK = ["The cat sat.", "the cat sat", "THE CAT SAT!", "the cat ran"]
@@ -37,7 +37,7 @@ def _n_finished(spark, path) -> int:
 
 
 def _parts(spark, path) -> list[Path]:
-    return sorted(Path(resolve(spark, str(path))).glob("part-*"))
+    return sorted(Path(resolve(spark, str(path))).rglob("part-*"))
 
 
 def _keys_per_file(spark, path, *keys: str) -> list[list[tuple]]:
@@ -106,13 +106,60 @@ def test_bulk_load_writes_sorted_disjoint_ranges_once(spark, tmp_path, many_file
     assert all(earlier[-1][0] < later[0][0] for earlier, later in pairwise(files))
 
 
-def test_bulk_load_spreads_a_hot_context_over_files(spark, tmp_path, many_files, nothing_is_small):
-    lines = [f"context {i % 2 and i}\tword{i}_0.5" for i in range(800)]
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_an_oversized_context_is_a_range_of_its_own(
+    spark, tmp_path, many_files, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("lexmill.sources.model_store.MAX_FILE_CELLS", 200)
+    lines = [f"context {i if i % 2 else 400}\tword{i}_0.5" for i in range(800)]
     store_dir = str(tmp_path / "store")
-    prediction.bulk_load_model(spark, text_folder(tmp_path / "staging", *lines), store_dir)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        prediction.bulk_load_model(spark, text_folder(tmp_path / "staging", *lines), store_dir)
     files = _keys_per_file(spark, store_dir, "context", "word")
     keys = [key for file in files for key in file]
     assert len(keys) == 800 and keys == sorted(keys) and max(map(len, files)) < 150
+    for part, file in zip(_parts(spark, store_dir), files, strict=True):
+        is_own_range = part.parent.name == "range_no=1"
+        assert {context == "context 400" for context, _ in file} == {is_own_range}
+
+
+def test_the_chain_answers_only_from_its_latest_books_and_settings(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {"prompt_log": [(1, 1, "when")]})
+
+    def words(followers: str, **settings) -> str:
+        books_dir = text_folder(tmp_path / followers, *[f"when {word}" for word in followers] * 3)
+        paths = (books_dir, table_path(data_dir, "prompt_log"), str(tmp_path / "work"))
+        answers = prediction.text_to_suggestions(spark, *paths, **settings)
+        return "".join(word for _, word, _, _ in tuples(answers))
+
+    in_turn = [words("abc"), words("xy"), words("xy", top_n=1), words("xy")]
+    assert in_turn == ["abc", "xy", "x", "xy"]
+
+
+def test_staging_again_with_a_higher_threshold_leaves_no_earlier_cell(spark, tmp_path):
+    counts_dir = text_folder(tmp_path / "counts", "a\t40", "a b\t20", "a c\t3")
+    folders = (counts_dir, str(tmp_path / "staging"), str(tmp_path / "store"))
+    assert prediction.stage_and_load_model(spark, *folders).count() == 2
+    again = prediction.stage_and_load_model(spark, *folders, threshold=10)
+    assert tuples(again) == [("a", "b", 0.5, 1)]
+
+
+def test_files_that_are_copied_again_add_nothing_twice(spark, tmp_path):
+    table_dir = str(tmp_path / "table")
+    for upload in (tmp_path / "first", tmp_path / "second"):
+        prediction.import_counts(spark, text_folder(upload / "counts", "rare\t2"), table_dir)
+        books_dir = text_folder(upload / "books", "rare", "rare", "rare")
+        assert tuples(prediction.add_delivery(spark, books_dir, table_dir)) == [("rare", 2, 3, 5)]
+
+
+def test_the_pointer_names_the_latest_important_pages(spark, empty_dir, tmp_path):
+    out = tmp_path / "out"
+    for k, arcs in [(3, ["a b", "b c", "c a"]), (2, ["x z", "y z", "z z"])]:
+        paths = (text_folder(tmp_path / "arcs", *arcs), table_path(empty_dir, "page_titles"))
+        links.publish_important_pages(spark, *paths, str(out), k=k)
+    parts = sorted((out / (out / "_CURRENT").read_text()).glob("part-*"))
+    lines = [line.split("\t") for part in parts for line in part.read_text().splitlines()]
+    assert [(vertex, round(float(rank), 9)) for vertex, rank in lines] == [("z", 2.7), ("x", 0.15)]
 
 
 def test_repeating_an_upsert_changes_nothing(spark, books_dir, tmp_path):

@@ -11,11 +11,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lexmill.session import temporary_settings
 from lexmill.sources.editions import Editions, load_table, resolve, save_table
-from lexmill.sources.folders import fingerprint
-from lexmill.sources.ledgers import KeyedLedger, TotalsLedger
+from lexmill.sources.folders import Folder, fingerprint
+from lexmill.sources.ledgers import KeyedLedger, Keys, Ledger, TotalsLedger
 from lexmill.sources.model_store import ModelStore, read_model, write_model_store
-from lexmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from lexmill.sources.scratch import (
+    CHECKPOINT_SETTING,
+    Successor,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.rows import pairs, text_folder, tuples
 
 CELLS = "context string, word string, probability double"
@@ -33,6 +40,13 @@ def test_a_scope_removes_only_its_own_tables_from_the_shared_folder(spark):
     assert before.exists() and not inside.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = Successor()
+    first, _ = states.store(spark.range(3))
+    second, _ = states.store(first.where("id > 1"))
+    assert tuples(second) == [(2,)] and not _first_file(first).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -89,6 +103,44 @@ def test_a_deleted_row_stays_deleted_through_merging(spark, frame, tmp_path, eag
         assert pairs(ledger.read()) == state
 
 
+def test_manifests_that_were_merged_away_are_not_read(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, str(tmp_path), "key string")
+    for facts in [{}] * 20 + [{"covers_from": 2}, {}]:
+        ledger.editions.publish(lambda _: None, **facts)
+    opened, read_json = [], Folder.read_json
+    monkeypatch.setattr(Folder, "read_json", lambda *call: opened.append(call) or read_json(*call))
+    monkeypatch.delattr(Folder, "names")
+    assert [commit.number for commit in ledger.live_commits()] == [22, 21, 1] and len(opened) == 3
+
+
+@pytest.mark.parametrize("pointer", ["", "edition-000001"])
+def test_a_pointer_left_behind_by_a_stop_hides_no_edition(spark, tmp_path, pointer):
+    output = Editions(spark, str(tmp_path))
+    for _ in range(3):
+        output.publish(lambda _: None)
+    Folder(spark, str(tmp_path)).write_text("_CURRENT", pointer)
+    assert output.current().number == 3
+
+
+def test_a_few_keys_open_few_files_of_a_large_table(spark, frame, tmp_path, eager_merging):
+    ledger = TotalsLedger(spark, str(tmp_path), "key string, n bigint", {"n": F.sum}, "key")
+    rows = spark.range(5000).selectExpr("string(id) AS key", "id AS n")
+    wide = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, wide):
+        for batch in range(3):
+            ledger.commit_batch(batch, lambda: rows)
+    found = ledger.read(Keys(frame("key string", ["0", "3333", "999", "absent", None])))
+    assert pairs(found) == {"0": 0, "3333": 9999, "999": 2997}
+    opened = set(found.inputFiles()) & set(ledger.read().inputFiles())
+    assert (len(opened), len(ledger.read().inputFiles())) == (6, 80)
+
+
+def test_other_cells_under_a_stored_build_number_are_merged(spark, frame, tmp_path):
+    for word in ("sat", "ran", "sat"):
+        write_model_store(frame(CELLS, [("cat", word, 0.5)]), str(tmp_path), 1)
+    assert tuples(ModelStore(spark, str(tmp_path)).changes().select("word")) == [("ran",), ("sat",)]
+
+
 def test_store_overwrites_cell_by_cell(spark, frame, tmp_path):
     first = frame(CELLS, [("the cat", "sat", 0.4), ("the cat", "ran", 0.4)])
     write_model_store(first, str(tmp_path), 1)
@@ -100,7 +152,8 @@ def test_store_overwrites_cell_by_cell(spark, frame, tmp_path):
     assert tuples(reader) == newest
     assert tuples(store.read_as_of(1).drop("build_no")) == tuples(first)
 
-    assert pairs(store.compact().select("word", "n_builds")) == {"ran": 1, "sat": 3}
+    for _ in range(2):
+        assert pairs(store.compact().select("word", "n_builds")) == {"ran": 1, "sat": 3}
     assert len(store.live_commits()) == 1 and store.next_build_no() == 4
     assert tuples(store.read()) == tuples(reader) == newest
 

@@ -26,11 +26,11 @@ def _deliver(folder: Path, table: str, rows: list[tuple]) -> str:
 
 
 @pytest.mark.parametrize(
-    ("follow", "tables", "n_ledgers", "sql"),
+    ("follow", "tables", "commit", "sql"),
     [
         (streams.follow_books, ["book_lines"], 1, "LIVE_PHRASE_COUNTS"),
         (streams.follow_counts, ["count_lines"], 2, "LIVE_MODEL"),
-        (streams.follow_prompts, ["prompt_log"], 1, "LIVE_ANSWERS"),
+        (streams.follow_prompts, ["prompt_log"], 2, "LIVE_ANSWERS"),
         (streams.follow_trends, ["prompt_log"], 2, "LIVE_TRENDS"),
         (streams.follow_sessions, ["prompt_log"], 1, "LIVE_SESSIONS"),
         (streams.follow_searches, ["prompt_log", "search_log"], 2, "LIVE_ATTRIBUTION"),
@@ -38,8 +38,8 @@ def _deliver(folder: Path, table: str, rows: list[tuple]) -> str:
         (streams.follow_links, ["arc_lines"], 2, "LIVE_DEGREES"),
     ],
 )
-def test_a_stop_before_a_batchs_last_commit_loses_and_repeats_nothing(
-    spark, awkward_dir, tmp_path, follow, tables, n_ledgers, sql
+def test_a_stop_between_a_batchs_commits_loses_and_repeats_nothing(
+    spark, awkward_dir, tmp_path, follow, tables, commit, sql
 ):
     rows, folders = awkward_rows(), [str(tmp_path / "stream")]
     if follow is streams.follow_prompts:
@@ -47,7 +47,7 @@ def test_a_stop_before_a_batchs_last_commit_loses_and_repeats_nothing(
         prediction.import_store(spark, table_path(awkward_dir, "model_cells"), folders[0])
 
     inboxes = [_deliver(tmp_path, table, rows[table][::2]) for table in tables]
-    with stopped_at_commit(n_ledgers):
+    with stopped_at_commit(commit):
         follow(spark, *inboxes, *folders)
     for table in tables:
         _deliver(tmp_path, table, rows[table][1::2])
@@ -66,6 +66,8 @@ def test_a_late_prompt_joins_two_sessions(spark, tmp_path):
     )
     sessions = [tuples(result.select("n_prompts", "last_prompt")) for result in results]
     assert sessions == [[(1, "at 0"), (1, "at 10")], [(3, "at 10")]]
+    remembered = spark.read.parquet(f"{tmp_path}/stream/prompts/edition-*").drop("commit_no")
+    assert tuples(remembered) == [(0,), (5,), (10,)]
 
 
 def test_a_displaced_word_leaves_the_served_model(spark, tmp_path):
