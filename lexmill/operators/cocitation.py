@@ -1,10 +1,11 @@
 """Pages that the same sources link to.
 
 Pairing up a source's targets costs the square of its out-degree, which a site index cannot afford.
-So the longest lists are never paired up. Each gets one bit, and a target carries the mask of the
-long lists that name it; two targets share as many of them as their masks share bits. Targets with
-equal masks are interchangeable apart from their names, so only the first few of each mask can be
-anyone's best partner by long lists alone. The result is exact.
+So only short lists are paired up. Targets that the same long lists name are of one *kind*, and are
+interchangeable there apart from their names; only the first few of each kind can be anyone's best
+partner by long lists alone. A kind first finds a floor for its last place among a few likely
+partners. A better partner must be on one of its shorter lists, so the longest are not read at all.
+The result is exact, however many lists are long.
 """
 
 from __future__ import annotations
@@ -13,59 +14,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.graph import distinct_edges
-from lexmill.operators.partitioning import fan_out_join, skew_join, spread, union_all
-from lexmill.operators.ranking import Order, top_overall, top_per_group
+from lexmill.operators.partitioning import costly_join, fan_out_join, skew_join, spread, union_all
+from lexmill.operators.ranking import Order, number_within, top_per_group
 from lexmill.sources.scratch import materialize
 
-# Lists with more targets than this are long. The longest get the non-sign bits of a 64-bit mask.
+# Lists with more targets than this are long.
 LONG_LIST = 200
-MASK_BITS = 63
+
+_KIND_PAIR = ["kind", "other_kind"]
 
 
 def _most_shared_first() -> Order:
     return [F.desc("n_shared"), "other_vertex"]
 
 
-def _common_bits() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
-
-
-def _partners_on_short_lists(arcs: DataFrame, min_shared: int) -> DataFrame:
-    """Full counts for the pairs that share at least one of the ``(src, vertex, mask)`` lists."""
-    return (
-        fan_out_join(spread(arcs), arcs.toDF("src", "other_vertex", "other_mask"), ["src"])
-        .where(F.col("vertex") < F.col("other_vertex"))
-        .groupBy("vertex", "other_vertex")
-        .agg((F.count("*") + F.max(F.bit_count(_common_bits()))).alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
-        .selectExpr(
-            "stack(2, vertex, other_vertex, other_vertex, vertex) AS (vertex, other_vertex)",
-            "n_shared",
-        )
+def _kind() -> Column:
+    """The number of a target's long lists and a digest of them, or null if it is on none."""
+    n_lists, second_hash = F.count("list_hash"), F.when(F.isnotnull("list_hash"), F.hash("src"))
+    name = F.format_string("%012d %x %x", n_lists, F.bit_xor("list_hash"), F.bit_xor(second_hash))
+    return F.when(n_lists > 0, name)
+
+
+def _long_lists_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(kind, other_kind, n_long)`` for those of the pairs that share any ``(src, kind)`` list.
+
+    A kind starts with its number of lists, so the lesser of two has the fewer to look up.
+    """
+    distinct = pairs.select(*_KIND_PAIR).dropna().distinct()
+    sides = {"fewer": F.least(*_KIND_PAIR), "more": F.greatest(*_KIND_PAIR)}
+    distinct = materialize(distinct.withColumns(sides))
+    asked = fan_out_join(spread(distinct), entries.toDF("src", "fewer"), ["fewer"])
+    shared = costly_join(asked, entries.toDF("src", "more"), ["src", "more"], "semi")
+    return materialize(shared.groupBy(*_KIND_PAIR).agg(F.count("*").alias("n_long")))
+
+
+def _partners_on_short_lists(arcs: DataFrame, entries: DataFrame, min_shared: int) -> DataFrame:
+    """Full counts for the pairs that share at least one of the ``(src, vertex, kind)`` lists."""
+    targets = F.sort_array(F.collect_list(F.struct("vertex", "kind"))).alias("targets")
+    lists = spread(materialize(arcs.groupBy("src").agg(targets).where(F.size("targets") > 1)))
+    later = F.slice("targets", F.col("place") + 2, F.size("targets"))
+    has_kinds = F.col("kind").isNotNull() & F.col("other_kind").isNotNull()
+    pairs = materialize(
+        lists.select("targets", F.posexplode("targets").alias("place", "first"))
+        .select("first.*", F.inline(later).alias("other_vertex", "other_kind"))
+        .groupBy("vertex", "other_vertex", *_KIND_PAIR)
+        .agg(F.count("*").alias("n_short"))
+        .where(has_kinds | (F.col("n_short") >= min_shared))
+    )
+    counted = skew_join(pairs, _long_lists_shared(pairs, entries), _KIND_PAIR, "left")
+    return counted.selectExpr(
+        "stack(2, vertex, other_vertex, other_vertex, vertex) AS (vertex, other_vertex)",
+        "n_short + coalesce(n_long, 0) AS n_shared",
     )
 
 
-def _partners_on_long_lists(masks: DataFrame, k: int, min_shared: int) -> DataFrame:
+def _partners_on_long_lists(
+    kinds: DataFrame, entries: DataFrame, k: int, min_shared: int
+) -> DataFrame:
     """At least the ``k`` best partners of each vertex if only long lists counted."""
+    leaders = top_per_group(kinds, ["kind"], ["vertex"], k + 1).select("kind", "vertex")
+    leaders = materialize(leaders.toDF("other_kind", "other_vertex"))
+    others = entries.toDF("src", "other_kind")
 
-    def per_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)))
-        return rows.withColumn("bit", bits).where(F.getbit(mask, "bit") == 1)
-
-    masks = masks.where(F.bit_count("mask") >= min_shared)
-    leaders = materialize(top_per_group(masks, ["mask"], ["vertex"], k + 1))
-    kinds = per_bit(leaders.where(F.col("pos") == 1).select("mask"), "mask")
-    others = leaders.select("vertex", "mask").toDF("other_vertex", "other_mask")
-    others = per_bit(others, "other_mask")
-    lowest_common_bit = _common_bits().bitwiseAND(-_common_bits())
-    overlaps = (
-        fan_out_join(kinds, materialize(others), ["bit"])
-        .where(F.getbit(lowest_common_bit, "bit") == 1)
-        .select("mask", "other_vertex", F.bit_count(_common_bits()).alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
-    )
-    best = materialize(top_per_group(overlaps, ["mask"], _most_shared_first(), k + 1))
-    return skew_join(masks, best, "mask").where(F.col("vertex") != F.col("other_vertex"))
+    def best_among(lists: DataFrame, members: DataFrame) -> DataFrame:
+        shared = _long_lists_shared(fan_out_join(spread(lists), members, ["src"]), entries)
+        partners = skew_join(shared.withColumnRenamed("n_long", "n_shared"), leaders, "other_kind")
+        return materialize(top_per_group(partners, ["kind"], _most_shared_first(), k + 1))
+
+    sized = skew_join(entries, materialize(entries.groupBy("src").count()), "src")
+    shortest_first = materialize(number_within(materialize(sized), ["kind"], ["count", "src"]))
+    likely = materialize(top_per_group(others, ["src"], [F.desc("other_kind")], k + 1))
+    floors = best_among(shortest_first.where("pos = 1").drop("pos"), likely)
+    floors = floors.where(F.col("pos") == k + 1).select("kind", "n_shared")
+
+    n_lists = F.substring_index("kind", " ", 1).cast("long")
+    is_needed = F.col("pos") <= n_lists - F.greatest("n_shared", F.lit(min_shared)) + 1
+    needed = skew_join(shortest_first, floors, "kind", "left").where(is_needed)
+    best = best_among(materialize(needed.select("src", "kind")), others)
+    return skew_join(kinds, best, "kind").where(F.col("vertex") != F.col("other_vertex"))
 
 
 def cocited_pages(
@@ -73,23 +99,18 @@ def cocited_pages(
 ) -> DataFrame:
     """``(vertex, other_vertex, n_shared, pos)``: the ``k`` targets most often linked with each."""
     arcs = materialize(distinct_edges(edges).withColumnRenamed("dst", "vertex"))
-    lengths = arcs.groupBy("src").count().where(F.col("count") > long_list)
-    longest = top_overall(lengths, [F.desc("count"), "src"], MASK_BITS)
-    longest = F.broadcast(materialize(longest.selectExpr("src", "shiftleft(1L, pos - 1) AS flag")))
-    masks = materialize(
-        arcs.join(longest, "src", "left")
-        .groupBy("vertex")
-        .agg(F.coalesce(F.bit_or("flag"), F.lit(0)).alias("mask"), F.count("*").alias("in_degree"))
-        .where(F.col("in_degree") >= min_shared)
-        .drop("in_degree")
-    )
-    short_lists = skew_join(arcs.join(longest, "src", "anti"), masks, "vertex")
-    paired = _partners_on_short_lists(
-        materialize(short_lists.select("src", "vertex", "mask")), min_shared
-    )
+    long_lists = arcs.groupBy("src").count().where(F.col("count") > long_list)
+    long_lists = materialize(long_lists.select("src", F.xxhash64("src").alias("list_hash")))
+    marked = skew_join(arcs, long_lists, "src", "left")
+    vertices = marked.groupBy("vertex").agg(_kind().alias("kind"), F.count("*").alias("in_degree"))
+    vertices = materialize(vertices.where(F.col("in_degree") >= min_shared))
+    marked = materialize(skew_join(marked, vertices, "vertex", load=arcs))
+
+    entries = materialize(marked.dropna(subset="list_hash").select("src", "kind").distinct())
+    paired = _partners_on_short_lists(marked.where(F.isnull("list_hash")), entries, min_shared)
     candidates = union_all(
         top_per_group(paired, ["vertex"], _most_shared_first(), k),
-        _partners_on_long_lists(masks, k, min_shared),
-    )
+        _partners_on_long_lists(vertices.dropna(), entries, k, min_shared),
+    ).where(F.col("n_shared") >= min_shared)
     partners = candidates.groupBy("vertex", "other_vertex").agg(F.max("n_shared").alias("n_shared"))
     return top_per_group(partners, ["vertex"], _most_shared_first(), k)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexmill.operators.components import describe_groups
 from lexmill.operators.graph import both_directions, distinct_edges
 from lexmill.operators.partitioning import PinnedTable, skew_join, union_all
-from lexmill.sources.scratch import materialize, materialize_measured
+from lexmill.sources.scratch import Successor, materialize, materialize_measured
 
 # One vertex in this many sits out each iteration, or neighbours would swap labels for ever.
 RESTING_ONE_IN = 5
@@ -41,14 +41,14 @@ def _choices(links: PinnedTable, members: DataFrame, n_ends: int) -> DataFrame:
 def link_communities(
     edges: DataFrame,
     pages: DataFrame | None = None,
-    max_iterations: int = 30,
+    max_iterations: int = 500,
     restless_share: float = 0.01,
 ) -> DataFrame:
     """``(vertex, community, n_vertices, inner_share, density)``, ignoring link direction.
 
     Vertices keep moving to the neighbouring community that raises modularity most (Barber and
     Clark, 2009), until at most ``restless_share`` of them would. Unlike a majority vote, this does
-    not let the front page pull everything together.
+    not let the front page pull everything together. Not settling in ``max_iterations`` is an error.
 
     A community is named by its smallest vertex. ``inner_share`` is the share of its members' links
     that stay inside, and ``density`` the share of its pairs that are linked. Link farms score high
@@ -65,9 +65,10 @@ def link_communities(
     n_ends = graph["n_ends"] or 1
     members = vertices.withColumn("label", F.col("vertex"))
     links = skew_join(ends.where(is_link), vertices.toDF("dst", "degree"), "dst")
+    states = Successor()
     with PinnedTable(links, "src", load=ends) as pinned:
         for iteration in range(max_iterations + 1):
-            choices, measured = materialize_measured(
+            choices, measured = states.store(
                 _choices(pinned, members, n_ends),
                 n_restless=F.count_if(F.col("best") != F.col("label")),
             )
@@ -76,6 +77,8 @@ def link_communities(
             rests = F.pmod(F.xxhash64("vertex", F.lit(iteration)), F.lit(RESTING_ONE_IN)) == 0
             label = F.when(rests, F.col("label")).otherwise(F.col("best"))
             members = choices.select("vertex", "degree", label.alias("label"))
+        else:
+            raise RuntimeError(f"the communities did not settle in {max_iterations} iterations")
     size = F.count("*").cast("double")
     return describe_groups(
         choices,

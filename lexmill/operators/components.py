@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators import kernels
 from lexmill.operators.graph import arc_degrees, both_directions, distinct_edges
-from lexmill.operators.partitioning import PinnedTable, skew_join, union_all
-from lexmill.sources.scratch import materialize, materialize_measured
+from lexmill.operators.partitioning import PinnedTable, is_small, skew_join, union_all
+from lexmill.sources.scratch import Successor, materialize, materialize_measured
 
-# A leftover piece with at most this many arcs is finished by one task; larger ones are split again.
-MAX_PIECE_ARCS = 200_000
+# Trimming goes on for as long as a pass removes at least this share of the arcs.
+WORTHWHILE_TRIM = 0.2
 
 LOWEST_ID = -(2**63)
 
@@ -53,9 +52,10 @@ def _lowest_labels(arcs: DataFrame, follows: Mapping[str, Column]) -> DataFrame:
     labels = labels.withColumns({f"old_{name}": F.col("id") for name in follows})
     has_fallen = F.expr(" OR ".join(f"{name} < old_{name}" for name in follows))
     lowest = [F.min(column).alias(column) for column in labels.columns[1:]]
-    with PinnedTable(links, "src") as pinned:
+    states = Successor()
+    with PinnedTable(links, "src", load=arcs if is_small(arcs) else links) as pinned:
         while True:
-            state, measured = materialize_measured(labels, n_fallen=F.count_if(has_fallen))
+            state, measured = states.store(labels, n_fallen=F.count_if(has_fallen))
             if not measured["n_fallen"]:
                 return state.select("id", *follows)
             offers = union_all(
@@ -104,12 +104,28 @@ def connected_components(edges: DataFrame, pages: DataFrame | None = None) -> Da
     return describe_groups(_members(vertices, roots), "root", "component")
 
 
-def _strong_roots(arcs: DataFrame, max_piece_arcs: int) -> DataFrame:
+def _trimmed(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """The arcs and their number, less many at vertices that lack in-links or out-links."""
+    passes = Successor()
+    arcs, left = passes.store(arcs, n=F.count("*"))
+    while before := left["n"]:
+        inner = arc_degrees(arcs).where("in_degree > 0 AND out_degree > 0").select("vertex")
+        inner = materialize(inner)
+        kept = skew_join(arcs, inner.toDF("src"), "src", "semi")
+        kept = skew_join(kept, inner.toDF("dst"), "dst", "semi", load=arcs)
+        arcs, left = passes.store(kept, n=F.count("*"))
+        if left["n"] > (1 - WORTHWHILE_TRIM) * before:
+            break
+    return arcs, left["n"]
+
+
+def _strong_roots(arcs: DataFrame) -> DataFrame:
     """``(id, root)`` for at least all vertices that share their strong component with another.
 
     A vertex whose lowest ancestor is also its lowest descendant belongs to that vertex's
     component. The others fall into pieces by those two labels, and no component spans two pieces
-    (Slota, Rajamanickam and Madduri, 2014).
+    (Slota, Rajamanickam and Madduri, 2014). All pieces are then trimmed and split again together,
+    until no arc is left.
     """
     piece = ["ancestor", "descendant"]
     follows = {"ancestor": F.col("is_forward"), "descendant": ~F.col("is_forward")}
@@ -121,26 +137,18 @@ def _strong_roots(arcs: DataFrame, max_piece_arcs: int) -> DataFrame:
         unsettled = labels.where(~is_settled)
         inner = skew_join(arcs, unsettled.toDF("src", *piece), "src")
         inner = skew_join(inner, unsettled.toDF("dst", *piece), ["dst", *piece], "semi")
-        inner = materialize(inner)
-        large, measured = materialize_measured(
-            inner.groupBy(*piece).count().where(F.col("count") > max_piece_arcs), n=F.count("*")
-        )
-        small_pieces = skew_join(inner, large, piece, "anti").groupBy(*piece)
-        found.append(small_pieces.applyInArrow(kernels.strong_roots, "id bigint, root bigint"))
-        if not measured["n"]:
+        arcs, n_arcs = _trimmed(inner.select("src", "dst"))
+        if not n_arcs:
             return union_all(*found)
-        arcs = materialize(skew_join(inner, large, piece, "semi").select("src", "dst"))
 
 
-def strong_components(
-    edges: DataFrame, pages: DataFrame | None = None, max_piece_arcs: int = MAX_PIECE_ARCS
-) -> DataFrame:
+def strong_components(edges: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """``(vertex, component, n_vertices, is_closed)`` for groups whose pages all reach each other.
 
     A component is closed, and so traps rank, if arcs start in it but none leaves it.
     """
     vertices, arcs = _numbered(edges, pages)
-    members = _members(vertices, _strong_roots(arcs, max_piece_arcs))
+    members = _members(vertices, _strong_roots(arcs))
     targets = members.withColumnRenamed("id", "dst")
     reach = (
         skew_join(arcs, targets.select("dst", "root"), "dst", load=targets, weight="in_degree")

@@ -2,55 +2,82 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.graph import arc_degrees, distinct_edges
 from lexmill.operators.partitioning import PinnedTable, skew_join, union_all
-from lexmill.sources.scratch import materialize, materialize_measured
+from lexmill.sources.scratch import Successor, materialize, scratch_folder, write_measured
+
+_ARC = ["src", "dst"]
 
 
-def _shortcut_chains(only_ways_in: DataFrame) -> DataFrame:
-    """Turn each vertex's only in-link into one arc of many ``hops`` from where its chain begins.
+def _shortcut_chains(forced: DataFrame) -> DataFrame:
+    """Turn each arc into one of many ``hops`` from where its chain begins.
 
-    Each pass doubles the arcs' reach. It ends when a pass finishes no further vertex, which leaves
-    only rings that nothing leads into.
+    ``forced`` has the arcs that a shortest path can take only straight after the arc ``before``.
+    Each pass doubles their reach. It ends when a pass finishes no further arc, which leaves only
+    rings that nothing leads into.
     """
-    arcs, unfinished = only_ways_in, None
+    arcs = forced.withColumn("hops", F.lit(1))
+    passes, n_unfinished = Successor(), None
     while True:
-        before = arcs.select(F.col("src").alias("origin"), F.col("dst").alias("src"), "hops")
-        joined = skew_join(arcs, before.withColumnRenamed("hops", "more"), "src", "left")
-        arcs, measured = materialize_measured(
+        chains = arcs.select(F.struct(*_ARC), "before", "hops").toDF("before", "earlier", "more")
+        joined = skew_join(arcs, chains, "before", "left")
+        has_grown = F.col("earlier").isNotNull()
+        arcs, measured = passes.store(
             joined.select(
-                F.coalesce("origin", "src").alias("src"),
-                "dst",
+                *_ARC,
+                F.coalesce("earlier", "before").alias("before"),
                 (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
-                F.col("origin").isNotNull().alias("has_grown"),
+                has_grown.alias("has_grown"),
             ),
             n_grown=F.count_if("has_grown"),
         )
         arcs = arcs.drop("has_grown")
-        if measured["n_grown"] in (0, unfinished):
-            return arcs
-        unfinished = measured["n_grown"]
+        if measured["n_grown"] in (0, n_unfinished):
+            return arcs.select("before.src", "dst", (F.col("hops") + 1).alias("hops"))
+        n_unfinished = measured["n_grown"]
+
+
+def _with_shortcuts(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(src, dst, hops)`` arcs that give the same distances, but skip along chains of pages.
+
+    A shortest path never turns back. So if an arc's source has just one way in apart from the arc's
+    own target, the path must have come that way. That covers one-way and previous/next chains.
+    """
+    narrow = vertices.where(F.col("in_degree") - F.col("self_loops") <= 2)
+    ways_in = skew_join(links, narrow.select(F.col("vertex").alias("dst")), "dst", "semi")
+    ways_in = materialize(ways_in.groupBy("dst").agg(F.collect_list("src")).toDF("src", "ways_in"))
+    others = F.array_remove("ways_in", F.col("dst"))
+    way_in = F.struct(others[0].alias("src"), F.col("src").alias("dst"))
+    before = F.when(F.size(others) == 1, way_in).alias("before")
+    arcs = materialize(skew_join(links, ways_in, "src", "left").select(*_ARC, before))
+    free = arcs.where(F.col("before").isNull()).select(*_ARC, F.lit(1).alias("hops"))
+    return union_all(free, _shortcut_chains(arcs.dropna()))
 
 
 def _distances(arcs: DataFrame, start: DataFrame) -> DataFrame:
-    """``(vertex, depth)`` for all that ``start`` reaches. Only improved vertices send again."""
-    reached = start.select("vertex", F.lit(0).alias("depth"), F.lit(True).alias("is_improved"))
-    is_improved = ~F.min("depth").eqNullSafe(F.min("known"))
+    """``(vertex, depth)`` for all that ``start`` reaches.
+
+    Each pass writes only the vertices whose depth it improved, and only they send again.
+    """
+    spark = arcs.sparkSession
+    frontier = start.select("vertex", F.lit(0).alias("depth"))
+    folder, reader = scratch_folder(spark), spark.read.schema(frontier.schema)
     with PinnedTable(arcs, "src") as pinned:
-        while True:
-            senders = reached.where("is_improved").select(F.col("vertex").alias("src"), "depth")
-            offers = pinned.join(senders).selectExpr("dst AS vertex", "depth + hops AS depth")
-            reached, measured = materialize_measured(
-                union_all(reached.withColumn("known", F.col("depth")), offers)
-                .groupBy("vertex")
-                .agg(F.min("depth").alias("depth"), is_improved.alias("is_improved")),
-                n_improved=F.count_if("is_improved"),
-            )
-            if not measured["n_improved"]:
-                return reached.select("vertex", "depth")
+        for step in count():
+            n_improved = write_measured(frontier, f"{folder}/{step}", n=F.count("*"))["n"]
+            reached = reader.parquet(folder, recursiveFileLookup=True)
+            if not n_improved:
+                return materialize(reached.groupBy("vertex").agg(F.min("depth").alias("depth")))
+            senders = reader.parquet(f"{folder}/{step}").toDF("src", "depth")
+            offers = pinned.join(senders).groupBy(F.col("dst").alias("vertex"))
+            offers = offers.agg(F.min(F.col("depth") + F.col("hops")).alias("depth"))
+            is_no_better = F.expr("vertex = known AND depth >= known_depth")
+            frontier = offers.join(reached.toDF("known", "known_depth"), is_no_better, "anti")
 
 
 def link_depth(edges: DataFrame, pages: DataFrame | None = None) -> DataFrame:
@@ -62,14 +89,9 @@ def link_depth(edges: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     vertices = materialize(arc_degrees(arcs, pages))
     start = materialize(vertices.orderBy(F.desc("in_degree"), "vertex").limit(1).select("vertex"))
 
-    links = arcs.where(F.col("src") != F.col("dst")).withColumn("hops", F.lit(1))
-    links = links.join(F.broadcast(start.toDF("dst")), "dst", "anti")
-    in_chains = vertices.where(F.col("in_degree") - F.col("self_loops") == 1)
-    in_chains = in_chains.select(F.col("vertex").alias("dst"), F.lit(True).alias("is_only_way_in"))
-    links = materialize(skew_join(links, in_chains, "dst", "left"))
-    chains = _shortcut_chains(links.where("is_only_way_in").drop("is_only_way_in"))
-    others = links.where(F.col("is_only_way_in").isNull()).drop("is_only_way_in")
-    depths = _distances(union_all(others, chains), start)
+    links = arcs.where(F.col("src") != F.col("dst"))
+    links = materialize(links.join(F.broadcast(start.toDF("dst")), "dst", "anti"))
+    depths = _distances(_with_shortcuts(links, vertices), start)
 
     parents = (
         skew_join(links, depths.toDF("src", "depth"), "src")

@@ -13,6 +13,7 @@ from lexmill.operators.cocitation import cocited_pages
 from lexmill.operators.communities import link_communities
 from lexmill.operators.link_depth import link_depth
 from lexmill.plans import links, ranks
+from lexmill.sources import scratch
 from tests import brute_force
 from tests.rows import pairs, stored_rows, tuples
 
@@ -73,8 +74,7 @@ def test_an_empty_graph_gives_no_rows(spark, empty_dir, plan):
     assert plan(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("max_piece_arcs", [4, 1000])
-def test_strong_components_whether_pieces_are_split_or_finished(frame, max_piece_arcs):
+def test_many_small_strong_components_in_a_row(frame):
     rng = Random(3)
     arcs = {(f"v{i}", f"v{i + rng.randint(-3, 5)}") for i in range(50) for _ in range(2)}
     reach = {vertex: set(brute_force.distances(arcs, vertex)) for vertex in set().union(*arcs)}
@@ -83,7 +83,7 @@ def test_strong_components_whether_pieces_are_split_or_finished(frame, max_piece
         group = {other for other in ahead if vertex in reach[other]}
         is_closed = ahead == group and any(src == vertex for src, _ in arcs)
         expected.append((vertex, min(group), len(group), is_closed))
-    found = components.strong_components(frame(ARCS, arcs), max_piece_arcs=max_piece_arcs)
+    found = components.strong_components(frame(ARCS, arcs))
     assert tuples(found) == expected
 
 
@@ -104,6 +104,21 @@ def test_depth_has_no_limit(long_chain):
     assert tuples(link_depth(long_chain)) == expected
 
 
+def test_a_previous_and_next_chain_takes_few_passes(frame, monkeypatch):
+    arcs = [arc for i in range(3000) for arc in ((i, i + 1), (i + 1, i))]
+    arcs += [(-1, 0), (-2, 0), (-3, 0), (0, 2000), (-5, -6), (-6, -7), (-7, -5)]
+    writes, write = [], scratch.write_measured
+
+    def counting(*call, **measures) -> dict:
+        writes.append(call)
+        return write(*call, **measures)
+
+    for module in ("lexmill.sources.scratch", "lexmill.operators.link_depth"):
+        monkeypatch.setattr(f"{module}.write_measured", counting)
+    found = pairs(link_depth(frame("src int, dst int", arcs)).dropna(subset="depth").drop("parent"))
+    assert found == {i: min(i, 1 + abs(i - 2000)) for i in range(3001)} and len(writes) < 36
+
+
 @pytest.mark.parametrize("long_list", [0, 8])
 def test_cocitation_is_exact_however_many_lists_count_as_long(frame, long_list):
     rng = Random(long_list)
@@ -118,10 +133,25 @@ def test_cocitation_is_exact_however_many_lists_count_as_long(frame, long_list):
     assert tuples(cocited_pages(edges, long_list=long_list)) == sorted(expected)
 
 
-def test_cocitation_does_not_pair_up_site_indexes(spark):
-    indexes = spark.range(200_000).selectExpr("id % 2 AS src", "id div 2 AS dst")
-    found = cocited_pages(indexes).groupBy("other_vertex").count()
-    assert pairs(found) == {**dict.fromkeys(range(5), 99_999), 5: 5}
+@pytest.mark.parametrize(("n_lists", "length"), [(2, 100_000), (200, 20_000)])
+def test_cocitation_does_not_pair_up_site_indexes(spark, n_lists, length):
+    ends = f"id % {n_lists} AS src", f"id div {n_lists} AS dst"
+    found = cocited_pages(spark.range(n_lists * length).selectExpr(*ends))
+    partners = pairs(found.groupBy("other_vertex").count())
+    assert partners == {**dict.fromkeys(range(5), length - 1), 5: 5}
+
+
+def test_unsettled_communities_are_an_error(edges):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        link_communities(edges, max_iterations=0)
+
+
+def test_communities_of_the_crawl_are_far_denser_than_by_chance(spark, medium_dir):
+    community = pairs(links.link_communities(spark, medium_dir).select("vertex", "community"))
+    ties = {frozenset(arc) for arc in brute_force.stored_arcs(medium_dir) if arc[0] != arc[1]}
+    volumes = Counter(community[end] for tie in ties for end in tie)
+    inner_share = sum(community[a] == community[b] for a, b in ties) / len(ties)
+    assert inner_share - sum((n / volumes.total()) ** 2 for n in volumes.values()) >= 0.45
 
 
 def test_communities_separate_cliques_that_share_a_front_page(frame):
