@@ -4,6 +4,8 @@ The method is prefix filtering (Bayardo, Ma and Srikant, 2007). Put each title's
 rare to common, and call its *tail* the longest run of common terms whose length as a vector stays
 below the threshold. Two titles cannot reach the threshold through a tail alone, so they must share
 a term outside both tails. Common terms, which would pair up everything, are thus never joined on.
+Nor do two titles meet on a term from which on the product of their lengths is too small (Anastasiu
+and Karypis, 2014), which rules out most pairs on the commonest of the remaining terms.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from lexmill.sources.scratch import materialize
 # outside them, and most chance encounters are ruled out before the exact check.
 TAIL_SHARE = 0.9
 
+# Lengths are cut into this many bands, so that meeting only long enough partners is an equi-join.
+BANDS = 16
+
 # Room for floating-point error in the bounds.
 SLACK = 1e-6
 
@@ -56,22 +61,39 @@ def _copy_groups(chunks: DataFrame) -> DataFrame:
     return led.select("title", "leader")
 
 
-def _candidates(chunks: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of titles that what they share outside their tails does not rule out."""
-    max_tail = TAIL_SHARE * threshold
-    after = F.sqrt(F.greatest(F.col("from_here") - F.col("weight") ** 2, F.lit(0.0)))
-    heads = materialize(
-        chunks.select("title", F.inline("entries"))
-        .where(F.col("from_here") > max_tail**2)
-        .select("term", "title", "weight", after.alias("after"))
+def _encounters(chunks: DataFrame, max_tail: float) -> DataFrame:
+    """Two titles and a term of both, from which on their lengths multiply to over ``max_tail``.
+
+    The title that is longer from there on seeks the other, so each encounter is made once.
+    """
+    heads = chunks.select("title", F.inline("entries")).where(F.col("from_here") > max_tail**2)
+    # The band is 0 for a whole vector and reaches BANDS at a tail; bands add as lengths multiply.
+    band = F.greatest(F.floor(F.log(max_tail**2, "from_here") * BANDS), F.lit(0))
+    heads = materialize(heads.withColumn("band", band))
+    seekers = spread(heads.where(2 * F.col("band") <= BANDS))
+    seekers = seekers.withColumn("band", F.explode(F.sequence("band", BANDS - F.col("band"))))
+    others = heads.toDF("other_title", "term", "other_weight", "other_from_here", "band")
+    return (
+        fan_out_join(seekers, others, ["term", "band"])
+        .where(F.col("from_here") * F.col("other_from_here") > max_tail**2)
+        .where("(from_here, title) > (other_from_here, other_title)")
     )
-    other_heads = heads.toDF("term", "other_title", "other_weight", "other_after")
-    # What else a pair shares lies in one title's tail, and after the other's last shared term.
-    unseen = max_tail * F.greatest(F.min("after"), F.min("other_after"))
+
+
+def _candidates(chunks: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of titles that what they share in their encounters does not rule out."""
+    max_tail = TAIL_SHARE * min(threshold, 1)
+
+    def after(side: str) -> Column:
+        rest = F.col(f"{side}from_here") - F.col(f"{side}weight") ** 2
+        return F.sqrt(F.greatest(rest, F.lit(0.0)))
+
+    # What else a pair shares comes after its last encounter, and was too little for another.
+    unseen = F.least(F.min(after("") * after("other_")), F.lit(max_tail))
+    titles = ("title", "other_title")
     return (
-        fan_out_join(spread(heads), other_heads, ["term"])
-        .where(F.col("title") < F.col("other_title"))
-        .groupBy("title", "other_title")
+        _encounters(chunks, max_tail)
+        .groupBy(F.least(*titles).alias("title"), F.greatest(*titles).alias("other_title"))
         .agg((F.sum(F.col("weight") * F.col("other_weight")) + unseen).alias("at_most"))
         .where(F.col("at_most") >= threshold - SLACK)
         .drop("at_most")
