@@ -203,9 +203,11 @@ def _fingerprinted_windows(tiles: DataFrame, index: BenchmarkIndex) -> DataFrame
     is_unbroken = end["place"] - start["place"] == size - 1
     is_own = F.floor(start["place"] / TILE_SHINGLES) == F.col("tile")
     may_match = inside("known") / inside("total") >= index.matching.min_similarity
-    votes_before = F.nvl(before["votes"], F.array_repeat(F.lit(0), 64))
-    fingerprint = _packed(F.zip_with(end["votes"], votes_before, lambda a, b: a > b))
+    # Picking the two sums with a generator keeps Spark from copying the tile for every window.
+    sums = F.struct(end["votes"], F.nvl(before["votes"], F.array_repeat(F.lit(0), 64)))
     suspects = windows.where(is_unbroken & is_own & may_match)
+    suspects = suspects.select(*_WINDOW, F.inline(F.array(sums)).alias("after", "before"))
+    fingerprint = _packed(F.zip_with("after", "before", lambda after, before: after > before))
     return materialize(suspects.select(*_WINDOW, fingerprint.alias("fingerprint")))
 
 
