@@ -44,7 +44,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_NOTE = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*", re.IGNORECASE)
+_LAYOUT_NOTE = re.compile(r"(?<![a-z])(?:category|has|is|no|tag|with)[-_]\S*", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 

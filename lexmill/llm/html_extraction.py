@@ -1,8 +1,10 @@
 """The main text of web pages, by block rules in two passes (Pomikálek, 2011).
 
-The first pass judges each block alone, by its length, stop-word density and link density, after
-ruling out what the markup itself calls furniture. Blocks that are too short to judge then take
-their label from the nearest decided blocks before and after them.
+The first pass judges each block alone, by its length, stop-word density and link density. Blocks
+that it cannot judge then take their label from the nearest decided blocks before and after them.
+
+Markup is believed where it speaks. What it calls furniture is bad. If it marks the article, only
+the blocks in there are judged, and the article's edges count as good neighbours.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.llm.html_blocks import ARTICLE, BY_NAME, MAIN, UNMARKED, Block, page_blocks
+from lexmill.llm.html_blocks import ARTICLE, BY_NAME, MAIN, UNMARKED, Block, Element, page_blocks
 from lexmill.llm.stop_words import STOP_WORDS
 from lexmill.llm.texts import map_texts
 
-GOOD, NEAR_GOOD, SHORT, BAD = "good", "near-good", "short", "bad"
+GOOD, NEAR_GOOD, SHORT, NOT_PROSE, BAD = "good", "near-good", "short", "not prose", "bad"
 
 
 @dataclass(frozen=True)
@@ -47,15 +49,16 @@ def _article_marking(blocks: Sequence[Block]) -> int:
     return UNMARKED
 
 
+def _is_ruled_out(element: Element, marking: int) -> bool:
+    is_title = marking != UNMARKED and element.is_heading
+    return element.is_furniture or element.marking < marking or (element.is_header and not is_title)
+
+
 def _own_label(block: Block, marking: int, rules: BlockRules) -> str:
-    """The first pass. In a marked article, a block without stop words is unsure, not bad."""
-    element, in_article = block.element, marking != UNMARKED
+    """The first pass."""
     max_links = rules.max_article_link_density if marking >= MAIN else rules.max_link_density
-    if element.is_furniture or element.marking < marking or block.link_density > max_links:
-        return BAD
-    if element.is_header and not (in_article and element.is_heading):
-        return BAD
-    if "©" in block.text and marking < MAIN:
+    is_imprint = "©" in block.text and marking < MAIN and len(block.text) < 2 * rules.long_length
+    if _is_ruled_out(block.element, marking) or block.link_density > max_links or is_imprint:
         return BAD
     if len(block.text) < rules.short_length:
         return SHORT
@@ -65,51 +68,76 @@ def _own_label(block: Block, marking: int, rules: BlockRules) -> str:
         return GOOD
     if stop_density >= rules.low_stop_density:
         return NEAR_GOOD
-    return SHORT if in_article or element.is_heading else BAD
+    return SHORT if block.element.is_heading else NOT_PROSE
+
 
+def _neighbours(labels: Sequence[str], edge: str) -> list[tuple[str, str]]:
+    """For each place, the nearest decided label before it and after it."""
 
-def _nearest(labels: Sequence[str], decided: Sequence[str]) -> list[str]:
-    """For each place, the last decided label before it. The edge of the page is bad."""
-    carried = accumulate(labels, lambda last, new: new if new in decided else last, initial=BAD)
-    return list(carried)[:-1]
+    def before(run: Sequence[str]) -> list[str]:
+        carried = accumulate([edge, *run], lambda last, new: new if new in (GOOD, BAD) else last)
+        return list(carried)[:-1]
 
+    return list(zip(before(labels), reversed(before(labels[::-1]))))
 
-def _neighbours(labels: Sequence[str], *decided: str) -> list[tuple[str, str]]:
-    return list(zip(_nearest(labels, decided), reversed(_nearest(labels[::-1], decided))))
+
+def _good_boxes(blocks: Sequence[Block], labels: Sequence[str]) -> set[int]:
+    return {block.element.box for block, label in zip(blocks, labels) if label == GOOD} - {0}
+
+
+def _place_non_prose(
+    blocks: Sequence[Block], labels: list[str], edge: str, rules: BlockRules
+) -> list[str]:
+    """Settle the blocks that lack stop words.
+
+    Amid good text they may be a table or a listing, and are as unsure as short ones. Long ones on a
+    page without any prose are taken for a language whose stop words are not listed.
+    """
+    if GOOD not in labels:
+        labels = [
+            GOOD if label == NOT_PROSE and len(block.text) >= rules.long_length else label
+            for block, label in zip(blocks, labels)
+        ]
+    boxes = _good_boxes(blocks, labels)
+    instead = (SHORT if edge == GOOD or block.element.box in boxes else BAD for block in blocks)
+    return [other if label == NOT_PROSE else label for label, other in zip(labels, instead)]
 
 
-def _inherited_labels(blocks: Sequence[Block], labels: list[str], marking: int) -> list[str]:
+def _inherited_labels(blocks: Sequence[Block], labels: list[str], edge: str) -> list[str]:
     """The second pass.
 
     A near-good block needs one good neighbour, or a page that has nothing better. A short block
-    needs two, or one if it is a heading above it or shares its container with good text. The edges
-    of an ``article`` or ``main`` element are good neighbours, seen past any furniture inside it.
+    needs two. One is enough inside a marked article, in a container of good text, and for a heading
+    above that neighbour.
     """
-    if marking >= MAIN or (marking == BY_NAME and GOOD not in labels):
-        return [BAD if label == BAD else GOOD for label in labels]
     has_good = GOOD in labels
     labels = [
         label if label != NEAR_GOOD else GOOD if GOOD in around or not has_good else BAD
-        for label, around in zip(labels, _neighbours(labels, GOOD, BAD))
+        for label, around in zip(labels, _neighbours(labels, edge))
     ]
-    good_boxes = {block.element.box for block, label in zip(blocks, labels) if label == GOOD} - {0}
+    boxes = _good_boxes(blocks, labels)
 
-    def settled(block: Block, before: str, after: str) -> str:
-        leads_in = after == GOOD and (before == GOOD or block.element.is_heading)
-        return GOOD if leads_in or block.element.box in good_boxes else BAD
+    def settled(element: Element, before: str, after: str) -> str:
+        if before == after:
+            return before
+        leads_in = element.is_heading and after == GOOD
+        return GOOD if edge == GOOD or element.box in boxes or leads_in else BAD
 
     return [
-        settled(block, *around) if label == SHORT else label
-        for block, label, around in zip(blocks, labels, _neighbours(labels, GOOD, BAD))
+        settled(block.element, *around) if label == SHORT else label
+        for block, label, around in zip(blocks, labels, _neighbours(labels, edge))
     ]
 
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, a line each."""
-    blocks = page_blocks(page)
+    blocks, edge = page_blocks(page), BAD
     marking = _article_marking(blocks)
+    if marking != UNMARKED:
+        blocks = [block for block in blocks if not _is_ruled_out(block.element, marking)]
+        edge = GOOD
     labels = [_own_label(block, marking, rules) for block in blocks]
-    labels = _inherited_labels(blocks, labels, marking)
+    labels = _inherited_labels(blocks, _place_non_prose(blocks, labels, edge, rules), edge)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 

@@ -41,6 +41,17 @@ def test_a_short_last_block_stays_in_the_container_of_good_text():
     )
 
 
+def test_inside_an_article_only_two_bad_neighbours_rule_out_a_short_block():
+    page = f"<article><p>Lead</p>{MENU}<p>See also</p>{MENU}<p>{FIRST}"
+    assert main_text(page) == f"Lead\n{FIRST}"
+
+
+def test_text_without_stop_words_stays_amid_good_text_or_where_there_is_none():
+    table, foreign = "12 | 34 | " * 20, "文字" * 100
+    assert main_text(f"<div><p>{FIRST}<p>{table}</div><p>{table}") == f"{FIRST}\n{table.strip()}"
+    assert main_text(f"{MENU}<h1>題</h1><p>{foreign}</p>{MENU}") == f"題\n{foreign}"
+
+
 def test_density_of_stop_words_and_of_links_rules_out_long_blocks():
     keywords = " ".join(f"keyword{i}" for i in range(40))
     assert main_text(f"<p>{keywords}<p>{FIRST}<p><a href=x>{SECOND}</a>") == FIRST
