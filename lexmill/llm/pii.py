@@ -1,4 +1,4 @@
-r"""Finding and masking personal data with Spark's own expressions, row by row and unshuffled.
+"""Finding and masking personal data with Spark's own expressions, row by row and unshuffled.
 
 A regular expression proposes spans, a validator such as a checksum confirms each one, and words
 near the span raise or lower its score. Patterns use possessive repeats and start only where a
@@ -7,6 +7,8 @@ match can, so that long runs of digits or letters take linear time and no stack.
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -74,7 +76,7 @@ class Recognizer:
     """One kind of personal data. Its leftmost non-overlapping matches are validated once each.
 
     ``supporting`` and ``opposing`` are patterns for whole words near a span, each of which moves
-    its score by ``CONTEXT_SHIFT``. Texts without ``needs`` in them are not searched.
+    its score by ``CONTEXT_SHIFT``. Every span has at least one character of ``needs``.
     """
 
     kind: str
@@ -83,7 +85,7 @@ class Recognizer:
     score: float
     supporting: str
     opposing: str = "dummy|example|invoice|isbn|order|sample|serial|tracking|version"
-    needs: str = ""
+    needs: str = string.digits
 
 
 # The lengths of account numbers, and the countries that use each.
@@ -138,25 +140,21 @@ CONTEXTUAL = (
         "account|bank|compte|cuenta|iban|konto|transfer",
         opposing="dummy|example|sample",
     ),
-    Recognizer(
-        "short_card", r"[0-9](?:[ -]?[0-9]){12,}+", _is_card(13, 15), 0.375, _CARD_WORDS
-    ),
+    Recognizer("short_card", r"[0-9](?:[ -]?[0-9]){12,}+", _is_card(13, 15), 0.375, _CARD_WORDS),
     Recognizer(
         "ssn",
         r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
         _is_social_security_number,
-        0.375,
+        0.625,
         "social security|ssn|taxpayer",
-        needs="-",
     ),
     Recognizer(
         "local_phone",
         r"(?=[(0-9])(?<![0-9+]|[0-9][ .-])"
         r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}-[0-9]{4}(?![0-9])",
         _always,
-        0.375,
+        0.625,
         _PHONE_WORDS,
-        needs="-",
     ),
 )
 
@@ -191,8 +189,7 @@ def _spans_of_kind(text: Column, recognizer: Recognizer) -> Column:
         return F.when(F.size(matches) > 0, bound(gaps, lambda gaps: located(matches, gaps)))
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    spans = F.when(text.contains(recognizer.needs), bound(matches, confirmed))
-    return F.coalesce(spans, F.array().cast(_SPANS))
+    return F.coalesce(bound(matches, confirmed), F.array().cast(_SPANS))
 
 
 def personal_spans(
@@ -205,7 +202,10 @@ def personal_spans(
     Positions count code points from 0, and ends are exclusive. Different kinds may overlap.
     """
     spans = F.concat(*(_spans_of_kind(or_empty(text), recognizer) for recognizer in recognizers))
-    return F.filter(spans, lambda span: span["score"] >= min_score)
+    reported = F.filter(spans, lambda span: span["score"] >= min_score)
+    needed = "".join(sorted({symbol for recognizer in recognizers for symbol in recognizer.needs}))
+    has_any = or_empty(text).rlike(f"[{re.escape(needed)}]")
+    return F.when(has_any, reported).otherwise(F.array().cast(_SPANS))
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -59,8 +59,9 @@ def test_checksums_confirm_and_context_words_score(frame):
         "Amex 378282246310005": [("short_card", 5, 20, 0.625)],
         "Amex 378282246310006, scorecard": [],
         "scorecard 378282246310005": [],
-        "SSN 219-09-9999 or 666-09-9999": [("ssn", 4, 15, 0.625)],
-        "(555) 010-0199 is my phone": [("local_phone", 0, 14, 0.625)],
+        "SSN 219-09-9999 or 666-09-9999": [("ssn", 4, 15, 0.875)],
+        "serial 219-09-9999": [],
+        "(555) 010-0199 is my phone": [("local_phone", 0, 14, 0.875)],
         "call +1 (555) 010-0199": [("phone", 5, 22, 1.0)],
         "version 1.2.3.4": [("ip", 8, 15, 0.5)],
     }
