@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.partitioning import skew_join
+from lexmill.operators.partitioning import size_bound, skew_join
 from lexmill.sources.scratch import materialize_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Rows of a few numbers each; so many of them make a hash table of some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+# A table within both bounds makes a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def or_empty(text: Column | str) -> Column:
@@ -73,14 +74,14 @@ def running_totals(amounts: Column) -> Column:
 
 
 class Lookup:
-    """A stored table of narrow rows, which joins by broadcast if it has few enough of them."""
+    """A stored table of narrow rows, which joins by broadcast if it is measured to be small."""
 
-    def __init__(self, rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> None:
+    def __init__(self, rows: DataFrame) -> None:
         self.rows, measured = materialize_measured(rows, n_rows=F.count("*"))
-        self._fits = measured["n_rows"] <= max_broadcast_rows
+        self.n_rows = measured["n_rows"]
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined with the table. Without a broadcast, their hot keys are split."""
-        if self._fits:
+        if self.n_rows <= MAX_BROADCAST_ROWS and size_bound(self.rows) <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), list(on), how)
         return skew_join(rows, self.rows, on, how)

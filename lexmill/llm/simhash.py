@@ -88,7 +88,7 @@ def _subtries(keys: DataFrame, max_distance: int, max_keys: int) -> DataFrame:
         sizes = placed.groupBy(*_SUBTRIE).agg(F.count("*").alias("n_keys"), varying)
         large = sizes.where(F.col("n_keys") > max_keys)
         large = Lookup(large.select(*_SUBTRIE, _deeper_masks(max_distance).alias("masks")))
-        if large.rows.isEmpty():
+        if not large.n_rows:
             return union_all(placed, *bounded)
         bounded.append(large.join(placed, _SUBTRIE, "anti"))
         placed = materialize(_under(large.join(placed, _SUBTRIE), F.col("masks")).distinct())
@@ -175,6 +175,6 @@ def drop_near_duplicates(
     """
     _, keys = _grouped(docs, shingle_words, max_distance)
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    stays = rows.join(keys.select(F.col("first").alias("key")), "key", "semi")
     content = [F.to_json(F.col("row").dropFields("text")), F.col("row.text").isNull()]
-    return top_per_group(stays, ["key"], content, 1).select("row.*")
+    distinct = top_per_group(rows, ["key"], content, 1)
+    return distinct.join(keys.select(F.col("first").alias("key")), "key", "semi").select("row.*")

@@ -61,8 +61,9 @@ def _best_window(text: str | None, item: str | None) -> tuple | None:
 @pytest.fixture(scope="module")
 def index(spark_session):
     rows = [*ITEMS, (30, ITEMS[0][1].upper()), (None, ITEMS[1][1]), ITEMS[2]]
+    items = spark_session.createDataFrame(arrow_table("item_id long, text string", rows))
     with scratch_scope(spark_session):
-        yield BenchmarkIndex(spark_session.createDataFrame(arrow_table("item_id long, text string", rows)))
+        yield BenchmarkIndex(items)
 
 
 def test_matches_are_those_of_comparing_every_window(frame, index):
@@ -91,7 +92,17 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(frame, index
     prints = [(_fingerprint(_weighted(shingles)) ^ flip ^ 2**63) - 2**63 for flip in flips]
     rows = [(i, len(shingles), fingerprint) for i, fingerprint in enumerate(prints)]
     found = decontamination.near_items(frame("id int, size int, fingerprint long", rows), index)
-    assert tuples(found.select("id", "distance")) == [(i, i % 24) for i in range(2400) if i % 24 < 20]
+    within_radius = [(i, i % 24) for i in range(2400) if i % 24 < 20]
+    assert tuples(found.select("id", "distance")) == within_radius
+
+
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_matches(
+    frame, index, monkeypatch, nothing_is_small
+):
+    monkeypatch.setattr("lexmill.llm.columns.MAX_BROADCAST_ROWS", 0)
+    docs = frame(DOCS, [(i, f"{prose(i, 9)} {ITEMS[1][1]}") for i in range(20)])
+    found = decontamination.find_passages(docs, index)
+    assert tuples(found) == [(i, 1, 1.0, 9, 23, 0) for i in range(20)]
 
 
 def test_every_row_is_reported_and_only_clean_ones_stay(frame, index):

@@ -57,7 +57,8 @@ def test_gradients_equal_finite_differences(model):
             losses = []
             for step in (1e-6, -2e-6, 1e-6):
                 values[place] += step
-                losses.append(-attention.Pass(model.weights, inputs, targets).log_likelihoods().sum())
+                nudged = attention.Pass(model.weights, inputs, targets)
+                losses.append(-nudged.log_likelihoods().sum())
             assert gradients[name][place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-5)
 
 
@@ -73,7 +74,8 @@ def test_subwords_spell_the_lowercased_words():
 
 
 def test_word_scores_equal_direct_counts_with_few_words_broadcast(frame):
-    texts = [None, "", " \n", "É é E e\u00a0x", prose(0, 30_000), *(prose(i, 40) for i in range(60))]
+    texts = [None, "", " \n", "É é E e\u00a0x", prose(0, 30_000)]
+    texts += [prose(i, 40) for i in range(60)]
     rows = [*enumerate(texts), (7, texts[7]), (7, "same id"), (None, "no id")]
     held_out = [i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in rows]
     tokens = [[*words(text, lowercase=True), None] for _, text in rows]

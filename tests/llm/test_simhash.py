@@ -96,5 +96,6 @@ def test_one_row_of_each_group_stays_with_its_columns(frame):
 
 def test_malformed_text_and_empty_tables(frame):
     docs = frame(DOCS, [(1, None)]).withColumn("text", F.unhex(F.lit("FF")).cast("string"))
-    assert docs.select(simhash.fingerprint("text")).first()[0] % 2**64 == xxh64_intdigest(b"\xff", 42)
+    (found,) = docs.select(simhash.fingerprint("text")).first()
+    assert found % 2**64 == xxh64_intdigest(b"\xff", 42)
     assert simhash.near_duplicate_groups(frame(DOCS, [])).collect() == []

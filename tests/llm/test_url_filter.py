@@ -18,7 +18,7 @@ LISTED = "host string, path string, verdict string"
 
 def test_the_longest_listed_rule_wins_and_labels_teach_the_rest(spark, tmp_path):
     expected = {
-        "https://WWW.Example.ORG/es/x?q#f": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/x?q#f": ("m.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),

@@ -108,7 +108,8 @@ def test_other_writers_files_are_read_and_cut_ones_are_noticed(spark, tmp_path,
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
     content = pack(
         [
-            b"WARC/1.0\r\nwarc-type: warcinfo\r\nX: one\r\n two\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+            b"WARC/1.0\r\nwarc-type: warcinfo\r\nX: one\r\n two\r\n"
+            b"Content-Length: 0\r\n\r\n\r\n\r\n",
             _record("response", chunked, **{"Content-Type": "application/http"}),
             _record("resource", prose(3, 40_000).encode()),
         ]
