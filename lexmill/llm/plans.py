@@ -146,3 +146,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= quality_classifier.MIN_SCORE).cast("int").alias("predicted")
     held_out = is_held_out(CLASSIFIER_FOLDS).alias("held_out")
     return scored.select("doc_id", held_out, "score", predicted)
+
+
+PLANS = (
+    page_texts,
+    archived_pages,
+    near_duplicates,
+    personal_data,
+    language_model_scores,
+    source_mix,
+    rule_verdicts,
+    url_verdicts,
+    benchmark_leaks,
+    quality_scores,
+)
