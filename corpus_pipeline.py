@@ -9,11 +9,15 @@ All stages pass extra columns through and accept empty tables, null values and r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.llm import decontamination, mixing, pii, plans, quality_classifier, simhash
 from lexmill.llm.tables import read_table
+from lexmill.session import build_session
+from lexmill.sources.editions import save_table
 from lexmill.sources.scratch import materialize
 
 
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Publish the training mix of a data folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    save_table(run(build_session("corpus pipeline"), arguments.data_dir), arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
