@@ -7,10 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; only speed and log noise do.
+# Results never depend on these settings; only speed, disk use and log noise do.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
