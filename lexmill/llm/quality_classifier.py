@@ -19,8 +19,16 @@ from pyspark.sql import functions as F
 
 from lexmill.llm.columns import spare_name
 from lexmill.llm.labelled import labelled_sample, settled_labels
-from lexmill.llm.texts import joined, map_slices, offsets_of, ranges, slices, split_words, utf8
-from lexmill.operators.partitioning import spread
+from lexmill.llm.texts import (
+    joined,
+    limit_arrow_batches,
+    map_slices,
+    offsets_of,
+    ranges,
+    slices,
+    split_words,
+    utf8,
+)
 
 MAX_EXAMPLES = 8192
 N_DIMENSIONS = 48
@@ -32,7 +40,9 @@ N_TERMS = N_WORD_TERMS + N_SHAPE_TERMS
 
 # A neighbour's vote is its similarity to this power, so that a few close ones outvote distant ones.
 VOTE_POWER = 4
-_BLOCK_ROWS = 256
+
+# Texts are counted and compared so many at a time, which keeps every dense matrix to a few MB.
+_BLOCK_ROWS = 128
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,21 +122,20 @@ class Classifier(NamedTuple):
         return np.divide(good, totals, out=shares, where=totals > 0)
 
     def scores(self, texts: pa.BinaryArray) -> pa.Array:
-        """From 0 to 1 for each text."""
-        blocks = np.array_split(self.embed(texts), len(texts) // _BLOCK_ROWS + 1)
-        return pa.array(np.concatenate([self.vote(block) for block in blocks]))
+        """From 0 to 1 for each text of a block."""
+        return pa.array(self.vote(self.embed(texts)))
 
 
 def _task_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each term occurs; one further term stands for all texts."""
     frequencies = np.zeros(N_TERMS + 1, np.int64)
-    for texts in (part for batch in batches for part in slices(batch[0])):
+    for texts in (part for batch in batches for part in slices(batch[0], _BLOCK_ROWS)):
         frequencies += np.append(np.count_nonzero(term_counts(texts), axis=0), len(texts))
     yield pa.record_batch([np.arange(N_TERMS + 1), frequencies], ["term", "n"])
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    parts = spread(docs.select(utf8("text"))).mapInArrow(_task_frequencies, "term long, n long")
+    parts = docs.select(utf8("text")).mapInArrow(_task_frequencies, "term long, n long")
     totals = parts.groupBy("term").sum("n").toArrow().sort_by("term")[1].to_numpy()
     totals = totals if len(totals) else np.zeros(N_TERMS + 1)
     return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
@@ -161,12 +170,13 @@ def fit_classifier(
     Term weights come from all documents. The latent space and the voters come from a sample of at
     most ``max_examples`` labelled ones, which bounds what is broadcast.
     """
+    limit_arrow_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     idf = _inverse_frequencies(docs)
-    entries = map_slices(_sparse_counts, utf8("text"), pa.list_(pa.int64())).alias("entries")
+    entries = map_slices(_sparse_counts, utf8("text"), pa.list_(pa.int64()), _BLOCK_ROWS)
     sample = labelled_sample(docs, settled_labels(labels), max_examples)
-    example = F.struct(F.xxhash64("text").alias("hash"), "label", entries).alias("example")
-    one_per_id = sample.select("doc_id", example).groupBy("doc_id")
+    example = F.struct(F.xxhash64("text").alias("hash"), "label", entries.alias("entries"))
+    one_per_id = sample.select("doc_id", example.alias("example")).groupBy("doc_id")
     examples = one_per_id.agg(F.min("example").alias("example")).select("example.*")
     examples = examples.toArrow().sort_by("hash")
 
@@ -186,12 +196,13 @@ def score_quality(docs: DataFrame, classifier: Classifier, name: str = "score")
     A text like no example, such as an empty one, scores the share of good examples, or one half if
     there are no examples at all.
     """
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(classifier))
 
     def scores(texts: pa.BinaryArray) -> pa.Array:
         return Classifier(*shared.value).scores(texts)
 
-    return docs.withColumn(name, map_slices(scores, utf8("text"), pa.float64()))
+    return docs.withColumn(name, map_slices(scores, utf8("text"), pa.float64(), _BLOCK_ROWS))
 
 
 def drop_low_quality(

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from lexmill.llm.columns import Lookup, document_key
 from lexmill.llm.hamming_trie import spanning_links
-from lexmill.llm.texts import map_texts
+from lexmill.llm.texts import limit_arrow_batches, map_texts
 from lexmill.operators.components import connected_components
 from lexmill.operators.partitioning import skew_join, union_all
 from lexmill.operators.ranking import top_per_group
@@ -132,6 +132,7 @@ def link_fingerprints(
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """``(key, fingerprint)`` per row, and ``(fingerprint, n_rows, first)`` per fingerprint."""
+    limit_arrow_batches(docs.sparkSession)
     prints = fingerprint("text", shingle_words).alias("fingerprint")
     prints = materialize(docs.select(document_key().alias("key"), prints))
     nulls_last = F.struct(F.col("key.doc_id").isNull(), "key")
@@ -174,7 +175,9 @@ def drop_near_duplicates(
     Null ids come last, ties are broken by content, and a repeated row stays once.
     """
     _, keys = _grouped(docs, shingle_words, max_distance)
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # With exactly the stored key's type, the join can use the partitions of the ranking.
+    key = document_key().cast(keys.schema["first"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     content = [F.to_json(F.col("row").dropFields("text")), F.col("row.text").isNull()]
     distinct = top_per_group(rows, ["key"], content, 1)
     return distinct.join(keys.select(F.col("first").alias("key")), "key", "semi").select("row.*")

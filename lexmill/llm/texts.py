@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -18,14 +18,25 @@ from lexmill.llm.columns import or_empty
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 2048
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def slices(texts: pa.Array) -> Iterator[pa.BinaryArray]:
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python about a slice at a time, unless it has a limit of its own.
+
+    Executors and their Python workers never give back the memory of their largest batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
+
+def slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[pa.BinaryArray]:
     """Consecutive parts of an array of byte strings without nulls. No text is cut."""
     texts = texts.cast(pa.binary())
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     first = 0
     while first < len(texts):
-        stop = min(np.searchsorted(ends, ends[first] + SLICE_BYTES), first + SLICE_ROWS)
+        stop = min(np.searchsorted(ends, ends[first] + SLICE_BYTES), first + max_rows)
         yield texts[first:stop]
         first = stop
 
@@ -36,12 +47,15 @@ def utf8(text: Column | str) -> Column:
 
 
 def map_slices(
-    function: Callable[[pa.BinaryArray], pa.Array], data: Column, result: pa.DataType
+    function: Callable[[pa.BinaryArray], pa.Array],
+    data: Column,
+    result: pa.DataType,
+    max_rows: int = SLICE_ROWS,
 ) -> Column:
     """Apply a function from a slice of byte strings to as many results."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        parts = [function(part).cast(result) for part in slices(batch)]
+        parts = [function(part).cast(result) for part in slices(batch, max_rows)]
         return pa.concat_arrays([pa.array([], result), *parts])
 
     return F.arrow_udf(apply, from_arrow_type(result))(data)
