@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -85,6 +86,15 @@ def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([tokens, counts], ["word", "count"])
 
 
+def _commonest(table: DataFrame, n_words: int) -> DataFrame:
+    """At most ``n_words`` words, cut off by a histogram of their counts so that none are sorted."""
+    level = F.floor(8 * F.log2("count"))
+    sizes = sorted(table.groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    too_low = (row[0] for row, total in zip(sizes, totals) if total > n_words)
+    return table.where(level > next(too_low, -1))
+
+
 def count_words(docs: DataFrame, n_common: int = N_COMMON_WORDS) -> WordCounts:
     """Count the lowercased words and the ends of all texts. No result depends on ``n_common``."""
     partial = docs.select(utf8("text")).mapInArrow(_slice_counts, "word binary, count bigint")
@@ -94,7 +104,7 @@ def count_words(docs: DataFrame, n_common: int = N_COMMON_WORDS) -> WordCounts:
         n_distinct=F.count("*"),
         n_ends=F.sum(F.when(F.col("word") == END, F.col("count"))),
     )
-    top = table.orderBy(F.desc("count"), "word").limit(n_common).toArrow()
+    top = _commonest(table, n_common).toArrow()
     words = top["word"].cast(pa.binary()).combine_chunks()
     common = CommonWords(words, top["count"].to_numpy(), measured["n_ends"] or 0)
     return WordCounts(table, measured["n_tokens"] or 0, measured["n_distinct"], common)
