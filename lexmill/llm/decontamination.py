@@ -21,7 +21,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.llm.columns import Lookup, document_key, or_empty
+from lexmill.llm.columns import Lookup, bound, document_key, or_empty
 from lexmill.sources.scratch import materialize, materialize_measured
 
 # A shingle of one item or of none weighs this much, and one less for each doubling of its items.
@@ -171,10 +171,12 @@ def _suspect_tiles(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.size("words") - n_words)
     )
     near = known.select("key", "words", F.explode(around).alias("place"))
-    first_tile = F.floor(F.greatest(place - longest + 1, F.lit(0)) / TILE_SHINGLES)
-    tiles = F.explode(F.sequence(first_tile, F.floor(place / TILE_SHINGLES))).alias("tile")
     near = near.select("key", "place", _shingle(place, n_words).alias("shingle")).distinct()
-    near = index.weights.join(near.select("*", tiles), ["shingle"], "left")
+    near = index.weights.join(near, ["shingle"], "left")
+    # A lambda is not compiled together with the join; that method cost the JVM 500 MB to optimize.
+    ends = F.array(F.greatest(place - longest + 1, F.lit(0)), place)
+    tiles = bound(ends, lambda at: F.sequence(*(F.floor(at[i] / TILE_SHINGLES) for i in (0, 1))))
+    near = near.withColumn("tile", F.explode(tiles))
 
     so_far = Window.partitionBy(*_TILE).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     weight = F.nvl("weight", F.lit(FULL_WEIGHT))
