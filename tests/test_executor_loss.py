@@ -2,37 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from threading import Event
-
 import pytest
 
 from lexmill.plans import ranks, ranks_sql, searches, searches_sql
 from tests.comparison import assert_matches_sql
-
-SECONDS_BETWEEN_LOSSES = 1.0
-
-
-@pytest.fixture
-def losing_executors(spark):
-    """Make Spark forget what the only executor holds, at ever longer intervals."""
-    context = spark.sparkContext._jsc
-    environment, is_over = context.sc().env(), Event()
-
-    def lose_repeatedly() -> int:
-        losses = 0
-        while not is_over.wait(SECONDS_BETWEEN_LOSSES * (1 + losses / 4)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, False)
-            losses += 1
-        return losses
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose_repeatedly)
-        yield
-        is_over.set()
-    assert losses.result() > 0
+from tests.losses import losing_executors
 
 
 @pytest.mark.parametrize(
@@ -40,5 +14,6 @@ def losing_executors(spark):
     [(ranks.full_ranks, ranks_sql.FULL_RANKS), (searches.bm25_search, searches_sql.BM25_SEARCH)],
     ids=["iterations", "salted joins"],
 )
-def test_lost_work_is_redone(spark, nothing_is_small, awkward_dir, losing_executors, plan, sql):
-    assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
+def test_lost_work_is_redone(spark, nothing_is_small, awkward_dir, plan, sql):
+    with losing_executors(spark):
+        assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
