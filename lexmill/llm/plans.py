@@ -19,6 +19,7 @@ from lexmill.llm import (
 )
 from lexmill.llm.columns import is_held_out
 from lexmill.llm.tables import read_table
+from lexmill.operators.partitioning import skew_join
 from lexmill.sources.scratch import materialize, scratch_folder
 
 LANGUAGE_MODEL_FOLDS = 10
@@ -112,11 +113,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_unwanted = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_unwanted")
     labels = materialize(read_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_unwanted))
     numbers = F.regexp_extract_all(url_filter.url_path("url"), F.lit("[0-9]+"), 0)
-    examples = (
-        pages.withColumn("doc_id", F.try_element_at(numbers, F.lit(-1)).try_cast("long"))
-        .join(labels, "doc_id", "left")
-        .join(materialize(url_filter.listed_verdicts(pages, listed)), "url", "left")
-        .withColumn("blocked", F.coalesce(F.col("verdict") == url_filter.BLOCK, "is_unwanted"))
+    numbered = pages.withColumn("doc_id", F.try_element_at(numbers, F.lit(-1)).try_cast("long"))
+    labelled = skew_join(numbered, labels, "doc_id", "left")
+    decided = materialize(url_filter.listed_verdicts(pages, listed))
+    examples = skew_join(labelled, decided, "url", "left", load=pages).withColumn(
+        "blocked", F.coalesce(F.col("verdict") == url_filter.BLOCK, "is_unwanted")
     )
     judged = url_filter.judge_urls(pages, listed, url_filter.mine_rules(examples))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.llm.columns import Lookup, or_empty, spare_name, with_fields
-from lexmill.operators.partitioning import shuffle_width, union_all
+from lexmill.operators.partitioning import shuffle_width, skew_join, union_all
 from lexmill.sources.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -156,25 +156,26 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
     ``rule`` is the listed rule that decides, if any. Without one, a URL is blocked if a mined rule
     fits it; ``mined_rule`` names the most confident. A null URL or one without ``://`` has an empty
-    host and path and is allowed. Each distinct URL is judged once.
+    host and path and is allowed. Each distinct URL is judged once, and the rows of a very frequent
+    one are split over tasks.
     """
     urls = materialize(pages.select(or_empty("url").alias("url")).distinct())
     fits = _fitting(urls.withColumn("tokens", url_tokens("url")), mined)
     best = F.max(F.struct("confidence", -F.size("items"), F.array_join("items", " ").alias("name")))
     by_mining = fits.groupBy("url").agg(best["name"].alias("mined_rule"))
     findings = union_all(listed_verdicts(urls, listed), by_mining).groupBy("url")
-    found = F.struct("url", *(F.max(c).alias(c) for c in ("rule", "verdict", "mined_rule")))
+    findings = findings.agg(*(F.max(c).alias(c) for c in ("rule", "verdict", "mined_rule")))
 
-    name = spare_name(pages, "found")
-    findings = materialize(findings.agg(found.alias(name)).select(name))
-    found = F.col(name)
-    by_default = F.when(found["mined_rule"].isNull(), ALLOW).otherwise(BLOCK)
+    rows = pages.select(or_empty("url").alias("url"), F.struct("*").alias("row"))
+    rows = rows.withColumn("salt", F.xxhash64(F.col("row").cast("string")))
+    matched = skew_join(rows, materialize(findings), "url", "left")
+    by_default = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     result = F.struct(
         url_host("url").alias("host"),
         url_path("url").alias("path"),
-        found["rule"].alias("rule"),
-        F.nvl(found["verdict"], by_default).alias("verdict"),
-        found["mined_rule"].alias("mined_rule"),
+        "rule",
+        F.nvl("verdict", by_default).alias("verdict"),
+        "mined_rule",
     )
-    matched = pages.join(findings, or_empty("url") == found["url"], "left")
-    return with_fields(matched, result).drop(name)
+    name = spare_name(pages, "judged")
+    return with_fields(matched.select("row.*", result.alias(name)), F.col(name)).drop(name)

@@ -7,8 +7,10 @@ from itertools import combinations, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexmill.llm import plans, url_filter
+from lexmill.session import temporary_settings
 from tests.llm.corpus import write_corpus
 from tests.rows import tuples
 
@@ -74,5 +76,19 @@ def test_a_long_repeated_url_does_not_yield_every_subset_of_its_tokens(frame):
     assert url_filter.mine_rules(frame(EXAMPLES, [(url, True)] * 30)).count() == 65 + 1
 
 
+def test_a_repeated_or_missing_url_is_split_over_tasks(spark, frame, nothing_is_small):
+    url = "CASE id % 3 WHEN 0 THEN 'http://hot.test/' WHEN 1 THEN 'http://a.test/' || id END AS url"
+    pages = spark.range(9000).selectExpr("id AS row", url, "map(1, id) AS salt", "7 AS _lane")
+    mined = frame("items array<string>, anchor string, confidence double", [])
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, many_tasks):
+        judged = url_filter.judge_urls(pages, frame(LISTED, [("hot.test", "/", "block")]), mined)
+        rows = judged.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 0.15 * len(rows)
+    assert sorted((row.row, row.salt, row["_lane"], row.verdict) for row in rows) == [
+        (i, {1: i}, 7, "allow" if i % 3 else "block") for i in range(9000)
+    ]
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     assert plans.url_verdicts(spark, write_corpus(tmp_path)).collect() == []
