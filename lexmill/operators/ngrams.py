@@ -2,23 +2,31 @@
 
 A *phrase* is a run of adjacent words of one line, joined by single spaces; its *order* ``n`` is
 its number of words. Counts are tables of ``(phrase, n, cnt)``. Where a function takes ``by``,
-everything is counted separately for each value of those columns.
+everything is counted separately for each value of those columns. A phrase's ``head`` is a hash of
+its first two words, by which related phrases are kept in one partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lexmill.functions import text
-from lexmill.operators.partitioning import spread
+from lexmill.operators.partitioning import is_small, spread, task_count
+from lexmill.operators.prefixes import total_prefixes
 
 # The longest phrase counted, and the count that a phrase must exceed to enter a model.
 MAX_ORDER = 5
 THRESHOLD = 2
 
+# Text grows some hundredfold on its way to a table of phrases in memory. So that nothing spills, a
+# task cuts this much stored input into windows, and counts the phrases of this much.
+BYTES_PER_CUTTING_TASK = 8 * 2**20
+BYTES_PER_COUNTING_TASK = 2 * 2**20
+
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """Replace the ``text`` column by ``line``, with one row per line of the text."""
@@ -37,9 +45,13 @@ def word_windows(lines: DataFrame, width: int, by: Sequence[str] = ()) -> DataFr
     Places beyond the end of the line are null. The work is linear in the length of a line and
     stays in generated code, which array lambdas would leave.
     """
+    return _windows(spread(lines.select(*by, "line")), width, by)
+
+
+def _windows(lines: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
     if width < 1:
         raise ValueError("a phrase has at least one word")
-    tokens = tokenize_letters(spread(lines.select(*by, "line")))
+    tokens = tokenize_letters(lines)
     # An inner explode would make Spark tokenize every line again, just to test it for emptiness.
     places = tokens.select(*by, "tokens", F.posexplode_outer("tokens").alias("place", "w1"))
     following = [F.get("tokens", F.col("place") + i).alias(f"w{i + 1}") for i in range(1, width)]
@@ -62,9 +74,57 @@ def ngrams(lines: DataFrame, max_order: int = MAX_ORDER, by: Sequence[str] = ())
     )
 
 
+def _by_head(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Partition rows by the ``head`` of their ``phrase``. Grouping by it then needs no shuffle."""
+    head = F.hash(F.substring_index("phrase", " ", 2))
+    return rows.repartition(n_tasks, head).withColumn("head", head)
+
+
+def _longest_phrases(
+    lines: DataFrame, totals: Mapping[str, str], max_order: int, by: Sequence[str]
+) -> DataFrame:
+    """Every word once, and the longest phrase of several words at each place, by ``head``.
+
+    Single words and copies of a line, which would crowd one task, are combined before they move.
+    """
+    combined = [F.call_function(total, F.col(name)).alias(name) for name, total in totals.items()]
+    keep = [*by, *totals]
+    distinct = (
+        lines.where(F.col("line") != "")
+        .select(*keep, "line", F.spark_partition_id().alias("_origin"))
+        .repartition(task_count(lines, BYTES_PER_CUTTING_TASK), "_origin", "line")
+        .groupBy(*by, "_origin", "line")
+        .agg(*combined)
+    )
+    longest = _windows(distinct, 1, keep).groupBy(*by, F.col("w1").alias("phrase")).agg(*combined)
+    if max_order != 1:
+        windows = _windows(distinct, max_order, keep).where(F.col("w2").isNotNull())
+        phrase = F.concat_ws(" ", *(f"w{i + 1}" for i in range(max_order))).alias("phrase")
+        longest = longest.unionByName(windows.select(*keep, phrase))
+    return _by_head(longest, task_count(lines, BYTES_PER_COUNTING_TASK))
+
+
+def phrase_totals(
+    lines: DataFrame, totals: Mapping[str, str], max_order: int = MAX_ORDER, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``phrase`` with the ``sum``, ``min`` or ``max`` of some columns over its occurrences.
+
+    Only the longest phrase at each place is shuffled and sorted. The shorter ones are its
+    beginnings, which the sort brings together (Berberich and Bedathur, 2013).
+    """
+    # Spark sorts quickly only by a first column that differs between most rows.
+    order = ["head", *by, "phrase"] if by else ["phrase"]
+    longest = _longest_phrases(lines, totals, max_order, by).sortWithinPartitions(*order)
+    longest = longest.select(*by, "phrase", *totals)
+    return longest.mapInArrow(partial(total_prefixes, by, totals), longest.schema.toNullable())
+
+
 def ngram_counts(lines: DataFrame, max_order: int = MAX_ORDER, by: Sequence[str] = ()) -> DataFrame:
-    """Count every phrase in one shuffle; each task first combines its own occurrences."""
-    counts = ngrams(lines, max_order, by).groupBy(*by, "phrase").agg(F.count("*").alias("cnt"))
+    """Count every phrase. A small text is quickest in one shuffle of the phrases themselves."""
+    if is_small(lines):
+        counts = ngrams(lines, max_order, by).groupBy(*by, "phrase").agg(F.count("*").alias("cnt"))
+    else:
+        counts = phrase_totals(lines.withColumn("cnt", F.lit(1)), {"cnt": "sum"}, max_order, by)
     return counts.select(*by, "phrase", text.phrase_order("phrase").alias("n"), "cnt")
 
 

@@ -58,6 +58,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size_bound(rows) < cores * MIN_BYTES_PER_CORE else rows
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks, in full waves, share the inputs of ``rows`` at ``bytes_per_task`` each."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    if size >= UNKNOWN_SIZE:
+        return shuffle_width(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(size / bytes_per_task / cores), 1)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
