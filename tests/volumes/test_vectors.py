@@ -26,6 +26,17 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     assert shuffle_files() <= before
 
 
+def test_a_product_shuffles_no_partial_sums_of_rows(spark, frame):
+    n_rows = 100 * spark.sparkContext.defaultParallelism
+    entries = [(f"r{i}", f"c{j}", float(i + j)) for i in range(n_rows) for j in range(10)]
+    entries = materialize(frame("r string, c string, weight double", entries))
+    vectors = frame("c string, vector array<double>", [(f"c{j}", [1.0]) for j in range(10)])
+    with SparseMatrix(entries, "r", "c") as matrix, traffic(spark) as moved:
+        found = pairs(matrix.times(vectors, 1))
+    assert found == {f"r{i}": [10.0 * i + 45] for i in range(n_rows)}
+    assert 0 < moved["shuffled"] < n_rows / 2
+
+
 def test_probes_visit_few_blocks_of_scattered_members(spark, frame):
     points = np.random.default_rng(0).normal(size=(1000, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
