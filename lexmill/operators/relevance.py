@@ -16,7 +16,6 @@ from lexmill.operators.partitioning import (
     Lanes,
     is_small,
     long_tail_join,
-    skew_join,
     spread,
     task_count,
     union_all,
@@ -186,8 +185,7 @@ def tfidf_scores(articles: DataFrame, wanted: DataFrame | None = None) -> DataFr
     index = TermIndex(articles, wanted)
     if wanted is None:
         return index.scores
-    terms = wanted.select("term").distinct()
-    return skew_join(index.scores, terms, "term", "semi", load=index.vocabulary, weight="df")
+    return index.scores_of(index.postings, index.vocabulary_of(wanted))
 
 
 def top_documents(scores: DataFrame, k: int = RESULT_COUNT) -> DataFrame:

@@ -29,3 +29,13 @@ def test_scores_shuffle_no_postings_even_beside_a_crowded_title(spark, frame):
     front_page = found.where("title = 'front page'").select("term", "score")
     assert pairs(front_page) == pytest.approx(expected)
     assert moved["shuffled"] < N_POSTINGS / 3
+
+
+def test_scores_of_wanted_terms_move_no_other_postings(spark, frame):
+    wanted = frame("term string", ["aa", "aa", "unknown", None])
+    with traffic(spark) as moved:
+        scores = relevance.tfidf_scores(frame(ARTICLE_COLUMNS, ARTICLES), wanted)
+        found = pairs(scores.select("title", "score"))
+    holders = [title for title, body in ARTICLES if "aa" in body.split()]
+    assert found == pytest.approx(dict.fromkeys(holders, math.log(600 / DF["aa"])))
+    assert moved["shuffled"] < N_POSTINGS / 3
