@@ -136,6 +136,14 @@ def word_pair_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return word_windows(lines, 2, by).groupBy(*by, "w1", "w2").agg(F.count("*").alias("cnt"))
 
 
+def group_stored_phrases(stored: DataFrame) -> GroupedData:
+    """Group stored rows by ``head`` and ``phrase``, in tasks small enough not to spill.
+
+    Phrases that lie together in sorted files travel together, so their shared words compress.
+    """
+    return _by_head(stored, task_count(stored, BYTES_PER_CUTTING_TASK)).groupBy("head", "phrase")
+
+
 def merge_runs(run_counts: DataFrame) -> DataFrame:
     """Sum the counts of several runs; ``n_runs`` says how many of them saw each phrase."""
     merged = run_counts.groupBy("phrase").agg(

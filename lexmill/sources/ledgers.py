@@ -26,6 +26,9 @@ MERGE_FAN_IN = 8
 # Up to this many keys are held against the files' ranges one by one; more count as one range.
 MAX_LISTED_KEYS = 100_000
 
+# Version 2 of Parquet stores only what each text adds to the beginning of the one before it.
+COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class Keys:
     """A set of keys to look up. The first column should be the one that a ledger is sorted by."""
@@ -132,7 +135,7 @@ class Ledger:
         """Fill an edition, and return what its manifest should say about its files."""
         rows, key = self._as_stored(rows), self._sorted_by
         if key is None:
-            return rows.write.parquet(edition.path)
+            return rows.write.options(**COMPACT_FILES).parquet(edition.path)
         # The hash lets a hot key run on over several files.
         ranged = rows.repartitionByRange(key, F.hash(*rows.columns))
         ranged.sortWithinPartitions(key).write.parquet(edition.path)

@@ -36,13 +36,16 @@ class PhraseCountStream(TableStream):
         return books.select("line", "loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        phrases = ngrams.ngrams(batch, by=["loaded_at"]).groupBy("phrase")
-        counts = phrases.agg(F.count("*").alias("cnt"), F.min("loaded_at").alias("first_loaded_at"))
-        self.counts.commit_batch(batch_id, lambda: counts)
+        lines = batch.withColumns({"cnt": F.lit(1), "first_loaded_at": F.col("loaded_at")})
+        counts = ngrams.phrase_totals(lines, {"cnt": "sum", "first_loaded_at": "min"})
+        self.counts.commit_batch(batch_id, lambda: counts.sortWithinPartitions("phrase"))
 
     def result(self) -> DataFrame:
         order = text.phrase_order("phrase").alias("n")
-        frequent = ngrams.prune_counts(self.counts.read())
+        counts = ngrams.group_stored_phrases(self.counts.changes()).agg(
+            F.sum("cnt").alias("cnt"), F.min("first_loaded_at").alias("first_loaded_at")
+        )
+        frequent = ngrams.prune_counts(counts)
         return frequent.select("phrase", order, "cnt", "first_loaded_at")
 
 

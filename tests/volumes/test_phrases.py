@@ -30,3 +30,12 @@ def test_languages_are_counted_apart_across_arrow_batches(spark, frame):
     expected = [(lang, *count) for lang in texts for count in phrases(texts[lang]).items()]
     assert Counter((row.lang, row.phrase, row.cnt) for row in found) == Counter(expected)
     assert moved["shuffled"] < 1.3 * N_WORDS
+
+
+def test_a_stream_batch_moves_one_row_per_word(spark, frame, tmp_path):
+    rows = [(line, datetime(2024, 3, 1 + i % 28)) for i, line in enumerate(LINES)]
+    stream = PhraseCountStream(spark, str(tmp_path))
+    with traffic(spark) as moved:
+        stream.apply(frame("line string, loaded_at timestamp", rows), 0)
+    assert pairs(stream.counts.read().select("phrase", "cnt")) == phrases(LINES)
+    assert moved["shuffled"] < 1.3 * N_WORDS
