@@ -39,3 +39,12 @@ def test_a_stream_batch_moves_one_row_per_word(spark, frame, tmp_path):
         stream.apply(frame("line string, loaded_at timestamp", rows), 0)
     assert pairs(stream.counts.read().select("phrase", "cnt")) == phrases(LINES)
     assert moved["shuffled"] < 1.3 * N_WORDS
+
+
+def test_counting_tasks_multiply_with_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngrams, "BYTES_PER_COUNTING_TASK", 500)
+    books_dir = text_folder(tmp_path / "books", *LINES)
+    with traffic(spark) as moved:
+        found = prediction.count_phrases(spark, books_dir, f"{tmp_path}/counts")
+    assert pairs(found.drop("n")) == phrases(LINES)
+    assert moved["fullest_task"] < N_WORDS / 12
