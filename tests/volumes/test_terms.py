@@ -39,3 +39,15 @@ def test_scores_of_wanted_terms_move_no_other_postings(spark, frame):
     holders = [title for title, body in ARTICLES if "aa" in body.split()]
     assert found == pytest.approx(dict.fromkeys(holders, math.log(600 / DF["aa"])))
     assert moved["shuffled"] < N_POSTINGS / 3
+
+
+def test_related_terms_move_only_the_postings_of_hits(spark, frame):
+    searches = frame("search_text string", ["aa", "unknown", None])
+    with traffic(spark) as moved:
+        found = related_terms(frame(ARTICLE_COLUMNS, ARTICLES), searches)
+        found = pairs(found.select("term", "weight"))
+    hits = [body.split() for _, body in sorted(ARTICLES) if "aa" in body.split()][:10]
+    tf = Counter(term for terms in hits for term in terms if term != "aa")
+    best = sorted((-tf[term] * math.log(600 / DF[term]), term) for term in tf)[:5]
+    assert found == pytest.approx({term: -weight for weight, term in best})
+    assert moved["shuffled"] < N_POSTINGS / 2
