@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.graph import arc_degrees, both_directions, distinct_edges
-from lexmill.operators.partitioning import PinnedTable, is_small, skew_join, union_all
+from lexmill.operators.partitioning import (
+    PinnedTable,
+    is_small,
+    shuffled_join,
+    skew_join,
+    union_all,
+)
 from lexmill.sources.scratch import Successor, materialize, materialize_measured
 
 # Trimming goes on for as long as a pass removes at least this share of the arcs.
@@ -79,7 +85,8 @@ def _news(links: PinnedTable, fallen: DataFrame, follows: Mapping[str, Column])
 
 def _labels_of_labels(state: DataFrame, name: str) -> DataFrame:
     pointers = state.where(F.col(name) != F.col("id")).select("id", name)
-    return skew_join(pointers.toDF("id", "via"), pointers.toDF("via", name), "via").drop("via")
+    onward = pointers.toDF("via", name)
+    return shuffled_join(pointers.toDF("id", "via"), onward, ["via"]).drop("via")
 
 
 def _members(vertices: DataFrame, roots: DataFrame) -> DataFrame:
@@ -111,8 +118,8 @@ def _trimmed(arcs: DataFrame) -> tuple[DataFrame, int]:
     while before := left["n"]:
         inner = arc_degrees(arcs).where("in_degree > 0 AND out_degree > 0").select("vertex")
         inner = materialize(inner)
-        kept = skew_join(arcs, inner.toDF("src"), "src", "semi")
-        kept = skew_join(kept, inner.toDF("dst"), "dst", "semi", load=arcs)
+        kept = shuffled_join(arcs, inner.toDF("src"), ["src"], "semi")
+        kept = shuffled_join(kept, inner.toDF("dst"), ["dst"], "semi", load=arcs)
         arcs, left = passes.store(kept, n=F.count("*"))
         if left["n"] > (1 - WORTHWHILE_TRIM) * before:
             break
@@ -135,8 +142,8 @@ def _strong_roots(arcs: DataFrame) -> DataFrame:
         labels = _lowest_labels(arcs, follows)
         found.append(labels.where(is_settled).select("id", F.col("ancestor").alias("root")))
         unsettled = labels.where(~is_settled)
-        inner = skew_join(arcs, unsettled.toDF("src", *piece), "src")
-        inner = skew_join(inner, unsettled.toDF("dst", *piece), ["dst", *piece], "semi")
+        inner = shuffled_join(arcs, unsettled.toDF("src", *piece), ["src"])
+        inner = shuffled_join(inner, unsettled.toDF("dst", *piece), ["dst", *piece], "semi")
         arcs, n_arcs = _trimmed(inner.select("src", "dst"))
         if not n_arcs:
             return union_all(*found)

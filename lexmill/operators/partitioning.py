@@ -250,6 +250,17 @@ def fan_out_join(
     return joined.drop(down.column, across.column)
 
 
+def shuffled_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    load: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`skew_join` that never broadcasts, for loops that would collect a table every pass."""
+    return Lanes.measure(rows if load is None else load, on).join(rows, lookup, how)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], load: DataFrame | None = None, **totals: Column
 ) -> DataFrame:
