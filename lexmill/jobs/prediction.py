@@ -40,13 +40,18 @@ def _total_counts(spark: SparkSession, counts_dir: str, on_malformed: OnMalforme
 
 
 def count_phrases(
-    spark: SparkSession, books_dir: str, counts_dir: str, *, max_order: int = MAX_ORDER
+    spark: SparkSession,
+    books_dir: str,
+    counts_dir: str,
+    *,
+    max_order: int = MAX_ORDER,
+    compression: str = "none",
 ) -> DataFrame:
     """Count every phrase of a folder of text files into sorted count files."""
 
     def write(edition: Edition) -> None:
         counts = ngrams.ngram_counts(text_files.read_lines(spark, books_dir), max_order)
-        text_files.write_ngram_counts(counts, edition.path)
+        text_files.write_ngram_counts(counts, edition.path, compression)
 
     Editions(spark, counts_dir).publish_once(
         write, books=input_stamp(spark, books_dir), max_order=max_order, is_merged=True
@@ -203,8 +208,8 @@ def train_model(
     threshold: int = THRESHOLD,
     max_order: int = MAX_ORDER,
 ) -> DataFrame:
-    """Count the books' phrases, keep the count files, and build the model into a store."""
-    count_phrases(spark, books_dir, counts_dir, max_order=max_order)
+    """Count the books' phrases, keep the count files gzipped, and build the model into a store."""
+    count_phrases(spark, books_dir, counts_dir, max_order=max_order, compression="gzip")
     return build_model(spark, counts_dir, store_dir, top_n=top_n, threshold=threshold)
 
 

@@ -81,14 +81,16 @@ def read_edges(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail
     return parse_lines(read_lines(spark, path), formats.ARCS, on_malformed)
 
 
-def _write_pairs(rows: DataFrame, path: str, key: str, value: Column) -> None:
-    rows.select(F.concat(text_field(key), F.lit("\t"), value.cast("string"))).write.text(path)
+def _write_pairs(rows: DataFrame, path: str, key: str, value: Column, **options: str) -> None:
+    lines = rows.select(F.concat(text_field(key), F.lit("\t"), value.cast("string")))
+    lines.write.options(**options).text(path)
 
 
-def write_ngram_counts(counts: DataFrame, path: str) -> None:
+def write_ngram_counts(counts: DataFrame, path: str, compression: str = "none") -> None:
     """Write ``phrase<TAB>count`` files, each sorted by phrase. Nothing is shuffled."""
     ordered = counts.select("phrase", "cnt").sortWithinPartitions("phrase")
-    _write_pairs(ordered, path, "phrase", F.col("cnt"))
+    options = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
+    _write_pairs(ordered, path, "phrase", F.col("cnt"), **options)
 
 
 def write_model_text(model: DataFrame, path: str) -> None:

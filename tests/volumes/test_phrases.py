@@ -48,3 +48,13 @@ def test_counting_tasks_multiply_with_the_text(spark, tmp_path, monkeypatch):
         found = prediction.count_phrases(spark, books_dir, f"{tmp_path}/counts")
     assert pairs(found.drop("n")) == phrases(LINES)
     assert moved["fullest_task"] < N_WORDS / 12
+
+
+def test_training_keeps_all_counts_sorted_and_gzipped(spark, tmp_path):
+    books_dir = text_folder(tmp_path / "books", *LINES)
+    prediction.train_model(spark, books_dir, f"{tmp_path}/counts", f"{tmp_path}/store")
+    files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "counts").rglob("*.gz")]
+    files = [content.decode().splitlines() for content in files]
+    assert all(lines == sorted(lines) for lines in files)
+    expected = [f"{phrase}\t{count}" for phrase, count in phrases(LINES).items()]
+    assert sorted(line for lines in files for line in lines) == sorted(expected)
