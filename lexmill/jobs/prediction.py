@@ -99,19 +99,22 @@ def add_delivery(
     A delivery is recognized by its name, or if it has none by its lines.
     """
     table = _counts_table(spark, table_dir)
+
+    def sorted_counts() -> DataFrame:
+        counts = ngrams.ngram_counts(text_files.read_lines(spark, books_dir), max_order)
+        return counts.sortWithinPartitions("phrase")
+
     commit = table.commit(
-        f"books {delivery or content_stamp(text_files.read_lines(spark, books_dir))}",
-        lambda: ngrams.ngram_counts(text_files.read_lines(spark, books_dir), max_order),
+        f"books {delivery or content_stamp(text_files.read_lines(spark, books_dir))}", sorted_counts
     )
     table.merge_small_commits()
     added = F.sum(F.when(F.col("commit_no") == commit.number, F.col("cnt")).otherwise(0))
     totals = (
-        table.changes(up_to=commit.number)
-        .groupBy("phrase")
+        ngrams.group_stored_phrases(table.changes(up_to=commit.number))
         .agg((F.sum("cnt") - added).alias("old_cnt"), added.alias("added_cnt"))
         .withColumn("cnt", F.col("old_cnt") + F.col("added_cnt"))
     )
-    return ngrams.prune_counts(totals, threshold)
+    return ngrams.prune_counts(totals.drop("head"), threshold)
 
 
 def build_model(

@@ -58,3 +58,11 @@ def test_training_keeps_all_counts_sorted_and_gzipped(spark, tmp_path):
     assert all(lines == sorted(lines) for lines in files)
     expected = [f"{phrase}\t{count}" for phrase, count in phrases(LINES).items()]
     assert sorted(line for lines in files for line in lines) == sorted(expected)
+
+
+def test_a_delivery_moves_one_row_per_word(spark, tmp_path):
+    books_dir = text_folder(tmp_path / "books", *LINES)
+    with traffic(spark) as moved:
+        found = prediction.add_delivery(spark, books_dir, f"{tmp_path}/table", threshold=0)
+    assert tuples(found) == sorted((phrase, 0, n, n) for phrase, n in phrases(LINES).items())
+    assert moved["shuffled"] < 1.3 * N_WORDS
