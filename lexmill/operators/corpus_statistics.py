@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.operators import ngrams
@@ -98,14 +98,9 @@ def book_keywords(
 ) -> DataFrame:
     """``(book_id, phrase, tf, score, pos)``: each book's ``k`` most distinctive phrases."""
     n_books = books.select("book_id").distinct().count()
-    counts = materialize(ngrams.ngram_counts(books, max_order, ["book_id"]).drop("n"))
-    spread_of_phrases = materialize(
-        counts.groupBy("phrase")
-        .agg(F.count("*").alias("df"), F.max("cnt").alias("highest"))
-        .where(F.col("highest") > threshold)
-        .drop("highest")
-    )
-    scored = skew_join(ngrams.prune_counts(counts, threshold), spread_of_phrases, "phrase").select(
+    counts = ngrams.counts_by_head(books, max_order, ["book_id"])
+    counts = counts.withColumn("df", F.count("*").over(Window.partitionBy("head", "phrase")))
+    scored = ngrams.prune_counts(counts, threshold).select(
         "book_id",
         "phrase",
         F.col("cnt").alias("tf"),

@@ -119,6 +119,20 @@ def phrase_totals(
     return longest.mapInArrow(partial(total_prefixes, by, totals), longest.schema.toNullable())
 
 
+def counts_by_head(
+    lines: DataFrame, max_order: int = MAX_ORDER, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`ngram_counts` partitioned by a column ``head``, for grouping on without a shuffle."""
+    order = text.phrase_order("phrase")
+    return (
+        _longest_phrases(lines.withColumn("cnt", F.lit(1)), {"cnt": "sum"}, max_order, by)
+        .withColumn("n", F.explode_outer(F.sequence(F.least(order, F.lit(2)), order)))
+        .withColumn("phrase", F.expr("substring_index(phrase, ' ', n)"))
+        .groupBy(*by, "head", "phrase", "n")
+        .agg(F.sum("cnt").alias("cnt"))
+    )
+
+
 def ngram_counts(lines: DataFrame, max_order: int = MAX_ORDER, by: Sequence[str] = ()) -> DataFrame:
     """Count every phrase. A small text is quickest in one shuffle of the phrases themselves."""
     if is_small(lines):

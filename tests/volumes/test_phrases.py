@@ -66,3 +66,14 @@ def test_a_delivery_moves_one_row_per_word(spark, tmp_path):
         found = prediction.add_delivery(spark, books_dir, f"{tmp_path}/table", threshold=0)
     assert tuples(found) == sorted((phrase, 0, n, n) for phrase, n in phrases(LINES).items())
     assert moved["shuffled"] < 1.3 * N_WORDS
+
+
+def test_keywords_count_books_where_the_phrases_are_counted(spark, frame):
+    books = frame("book_id bigint, line string", [(i % 4, line) for i, line in enumerate(LINES)])
+    with traffic(spark) as moved:
+        found = corpus_statistics.book_keywords(books).collect()
+    counts = [phrases(LINES[book::4], 3) for book in range(4)]
+    assert len(found) == 40 and moved["shuffled"] < 1.3 * N_WORDS
+    for book, phrase, tf, score, _ in found:
+        df = sum(phrase in held for held in counts)
+        assert tf == counts[book][phrase] and score == pytest.approx(tf * math.log(4 / df))
