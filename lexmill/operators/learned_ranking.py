@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.pagerank import base_rank
-from lexmill.operators.partitioning import skew_join
+from lexmill.operators.partitioning import long_tail_join, skew_join
 from lexmill.operators.relevance import TermIndex
 from lexmill.sources.scratch import materialize
 
@@ -33,7 +33,9 @@ def with_evidence(labels: DataFrame, articles: DataFrame, title_ranks: DataFrame
     pairs = materialize(labels.select("term", "title").distinct())
     index = TermIndex(articles, pairs.select("term"))
     titles = materialize(index.lengths.join(title_ranks, "title", "full"))
-    evidence = pairs.join(index.postings, ["term", "title"], "left")
+    judged_terms = materialize(pairs.groupBy("term").count())
+    postings = long_tail_join(index.postings, judged_terms, "term", "count").drop("count")
+    evidence = pairs.join(postings, ["term", "title"], "left")
     evidence = skew_join(evidence, titles, "title", "left", load=pairs)
     evidence = materialize(evidence.fillna({"tf": 0, "length": 0, "rank": base_rank()}))
     return skew_join(labels, evidence, ["term", "title"])

@@ -51,3 +51,14 @@ def test_related_terms_move_only_the_postings_of_hits(spark, frame):
     best = sorted((-tf[term] * math.log(600 / DF[term]), term) for term in tf)[:5]
     assert found == pytest.approx({term: -weight for weight, term in best})
     assert moved["shuffled"] < N_POSTINGS / 2
+
+
+def test_evidence_moves_only_the_judged_postings(spark, frame):
+    title, body = ARTICLES[0]
+    labels = frame("term string, title string", [(body[:2], title), ("unknown", title)])
+    ranks = frame("title string, rank double", [(title, 2.0)])
+    with traffic(spark) as moved:
+        found = with_evidence(labels, frame(ARTICLE_COLUMNS, ARTICLES), ranks).collect()
+    evidence = sorted((row.term, row.tf, row.length, row.rank) for row in found)
+    assert evidence == [(body[:2], 1, 50, 2.0), ("unknown", 0, 50, 2.0)]
+    assert moved["shuffled"] < N_POSTINGS / 3
