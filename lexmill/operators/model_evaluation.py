@@ -22,14 +22,9 @@ def hold_out_lines(books: DataFrame, every: int = HOLD_OUT_EVERY) -> DataFrame:
 
 def split_counts(lines: DataFrame, max_order: int = MAX_ORDER) -> DataFrame:
     """``(phrase, train_cnt, held_cnt)``: both sides of the split, counted in one pass."""
-    return (
-        ngrams.ngrams(lines, max_order, ["held_out"])
-        .groupBy("phrase")
-        .agg(
-            F.count_if(~F.col("held_out")).alias("train_cnt"),
-            F.count_if("held_out").alias("held_cnt"),
-        )
-    )
+    sides = {"train_cnt": ~F.col("held_out"), "held_cnt": F.col("held_out")}
+    marked = lines.withColumns({name: F.when(on, 1).otherwise(0) for name, on in sides.items()})
+    return ngrams.phrase_totals(marked, dict.fromkeys(sides, "sum"), max_order)
 
 
 def holdout_accuracy(

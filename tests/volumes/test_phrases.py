@@ -77,3 +77,12 @@ def test_keywords_count_books_where_the_phrases_are_counted(spark, frame):
     for book, phrase, tf, score, _ in found:
         df = sum(phrase in held for held in counts)
         assert tf == counts[book][phrase] and score == pytest.approx(tf * math.log(4 / df))
+
+
+def test_both_sides_of_a_split_move_one_row_per_word(spark, frame):
+    lines = frame("held_out boolean, line string", [(i < 20, line) for i, line in enumerate(LINES)])
+    with traffic(spark) as moved:
+        found = tuples(model_evaluation.split_counts(lines))
+    train, held = phrases(LINES[20:]), phrases(LINES[:20])
+    assert found == sorted((phrase, train[phrase], held[phrase]) for phrase in train + held)
+    assert moved["shuffled"] < 1.3 * N_WORDS
