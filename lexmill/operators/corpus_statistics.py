@@ -38,25 +38,36 @@ def threshold_sweep(
 ) -> DataFrame:
     """Model size and text coverage per pruning threshold and phrase order.
 
-    All thresholds are tallied side by side in one pass over the counts.
+    All thresholds are tallied side by side in one pass over the counts. If they come partitioned
+    by ``head``, only contexts of one word, which span several heads, are shuffled.
     """
 
     def tally(amount: Column, name: str) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0)).alias(name)
 
-    per_context, per_order, reports = [tally(F.col("cnt"), "total")], [], []
+    def capped(name: str, most: int) -> Column:
+        limit = F.when(F.col("context").isNotNull(), most)
+        return tally(F.least(F.col(name), limit), name)
+
+    per_context, per_word, per_order, reports = [tally(F.col("cnt"), "total")], [], [], []
     for i, threshold in enumerate(thresholds):
         is_kept, n_kept = F.col("cnt") > threshold, F.col(f"kept_{i}")
         per_context += [
             F.count_if(is_kept).alias(f"kept_{i}"),
             tally(F.when(is_kept, F.col("cnt")), f"covered_{i}"),
         ]
-        per_order += [
+        per_word += [
             tally(n_kept, f"phrases_{i}"),
             F.count_if(n_kept > 0).alias(f"contexts_{i}"),
             tally(F.when(n_kept > top_n, top_n).otherwise(n_kept), f"cells_{i}"),
             tally(F.col(f"covered_{i}"), f"covered_{i}"),
         ]
+        per_order += [
+            tally(F.col(f"phrases_{i}"), f"phrases_{i}"),
+            capped(f"contexts_{i}", 1),
+            capped(f"cells_{i}", top_n),
+            tally(F.col(f"covered_{i}"), f"covered_{i}"),
+        ]
         reports.append(
             F.struct(
                 F.lit(threshold).alias("threshold"),
@@ -67,7 +78,14 @@ def threshold_sweep(
                 F.try_divide(f"covered_{i}", "total").alias("coverage"),
             )
         )
-    contexts = ngrams.split_context(counts, ["n"]).groupBy("n", "context").agg(*per_context)
+    keys = ["head", "n"] if "head" in counts.columns else ["n"]
+    contexts = (
+        ngrams.split_context(counts, keys)
+        .groupBy(*keys, "context")
+        .agg(*per_context)
+        .groupBy("n", F.when(F.col("n") == 2, F.col("context")).alias("context"))
+        .agg(tally(F.col("total"), "total"), *per_word)
+    )
     return (
         union_all(contexts, numbers(counts.sparkSession, "n", 2, max_order))
         .groupBy("n")

@@ -92,7 +92,7 @@ def word_frequency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model size and text coverage under several pruning thresholds."""
-    return corpus_statistics.threshold_sweep(phrase_counts(spark, data_dir))
+    return corpus_statistics.threshold_sweep(ngrams.counts_by_head(inputs.books(spark, data_dir)))
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,14 @@ def test_both_sides_of_a_split_move_one_row_per_word(spark, frame):
     train, held = phrases(LINES[20:]), phrases(LINES[:20])
     assert found == sorted((phrase, train[phrase], held[phrase]) for phrase in train + held)
     assert moved["shuffled"] < 1.3 * N_WORDS
+
+
+def test_a_sweep_tallies_long_contexts_where_they_are_counted(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"book_lines": [(1, 1, line) for line in LINES]})
+    with traffic(spark) as moved:
+        found = counting.threshold_sweep(spark, data_dir).collect()
+    assert len(found) == 20 and moved["shuffled"] < 1.3 * N_WORDS
+    counts = {tuple(phrase.split()): count for phrase, count in phrases(LINES).items()}
+    for threshold, n, *tallies, _ in found:
+        kept = Counter(p[:-1] for p, count in counts.items() if len(p) == n and count > threshold)
+        assert tallies == [kept.total(), len(kept), sum(min(size, 5) for size in kept.values())]
