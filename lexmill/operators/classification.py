@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.partitioning import skew_join
+from lexmill.operators.partitioning import long_tail_join, skew_join
 from lexmill.operators.ranking import by_score, top_per_group
 from lexmill.sources.scratch import materialize, materialize_measured
 
@@ -54,9 +54,14 @@ def train_classifier(postings: DataFrame, examples: DataFrame) -> TopicClassifie
 
 
 def classify_titles(classifier: TopicClassifier, postings: DataFrame) -> DataFrame:
-    """``(title, predicted_topic)`` for every title in the postings."""
+    """``(title, predicted_topic)`` for every title in the postings.
+
+    Common terms are weighed where the postings lie, so most evidence is summed before it moves.
+    """
+    uses = materialize(postings.groupBy("term").agg(F.count("*").alias("df")))
+    weights = materialize(classifier.weights.join(uses, "term"))
     evidence = (
-        skew_join(postings, classifier.weights, "term", "left")
+        long_tail_join(postings, weights, "term", "df", "left")
         .groupBy("title", "topic")
         .agg(F.sum(F.log1p("tf") * F.col("weight")).alias("evidence"))
     )

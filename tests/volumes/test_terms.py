@@ -62,3 +62,12 @@ def test_evidence_moves_only_the_judged_postings(spark, frame):
     evidence = sorted((row.term, row.tf, row.length, row.rank) for row in found)
     assert evidence == [(body[:2], 1, 50, 2.0), ("unknown", 0, 50, 2.0)]
     assert moved["shuffled"] < N_POSTINGS / 3
+
+
+def test_topics_are_weighed_where_the_postings_lie(spark, frame):
+    postings = relevance.TermIndex(frame(ARTICLE_COLUMNS, ARTICLES)).postings
+    weights = frame("term string, topic string, weight double", [("aa", "lava", 1.0)])
+    with traffic(spark) as moved:
+        found = pairs(classify_titles(TopicClassifier(weights, "other"), postings))
+    assert found == {title: "lava" if "aa" in body.split() else "other" for title, body in ARTICLES}
+    assert moved["shuffled"] < N_POSTINGS / 3
