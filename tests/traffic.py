@@ -14,7 +14,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards: rows ``shuffled``, rows read by the ``fullest_task`` and ``broadcast_plans``."""
+    """Afterwards: rows ``shuffled``, rows read by the ``fullest_task`` and ``broadcast_plans``.
+
+    Also ``shuffled_bytes``, and all ``bytes`` shuffled, spilled or written.
+    """
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -39,3 +42,6 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 read = task["Shuffle Read Metrics"]["Total Records Read"]
                 moved["fullest_task"] = max(moved["fullest_task"], read)
+                sent = task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                stored = task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
+                moved.update(shuffled_bytes=sent, bytes=sent + stored)
