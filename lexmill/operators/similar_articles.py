@@ -6,29 +6,32 @@ below the threshold. Two titles cannot reach the threshold through a tail alone,
 a term outside both tails. Common terms, which would pair up everything, are thus never joined on.
 Nor do two titles meet on a term from which on the product of their lengths is too small (Anastasiu
 and Karypis, 2014), which rules out most pairs on the commonest of the remaining terms.
+
+A title comes to the meetings on its *heads*, the terms outside its tail, as a *sketch*: its length
+within each of some buckets of terms. The product of two sketches is never below that of their
+vectors, so chance encounters end where they are made, and only the others are checked exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.operators.parcels import PARCELS, deliver, pack, part_of
 from lexmill.operators.partitioning import (
+    cached,
     fan_out_join,
-    skew_join,
     spread,
+    task_count,
     union_all,
     with_group_totals,
 )
-from lexmill.operators.ranking import running_sums
-from lexmill.sources.scratch import materialize
-
-# Tails are cut a little short of the threshold. A pair must then share something substantial
-# outside them, and most chance encounters are ruled out before the exact check.
-TAIL_SHARE = 0.9
-
-# Lengths are cut into this many bands, so that meeting only long enough partners is an equi-join.
-BANDS = 16
+from lexmill.operators.similarity_kernels import meet, multiply_pairs, send_heads, send_vectors
+from lexmill.sources.scratch import materialize, materialize_measured
 
 # Room for floating-point error in the bounds.
 SLACK = 1e-6
@@ -36,91 +39,52 @@ SLACK = 1e-6
 # Weights this close differ only by the order in which their vector's length was summed.
 SAME_WEIGHT = 1e-12
 
-# Vectors are packed into rows of at most this many terms, however long the title's text is.
-CHUNK_TERMS = 1024
-
-
-def _chunks(vectors: DataFrame) -> DataFrame:
-    """``(title, entries, digest)``; an entry has the vector's squared length ``from_here`` on."""
-    shareable = vectors.where(F.col("df") > 1).withColumn("term", F.xxhash64("term"))
-    summed = running_sums(
-        shareable, ["title"], [F.desc("df"), "term"], pos=F.lit(1), from_here=F.col("weight") ** 2
-    )
-    entries = F.collect_list(F.struct("term", "weight", "from_here")).alias("entries")
-    digest = F.bit_xor(F.xxhash64("term", F.rint(F.col("weight") / SAME_WEIGHT))).alias("digest")
-    chunks = summed.groupBy("title", F.ceil(F.col("pos") / CHUNK_TERMS)).agg(entries, digest)
-    return chunks.select("title", "entries", "digest")
+# A task holds this much of the stored vectors in memory, and checks about this many pairs.
+BYTES_PER_TASK = 8 * 2**20
+PAIRS_PER_TASK = 2**21
 
 
-def _copy_groups(chunks: DataFrame) -> DataFrame:
-    """``(title, leader)``: titles that agree in all shareable terms have the same leader."""
-    titles = chunks.groupBy("title").agg(
-        F.bit_xor("digest").alias("digest"), F.max(F.array_max("entries.term")).alias("last_term")
+def _copy_groups(entries: DataFrame) -> DataFrame:
+    """``(title, leader, n_titles, squares)``: titles that agree in all entries have one leader."""
+    titles = entries.groupBy("title").agg(
+        F.bit_xor(F.xxhash64("term", F.rint(F.col("weight") / SAME_WEIGHT))).alias("digest"),
+        F.max("term").alias("last_term"),
+        F.sum(F.col("weight") * F.col("weight")).alias("squares"),
     )
-    led = with_group_totals(titles, ["digest", "last_term"], leader=F.min("title"))
-    return led.select("title", "leader")
+    totals = {"leader": F.min("title"), "n_titles": F.count("*")}
+    led = with_group_totals(materialize(titles), ["digest", "last_term"], **totals)
+    return led.select("title", *totals, "squares")
 
 
-def _encounters(chunks: DataFrame, max_tail: float) -> DataFrame:
-    """Two titles and a term of both, from which on their lengths multiply to over ``max_tail``.
+class _Parts:
+    """Whole titles in parcels, which stay in their partitions while other rows come to them."""
 
-    The title that is longer from there on seeks the other, so each encounter is made once.
-    """
-    heads = chunks.select("title", F.inline("entries")).where(F.col("from_here") > max_tail**2)
-    # The band is 0 for a whole vector and reaches BANDS at a tail; bands add as lengths multiply.
-    band = F.greatest(F.floor(F.log(max_tail**2, "from_here") * BANDS), F.lit(0))
-    heads = materialize(heads.withColumn("band", band))
-    seekers = spread(heads.where(2 * F.col("band") <= BANDS))
-    seekers = seekers.withColumn("band", F.explode(F.sequence("band", BANDS - F.col("band"))))
-    others = heads.toDF("other_title", "term", "other_weight", "other_from_here", "band")
-    return (
-        fan_out_join(seekers, others, ["term", "band"])
-        .where(F.col("from_here") * F.col("other_from_here") > max_tail**2)
-        .where("(from_here, title) > (other_from_here, other_title)")
-    )
+    def __init__(self, parcels: DataFrame, n_parts: int, title_type: str) -> None:
+        self._parcels, self._n_parts, self._title_type = parcels, n_parts, title_type
 
+    def candidates(self, copies: DataFrame, threshold: float) -> DataFrame:
+        """``(id, other_id)`` for the pairs of titles, ``copies`` aside, that no bound rules out."""
+        n_parts, floor = self._n_parts, max(threshold - SLACK, 0.0)
+        copies = copies.select("title", part_of("title", n_parts).alias("part"))
+        heads = self._apply(copies, send_heads(floor, n_parts), PARCELS)
+        meetings = heads.repartitionById(n_parts, "part")
+        return meetings.mapInArrow(partial(meet, floor), "id bigint, other_id bigint").distinct()
 
-def _candidates(chunks: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of titles that what they share in their encounters does not rule out."""
-    max_tail = TAIL_SHARE * min(threshold, 1)
+    def similarities(self, pairs: DataFrame) -> DataFrame:
+        """``(title, other_title, similarity)``: the dot product of each candidate pair."""
+        pairs = pairs.withColumn("part", (F.col("id") % self._n_parts).cast("int"))
+        vectors = self._apply(pairs, send_vectors(self._n_parts), PARCELS)
+        schema = f"title {self._title_type}, other_title {self._title_type}, similarity double"
+        return self._apply(vectors, multiply_pairs, schema)
 
-    def after(side: str) -> Column:
-        rest = F.col(f"{side}from_here") - F.col(f"{side}weight") ** 2
-        return F.sqrt(F.greatest(rest, F.lit(0.0)))
-
-    # What else a pair shares comes after its last encounter, and was too little for another.
-    unseen = F.least(F.min(after("") * after("other_")), F.lit(max_tail))
-    titles = ("title", "other_title")
-    return (
-        _encounters(chunks, max_tail)
-        .groupBy(F.least(*titles).alias("title"), F.greatest(*titles).alias("other_title"))
-        .agg((F.sum(F.col("weight") * F.col("other_weight")) + unseen).alias("at_most"))
-        .where(F.col("at_most") >= threshold - SLACK)
-        .drop("at_most")
-    )
-
-
-def _similarities(chunks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The dot product of each ``(title, other_title)`` pair over their shareable terms."""
-    packed = chunks.select("title", "entries.term", "entries.weight")
-    both = skew_join(spread(pairs), packed.toDF("title", "terms", "weights"), "title")
-    others = packed.toDF("other_title", "other_terms", "other_weights")
-
-    def weight(side: str) -> Column:
-        place = F.array_position(f"{side}terms", F.col("term")).cast("int")
-        return F.element_at(f"{side}weights", place)
-
-    return (
-        skew_join(both, others, "other_title", load=pairs)
-        .withColumn("term", F.explode_outer(F.array_intersect("terms", "other_terms")))
-        .groupBy("title", "other_title")
-        .agg(F.sum(weight("") * weight("other_")).alias("similarity"))
-    )
+    def _apply(self, rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+        parts = self._parcels.toDF("part", "parcel").groupBy("part")
+        return parts.cogroup(deliver(rows, self._n_parts)).applyInArrow(function, schema)
 
 
 def _for_all_copies(leader_pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Repeat each pair of leaders for all pairs of the titles that they stand for."""
-    pairs = materialize(leader_pairs.toDF("leader", "other_leader", "similarity"))
+    pairs = leader_pairs.toDF("leader", "other_leader", "similarity")
     pairs = materialize(fan_out_join(spread(groups), pairs, ["leader"]))
     others = spread(groups.toDF("other_title", "other_leader"))
     return (
@@ -138,11 +102,22 @@ def similar_titles(vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     if threshold <= 0:
         raise ValueError("threshold must be positive")
-    chunks = materialize(_chunks(vectors))
-    groups = materialize(_copy_groups(chunks))
-    copies = groups.where(F.col("title") != F.col("leader"))
-    leaders = skew_join(chunks, copies, "title", "anti")
-    within_groups = copies.selectExpr("leader AS title", "leader AS other_title").distinct()
-    candidates = materialize(union_all(_candidates(leaders, threshold), within_groups))
-    similar = _similarities(chunks, candidates).where(F.col("similarity") >= threshold)
-    return _for_all_copies(similar, groups)
+    shareable = vectors.where(F.col("df") > 1).dropna(subset=["title", "weight"])
+    entries = shareable.select("title", F.xxhash64("term").alias("term"), "df", "weight")
+    groups = materialize(_copy_groups(entries))
+    is_leader = F.col("title") == F.col("leader")
+    with_copies = groups.where(is_leader & (F.col("n_titles") > 1))
+    within_groups = with_copies.selectExpr("title", "title AS other_title", "squares AS similarity")
+
+    n_parts = task_count(vectors, BYTES_PER_TASK)
+    parcels = pack(entries, part_of("title", n_parts), ["title", "term", "df"], ["weight"])
+    with cached(parcels.repartitionById(n_parts, "part")) as placed:
+        parts = _Parts(placed, n_parts, dict(entries.dtypes)["title"])
+        pairs = parts.candidates(groups.where(~is_leader), threshold)
+        pairs, measured = materialize_measured(pairs, n_pairs=F.count("*"))
+        n_slices = math.ceil(measured["n_pairs"] / n_parts / PAIRS_PER_TASK)
+        slice_no = part_of(F.struct("id", "other_id"), n_slices)
+        checked = (parts.similarities(pairs.where(slice_no == i)) for i in range(n_slices))
+        similar = union_all(within_groups, *checked).where(F.col("similarity") >= threshold)
+        similar = materialize(similar)
+    return _for_all_copies(similar, groups.select("title", "leader"))
