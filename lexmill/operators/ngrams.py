@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lexmill.functions import text
 from lexmill.operators.partitioning import is_small, spread, task_count
 from lexmill.operators.prefixes import total_prefixes
+from lexmill.sources.scratch import materialize_measured
 
 # The longest phrase counted, and the count that a phrase must exceed to enter a model.
 MAX_ORDER = 5
@@ -27,6 +28,10 @@ THRESHOLD = 2
 BYTES_PER_CUTTING_TASK = 8 * 2**20
 BYTES_PER_COUNTING_TASK = 2 * 2**20
 
+# One word pair may bring a task this many times the usual work, as judged by one in so many lines.
+MAX_TASK_LOAD = 16
+PROBE_EVERY_LINE = 256
+
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """Replace the ``text`` column by ``line``, with one row per line of the text."""
@@ -80,28 +85,48 @@ def _by_head(rows: DataFrame, n_tasks: int) -> DataFrame:
     return rows.repartition(n_tasks, head).withColumn("head", head)
 
 
+def _combined(totals: Mapping[str, str]) -> list[Column]:
+    return [F.call_function(total, F.col(name)).alias(name) for name, total in totals.items()]
+
+
+def _distinct_lines(lines: DataFrame, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """The lines, dealt to the cutting tasks, with the copies from one input partition combined."""
+    return (
+        lines.where(F.col("line") != "")
+        .select(*by, *totals, "line", F.spark_partition_id().alias("_origin"))
+        .repartition(task_count(lines, BYTES_PER_CUTTING_TASK), "_origin", "line")
+        .groupBy(*by, "_origin", "line")
+        .agg(*_combined(totals))
+    )
+
+
 def _longest_phrases(
     lines: DataFrame, totals: Mapping[str, str], max_order: int, by: Sequence[str]
 ) -> DataFrame:
-    """Every word once, and the longest phrase of several words at each place, by ``head``.
+    """Every word once, and the longest phrase of several words at each place.
 
     Single words and copies of a line, which would crowd one task, are combined before they move.
     """
-    combined = [F.call_function(total, F.col(name)).alias(name) for name, total in totals.items()]
-    keep = [*by, *totals]
-    distinct = (
-        lines.where(F.col("line") != "")
-        .select(*keep, "line", F.spark_partition_id().alias("_origin"))
-        .repartition(task_count(lines, BYTES_PER_CUTTING_TASK), "_origin", "line")
-        .groupBy(*by, "_origin", "line")
-        .agg(*combined)
-    )
+    combined, keep = _combined(totals), [*by, *totals]
+    distinct = _distinct_lines(lines, totals, by)
     longest = _windows(distinct, 1, keep).groupBy(*by, F.col("w1").alias("phrase")).agg(*combined)
     if max_order != 1:
         windows = _windows(distinct, max_order, keep).where(F.col("w2").isNotNull())
         phrase = F.concat_ws(" ", *(f"w{i + 1}" for i in range(max_order))).alias("phrase")
         longest = longest.unionByName(windows.select(*keep, phrase))
-    return _by_head(longest, task_count(lines, BYTES_PER_COUNTING_TASK))
+    return longest
+
+
+def _crowded_pairs(lines: DataFrame, n_tasks: int) -> list[str]:
+    """The word pairs that begin too many phrases for one task. No count depends on this choice."""
+    if n_tasks <= MAX_TASK_LOAD:
+        return []
+    some = lines.where(F.pmod(F.xxhash64("line"), F.lit(PROBE_EVERY_LINE)) == 0)
+    windows = _windows(some.select("line").distinct(), 2, ()).dropna()
+    pairs = windows.groupBy(window_phrase(2).alias("phrase")).count()
+    pairs, measured = materialize_measured(pairs, total=F.sum("count"))
+    most = max((measured["total"] or 0) / n_tasks, 1) * MAX_TASK_LOAD
+    return [row.phrase for row in pairs.where(F.col("count") > most).collect()]
 
 
 def phrase_totals(
@@ -110,13 +135,25 @@ def phrase_totals(
     """Each ``phrase`` with the ``sum``, ``min`` or ``max`` of some columns over its occurrences.
 
     Only the longest phrase at each place is shuffled and sorted. The shorter ones are its
-    beginnings, which the sort brings together (Berberich and Bedathur, 2013).
+    beginnings, which the sort brings together (Berberich and Bedathur, 2013). Phrases that begin
+    with a very common pair of words are dealt out by three words, and the pair is totalled apart.
     """
+    n_tasks = task_count(lines, BYTES_PER_COUNTING_TASK)
+    crowded = _crowded_pairs(lines, n_tasks) if max_order > 1 else []
+    pair, triple = (F.substring_index("phrase", " ", n_words) for n_words in (2, 3))
+    key = F.when(pair.isin(crowded), triple).otherwise(pair)
+    is_crowded = F.col("phrase").isin(crowded)
+    longest = _longest_phrases(lines, totals, max_order, by).where(~is_crowded)
+    longest = longest.repartition(n_tasks, key)
     # Spark sorts quickly only by a first column that differs between most rows.
-    order = ["head", *by, "phrase"] if by else ["phrase"]
-    longest = _longest_phrases(lines, totals, max_order, by).sortWithinPartitions(*order)
-    longest = longest.select(*by, "phrase", *totals)
-    return longest.mapInArrow(partial(total_prefixes, by, totals), longest.schema.toNullable())
+    order = [F.hash(pair), *by, "phrase"] if by else ["phrase"]
+    longest = longest.sortWithinPartitions(*order).select(*by, "phrase", *totals)
+    found = longest.mapInArrow(partial(total_prefixes, by, totals), longest.schema.toNullable())
+    if not crowded:
+        return found
+    windows = _windows(_distinct_lines(lines, totals, by), 2, [*by, *totals])
+    pairs = windows.withColumn("phrase", window_phrase(2)).where(is_crowded).groupBy(*by, "phrase")
+    return found.where(~is_crowded).unionByName(pairs.agg(*_combined(totals)))
 
 
 def counts_by_head(
@@ -124,8 +161,9 @@ def counts_by_head(
 ) -> DataFrame:
     """:func:`ngram_counts` partitioned by a column ``head``, for grouping on without a shuffle."""
     order = text.phrase_order("phrase")
+    longest = _longest_phrases(lines.withColumn("cnt", F.lit(1)), {"cnt": "sum"}, max_order, by)
     return (
-        _longest_phrases(lines.withColumn("cnt", F.lit(1)), {"cnt": "sum"}, max_order, by)
+        _by_head(longest, task_count(lines, BYTES_PER_COUNTING_TASK))
         .withColumn("n", F.explode_outer(F.sequence(F.least(order, F.lit(2)), order)))
         .withColumn("phrase", F.expr("substring_index(phrase, ' ', n)"))
         .groupBy(*by, "head", "phrase", "n")
