@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lexmill.functions import text
+from lexmill.operators.parcels import repartition_packed
 from lexmill.operators.partitioning import is_small, spread, task_count
 from lexmill.operators.prefixes import total_prefixes
 from lexmill.sources.scratch import materialize_measured
@@ -144,7 +145,7 @@ def phrase_totals(
     key = F.when(pair.isin(crowded), triple).otherwise(pair)
     is_crowded = F.col("phrase").isin(crowded)
     longest = _longest_phrases(lines, totals, max_order, by).where(~is_crowded)
-    longest = longest.repartition(n_tasks, key)
+    longest = repartition_packed(longest, key, n_tasks, [*by, *totals])
     # Spark sorts quickly only by a first column that differs between most rows.
     order = [F.hash(pair), *by, "phrase"] if by else ["phrase"]
     longest = longest.sortWithinPartitions(*order).select(*by, "phrase", *totals)

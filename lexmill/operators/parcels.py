@@ -91,3 +91,16 @@ def pack(
 def deliver(parcels: DataFrame, n_parts: int) -> GroupedData:
     """The parcels grouped by part, each part in a task of its own."""
     return parcels.repartitionById(n_parts, "part").groupBy("part")
+
+
+def _unwrap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield from pa.concat_tables(unwrap(batch)).combine_chunks().to_batches(2**16)
+
+
+def repartition_packed(
+    rows: DataFrame, key: Column, n_parts: int, repeating: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``rows.repartition(n_parts, key)``, but the rows travel in parcels."""
+    parcels = pack(rows, part_of(key, n_parts), repeating).repartitionById(n_parts, "part")
+    return parcels.mapInArrow(_unwrap_batches, rows.schema.toNullable())
