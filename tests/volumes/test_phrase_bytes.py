@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from lexmill.jobs import prediction
+from lexmill.operators import model_evaluation
 from tests.rows import pairs, text_folder
 from tests.traffic import traffic
 from tests.volumes.texts import WORDS, phrases
@@ -24,3 +25,12 @@ def test_count_files_cost_few_shuffled_bytes_per_word(spark, tmp_path):
         found = prediction.count_phrases(spark, books_dir, f"{tmp_path}/counts", compression="gzip")
     assert pairs(found.drop("n")) == phrases(LINES)
     assert moved["shuffled_bytes"] < 7 * N_WORDS
+
+
+def test_both_sides_of_a_split_cost_few_shuffled_bytes_per_word(spark, frame):
+    lines = frame("held_out boolean, line string", [(i < 99, line) for i, line in enumerate(LINES)])
+    with traffic(spark) as moved:
+        found = sorted(map(tuple, model_evaluation.split_counts(lines).collect()))
+    train, held = phrases(LINES[99:]), phrases(LINES[:99])
+    assert found == sorted((phrase, train[phrase], held[phrase]) for phrase in train + held)
+    assert moved["shuffled_bytes"] < 7 * N_WORDS
