@@ -25,8 +25,11 @@ SHORT_MAX_ORDER = 4
 SHORT_TOP_N = 6
 
 
-def _context_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return counts.select(*by, F.col("phrase").alias("context"), F.col("cnt").alias("context_cnt"))
+def _context_counts(
+    counts: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    values = [F.col(name).alias(f"context_{name}") for name in ("cnt", *carry)]
+    return counts.select(*by, F.col("phrase").alias("context"), *values)
 
 
 def _with_probability(cells: DataFrame) -> DataFrame:
@@ -51,19 +54,24 @@ def model_from_counts(
     top_n: int = TOP_N,
     max_order: int | None = None,
     by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Build ``(context, word, probability, pos)`` from phrase counts.
 
     The best words are chosen before the contexts' counts are joined on. The join then sees at
     most ``top_n`` rows per key and reuses the partitioning of the choice.
+
+    For each column named in ``carry``, a cell also gets its own phrase's value under that name, and
+    its context's value as ``context_<name>``.
     """
     if threshold < 0:
         raise ValueError("threshold must not be negative")
     kept = ngrams.limit_order(ngrams.prune_counts(counts, threshold), max_order)
-    kept = materialize(kept.select(*by, "phrase", "cnt"))
-    best = top_next_words(ngrams.split_context(kept, by), top_n, by)
-    cells = best.join(_context_counts(kept, by).hint("merge"), [*by, "context"])
-    return _with_probability(cells).select(*by, "context", "word", "probability", "pos")
+    kept = materialize(kept.select(*by, *carry, "phrase", "cnt"))
+    best = top_next_words(ngrams.split_context(kept, [*by, *carry]), top_n, by)
+    cells = best.join(_context_counts(kept, by, carry).hint("merge"), [*by, "context"])
+    carried = [*carry, *(f"context_{name}" for name in carry)]
+    return _with_probability(cells).select(*by, "context", "word", "probability", "pos", *carried)
 
 
 def language_model(

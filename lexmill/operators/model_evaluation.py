@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions import text
@@ -20,11 +20,18 @@ def hold_out_lines(books: DataFrame, every: int = HOLD_OUT_EVERY) -> DataFrame:
     return books.withColumn("held_out", F.col("line_no") % every == 0)
 
 
-def split_counts(lines: DataFrame, max_order: int = MAX_ORDER) -> DataFrame:
-    """``(phrase, train_cnt, held_cnt)``: both sides of the split, counted in one pass."""
+def split_counts(
+    lines: DataFrame, max_order: int = MAX_ORDER, with_trials: bool = False
+) -> DataFrame:
+    """``(phrase, train_cnt, held_cnt)``: both sides of the split, counted in one pass.
+
+    ``with_trials`` adds ``trial_cnt``, how often a word follows a context in the held-out lines.
+    """
+    followed = ["trial_cnt"] if with_trials else []
     sides = {"train_cnt": ~F.col("held_out"), "held_cnt": F.col("held_out")}
+    sides |= dict.fromkeys(followed, F.col("held_out"))
     marked = lines.withColumns({name: F.when(on, 1).otherwise(0) for name, on in sides.items()})
-    return ngrams.phrase_totals(marked, dict.fromkeys(sides, "sum"), max_order)
+    return ngrams.phrase_totals(marked, dict.fromkeys(sides, "sum"), max_order, followed=followed)
 
 
 def holdout_accuracy(
@@ -32,33 +39,34 @@ def holdout_accuracy(
 ) -> DataFrame:
     """Per context length, how many held-out words the model covers, lists and lists first.
 
-    ``lines`` carries a ``held_out`` flag. Equal trials are looked up once, with their count.
+    ``lines`` carries a ``held_out`` flag. The held-out counts stay with their phrases while the
+    model is built, so each cell knows its hits and its context's trials. The many trials that no
+    context covers are thus never stored or joined; the lengths of the lines give the total.
     """
-    counts = split_counts(lines, max_order)
-    counts = materialize(counts.where((F.col("train_cnt") > threshold) | (F.col("held_cnt") > 0)))
-    model = model_from_counts(counts.withColumnRenamed("train_cnt", "cnt"), threshold, TOP_N)
-    places = F.map_from_entries(F.collect_list(F.struct("word", "pos"))).alias("places")
-    predictions = materialize(model.groupBy("context").agg(places))
-    held = counts.where(F.col("held_cnt") > 0).withColumnRenamed("held_cnt", "cnt")
-    outcomes = skew_join(ngrams.split_context(held), predictions, "context", "left").select(
-        text.phrase_order("context").alias("context_length"),
-        "cnt",
-        F.col("places").isNotNull().alias("is_covered"),
-        F.try_element_at("places", "word").alias("place"),
+    counts = split_counts(lines, max_order, with_trials=True).withColumnRenamed("train_cnt", "cnt")
+    model = model_from_counts(counts, threshold, TOP_N, carry=["held_cnt", "trial_cnt"])
+    is_first = F.col("pos") == 1
+    outcomes = {
+        "n_covered": F.when(is_first, F.col("context_trial_cnt")),
+        f"n_top{TOP_N}": F.col("held_cnt"),
+        "n_top1": F.when(is_first, F.col("held_cnt")),
+    }
+    cells = model.withColumns({"context_length": text.phrase_order("context"), **outcomes})
+
+    lengths = F.lit(list(range(1, max_order))).cast("array<int>")
+    trials = (
+        lines.where("held_out")
+        .groupBy(F.array_size(text.words("line")).alias("n_words"))
+        .count()
+        .withColumn("context_length", F.explode(lengths))
+        .where(F.col("n_words") > F.col("context_length"))
+        .withColumn("n_trials", F.col("count") * (F.col("n_words") - F.col("context_length")))
     )
-
-    def trials_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("cnt"))), F.lit(0))
-
+    tallies = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_trials", *outcomes)]
     return (
-        union_all(outcomes, numbers(lines.sparkSession, "context_length", 1, max_order - 1))
+        union_all(cells, trials, numbers(lines.sparkSession, "context_length", 1, max_order - 1))
         .groupBy("context_length")
-        .agg(
-            trials_where(F.lit(True)).alias("n_trials"),
-            trials_where(F.col("is_covered")).alias("n_covered"),
-            trials_where(F.col("place").isNotNull()).alias(f"n_top{TOP_N}"),
-            trials_where(F.col("place") == 1).alias("n_top1"),
-        )
+        .agg(*tallies)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lexmill.functions import text
-from lexmill.operators.parcels import repartition_packed
+from lexmill.operators.parcels import repartition_packed, total_columns
 from lexmill.operators.partitioning import is_small, spread, task_count
 from lexmill.operators.prefixes import total_prefixes
 from lexmill.sources.scratch import materialize_measured
@@ -86,33 +86,41 @@ def _by_head(rows: DataFrame, n_tasks: int) -> DataFrame:
     return rows.repartition(n_tasks, head).withColumn("head", head)
 
 
-def _combined(totals: Mapping[str, str]) -> list[Column]:
-    return [F.call_function(total, F.col(name)).alias(name) for name, total in totals.items()]
+def _dealt_lines(lines: DataFrame, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """The lines, dealt to the cutting tasks, with the copies that are read together combined."""
+    n_tasks, keep = task_count(lines, BYTES_PER_CUTTING_TASK), [*by, *totals]
+    filled = lines.where(F.col("line") != "").select(*keep, "line")
+    return repartition_packed(filled, F.col("line"), n_tasks, keep, "line", totals)
 
 
-def _distinct_lines(lines: DataFrame, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """The lines, dealt to the cutting tasks, with the copies from one input partition combined."""
-    return (
-        lines.where(F.col("line") != "")
-        .select(*by, *totals, "line", F.spark_partition_id().alias("_origin"))
-        .repartition(task_count(lines, BYTES_PER_CUTTING_TASK), "_origin", "line")
-        .groupBy(*by, "_origin", "line")
-        .agg(*_combined(totals))
-    )
+def _order_totals(
+    windows: DataFrame,
+    order: int,
+    totals: Mapping[str, str],
+    by: Sequence[str],
+    followed: Sequence[str],
+) -> DataFrame:
+    """:func:`phrase_totals` for the phrases of one ``order``, from windows of one word more."""
+    has_next = F.col(f"w{order + 1}").isNotNull()
+    windows = windows.withColumns({name: F.when(has_next, F.col(name)) for name in followed})
+    return windows.groupBy(*by, window_phrase(order).alias("phrase")).agg(*total_columns(totals))
 
 
 def _longest_phrases(
-    lines: DataFrame, totals: Mapping[str, str], max_order: int, by: Sequence[str]
+    dealt: DataFrame,
+    totals: Mapping[str, str],
+    max_order: int,
+    by: Sequence[str],
+    followed: Sequence[str] = (),
 ) -> DataFrame:
-    """Every word once, and the longest phrase of several words at each place.
+    """Every word of the ``dealt`` lines once, and each place's longest phrase of several words.
 
-    Single words and copies of a line, which would crowd one task, are combined before they move.
+    Single words, which would crowd one task, are combined before they move.
     """
-    combined, keep = _combined(totals), [*by, *totals]
-    distinct = _distinct_lines(lines, totals, by)
-    longest = _windows(distinct, 1, keep).groupBy(*by, F.col("w1").alias("phrase")).agg(*combined)
+    keep = [*by, *totals]
+    longest = _order_totals(_windows(dealt, 2, keep), 1, totals, by, followed)
     if max_order != 1:
-        windows = _windows(distinct, max_order, keep).where(F.col("w2").isNotNull())
+        windows = _windows(dealt, max_order, keep).where(F.col("w2").isNotNull())
         phrase = F.concat_ws(" ", *(f"w{i + 1}" for i in range(max_order))).alias("phrase")
         longest = longest.unionByName(windows.select(*keep, phrase))
     return longest
@@ -131,30 +139,38 @@ def _crowded_pairs(lines: DataFrame, n_tasks: int) -> list[str]:
 
 
 def phrase_totals(
-    lines: DataFrame, totals: Mapping[str, str], max_order: int = MAX_ORDER, by: Sequence[str] = ()
+    lines: DataFrame,
+    totals: Mapping[str, str],
+    max_order: int = MAX_ORDER,
+    by: Sequence[str] = (),
+    followed: Sequence[str] = (),
 ) -> DataFrame:
     """Each ``phrase`` with the ``sum``, ``min`` or ``max`` of some columns over its occurrences.
 
     Only the longest phrase at each place is shuffled and sorted. The shorter ones are its
     beginnings, which the sort brings together (Berberich and Bedathur, 2013). Phrases that begin
     with a very common pair of words are dealt out by three words, and the pair is totalled apart.
+
+    The totals named in ``followed`` cover only the occurrences that another word follows, and are
+    null if there are none. They are meant for contexts, the phrases shorter than ``max_order``.
     """
     n_tasks = task_count(lines, BYTES_PER_COUNTING_TASK)
     crowded = _crowded_pairs(lines, n_tasks) if max_order > 1 else []
     pair, triple = (F.substring_index("phrase", " ", n_words) for n_words in (2, 3))
     key = F.when(pair.isin(crowded), triple).otherwise(pair)
     is_crowded = F.col("phrase").isin(crowded)
-    longest = _longest_phrases(lines, totals, max_order, by).where(~is_crowded)
-    longest = repartition_packed(longest, key, n_tasks, [*by, *totals])
+    dealt = _dealt_lines(lines, totals, by)
+    longest = _longest_phrases(dealt, totals, max_order, by, followed).where(~is_crowded)
+    longest = repartition_packed(longest, key, n_tasks, [*by, *totals], "phrase")
     # Spark sorts quickly only by a first column that differs between most rows.
     order = [F.hash(pair), *by, "phrase"] if by else ["phrase"]
     longest = longest.sortWithinPartitions(*order).select(*by, "phrase", *totals)
-    found = longest.mapInArrow(partial(total_prefixes, by, totals), longest.schema.toNullable())
+    add_up = partial(total_prefixes, by, totals, followed=followed)
+    found = longest.mapInArrow(add_up, longest.schema.toNullable())
     if not crowded:
         return found
-    windows = _windows(_distinct_lines(lines, totals, by), 2, [*by, *totals])
-    pairs = windows.withColumn("phrase", window_phrase(2)).where(is_crowded).groupBy(*by, "phrase")
-    return found.where(~is_crowded).unionByName(pairs.agg(*_combined(totals)))
+    windows = _windows(dealt, 3, [*by, *totals]).where(window_phrase(2).isin(crowded))
+    return found.where(~is_crowded).unionByName(_order_totals(windows, 2, totals, by, followed))
 
 
 def counts_by_head(
@@ -162,7 +178,8 @@ def counts_by_head(
 ) -> DataFrame:
     """:func:`ngram_counts` partitioned by a column ``head``, for grouping on without a shuffle."""
     order = text.phrase_order("phrase")
-    longest = _longest_phrases(lines.withColumn("cnt", F.lit(1)), {"cnt": "sum"}, max_order, by)
+    dealt = _dealt_lines(lines.withColumn("cnt", F.lit(1)), {"cnt": "sum"}, by)
+    longest = _longest_phrases(dealt, {"cnt": "sum"}, max_order, by)
     return (
         _by_head(longest, task_count(lines, BYTES_PER_COUNTING_TASK))
         .withColumn("n", F.explode_outer(F.sequence(F.least(order, F.lit(2)), order)))

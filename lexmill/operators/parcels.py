@@ -8,7 +8,7 @@ A shuffled row carries some twenty bytes besides its values and is compressed on
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,17 +28,25 @@ BYTES_AT_ONCE = 64 * 2**20
 
 
 def wrap(
-    rows: pa.Table, parts: np.ndarray, repeating: Sequence[str] = (), fractions: Sequence[str] = ()
+    rows: pa.Table,
+    parts: np.ndarray,
+    repeating: Sequence[str] = (),
+    fractions: Sequence[str] = (),
+    sorted_text: str | None = None,
 ) -> pa.Table:
     """One parcel for each of the rows' ``parts``.
 
     ``repeating`` names the columns whose values recur and ``fractions`` the floating-point ones
-    whose values do not. Both only choose an encoding; no value changes.
+    whose values do not. A parcel is sorted by the column ``sorted_text``, so that texts share their
+    beginnings. All three only choose an encoding; no value changes.
     """
+    encodings = dict.fromkeys(fractions, "BYTE_STREAM_SPLIT")
+    if sorted_text:
+        encodings[sorted_text] = "DELTA_BYTE_ARRAY"
     options = {
         "compression": "zstd",
         "use_dictionary": list(repeating),
-        "use_byte_stream_split": list(fractions),
+        "column_encoding": encodings,
         "dictionary_pagesize_limit": BYTES_AT_ONCE,
         "write_statistics": False,
         "store_schema": False,
@@ -47,7 +55,8 @@ def wrap(
     numbers, firsts = np.unique(parts[order], return_index=True)
     rows, contents = rows.take(order), []
     for first, end in zip(firsts, [*firsts[1:], len(rows)]):
-        pq.write_table(rows[first:end], content := pa.BufferOutputStream(), **options)
+        share = rows[first:end].sort_by(sorted_text) if sorted_text else rows[first:end]
+        pq.write_table(share, content := pa.BufferOutputStream(), **options)
         contents.append(content.getvalue().to_pybytes())
     columns = [pa.array(numbers, pa.int32()), pa.array(contents, pa.binary())]
     return pa.table(columns, ["part", "parcel"])
@@ -62,8 +71,15 @@ def unwrap(parcels: pa.Table | pa.RecordBatch, coded: Sequence[str] = ()) -> Ite
         yield file.read(use_threads=False)
 
 
+def _combine_copies(rows: pa.Table, totals: Mapping[str, str]) -> pa.Table:
+    keys = [name for name in rows.column_names if name not in totals]
+    groups = rows.group_by(keys, use_threads=False).aggregate(list(totals.items()))
+    groups = groups.select([*keys, *(f"{name}_{total}" for name, total in totals.items())])
+    return groups.rename_columns([*keys, *totals])
+
+
 def _wrap_batches(
-    repeating: Sequence[str], fractions: Sequence[str], batches: Iterator[pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch], totals: Mapping[str, str] | None = None, **encoding
 ) -> Iterator[pa.RecordBatch]:
     for first in batches:
         gathered, size = [first], first.nbytes
@@ -71,8 +87,10 @@ def _wrap_batches(
             gathered.append(batch)
             size += batch.nbytes
         rows = pa.Table.from_batches(gathered)
+        if totals:
+            rows = _combine_copies(rows, totals)
         parts = rows["_part"].to_numpy()
-        yield from wrap(rows.drop_columns("_part"), parts, repeating, fractions).to_batches()
+        yield from wrap(rows.drop_columns("_part"), parts, **encoding).to_batches()
 
 
 def part_of(key: Column | str, n_parts: int) -> Column:
@@ -84,7 +102,7 @@ def pack(
     rows: DataFrame, part: Column, repeating: Sequence[str] = (), fractions: Sequence[str] = ()
 ) -> DataFrame:
     """The rows in parcels for their ``part``, encoded as in :func:`wrap`. Nothing is shuffled."""
-    wrap_batches = partial(_wrap_batches, repeating, fractions)
+    wrap_batches = partial(_wrap_batches, repeating=repeating, fractions=fractions)
     return rows.withColumn("_part", part).mapInArrow(wrap_batches, PARCELS)
 
 
@@ -98,9 +116,28 @@ def _unwrap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from pa.concat_tables(unwrap(batch)).combine_chunks().to_batches(2**16)
 
 
+def total_columns(totals: Mapping[str, str]) -> list[Column]:
+    """The ``sum``, ``min`` or ``max`` of each named column, under that column's name."""
+    return [F.call_function(total, F.col(name)).alias(name) for name, total in totals.items()]
+
+
 def repartition_packed(
-    rows: DataFrame, key: Column, n_parts: int, repeating: Sequence[str] = ()
+    rows: DataFrame,
+    key: Column,
+    n_parts: int,
+    repeating: Sequence[str] = (),
+    sorted_text: str | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Like ``rows.repartition(n_parts, key)``, but the rows travel in parcels."""
-    parcels = pack(rows, part_of(key, n_parts), repeating).repartitionById(n_parts, "part")
-    return parcels.mapInArrow(_unwrap_batches, rows.schema.toNullable())
+    """Like ``rows.repartition(n_parts, key)``, but the rows travel in parcels, see :func:`wrap`.
+
+    With ``totals``, rows that are wrapped together and equal in all other columns travel as one,
+    which ends in their :func:`total_columns`. Equal rows may still arrive in different parcels.
+    """
+    arriving = rows
+    if totals:
+        arriving = rows.groupBy(*rows.drop(*totals).columns).agg(*total_columns(totals))
+    wrapping = partial(_wrap_batches, totals=totals, repeating=repeating, sorted_text=sorted_text)
+    parcels = rows.withColumn("_part", part_of(key, n_parts)).mapInArrow(wrapping, PARCELS)
+    parcels = parcels.repartitionById(n_parts, "part")
+    return parcels.mapInArrow(_unwrap_batches, arriving.schema.toNullable())

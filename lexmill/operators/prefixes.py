@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _beginnings(batch: pa.RecordBatch) -> pa.Table:
+def _beginnings(batch: pa.RecordBatch, followed: Sequence[str]) -> pa.Table:
     """Each ``_row`` with its whole phrase, and with every shorter beginning of several words."""
     phrases = batch["phrase"].cast(pa.large_string())
     _, offsets, data = phrases.buffers()
@@ -33,20 +33,28 @@ def _beginnings(batch: pa.RecordBatch) -> pa.Table:
     cuts[1::2] += ends - offsets[rows]
     parts = pa.LargeStringArray.from_buffers(2 * len(rows), pa.py_buffer(cuts), copies.buffers()[2])
     others = {name: batch[name].take(rows) for name in batch.schema.names if name != "phrase"}
+    for name in followed:
+        is_whole = (cuts[1::2] == cuts[2::2]) & (n_words[rows] > 1)
+        others[name] = pc.if_else(is_whole, None, others[name])
     beginnings = parts.take(2 * np.arange(len(rows))).cast(batch["phrase"].type)
     return pa.table({**others, "phrase": beginnings, "_row": rows})
 
 
 def total_prefixes(
-    by: Sequence[str], totals: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+    by: Sequence[str],
+    totals: Mapping[str, str],
+    batches: Iterator[pa.RecordBatch],
+    followed: Sequence[str] = (),
 ) -> Iterator[pa.RecordBatch]:
     """Combine rows by the beginnings of their phrases. Rows with one beginning must be adjacent.
 
     Only the beginnings of a batch's last row can recur, so only they are carried on to the next.
+    A row of several words gives its ``followed`` columns to its shorter beginnings alone.
     """
     keys, unfinished = [*by, "phrase"], []
     for batch in filter(len, batches):
-        rows = pa.concat_tables([*unfinished, _beginnings(batch)], promote_options="default")
+        beginnings = _beginnings(batch, followed)
+        rows = pa.concat_tables([*unfinished, beginnings], promote_options="default")
         groups = rows.group_by(keys, use_threads=False)
         groups = groups.aggregate([*totals.items(), ("_row", "max")])
         may_recur = pc.equal(groups["_row_max"], len(batch) - 1).fill_null(False)
